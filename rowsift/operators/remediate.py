@@ -108,12 +108,13 @@ def clean_table(df: DataFrame, codes: DataFrame, order: Sequence[str]) -> DataFr
     return audit_repair(firsts.where(audit_valid()), codes)
 
 
-def verify_clean(clean: DataFrame, raw_rows: Column | int) -> DataFrame:
-    """clean_records, retention against the raw row count, total revenue."""
-    n = raw_rows if isinstance(raw_rows, Column) else F.lit(raw_rows)
+def verify_clean(clean: DataFrame, raw: DataFrame) -> DataFrame:
+    """clean_records, retention against the raw row count (half up, one
+    place) and total revenue from the clean table's own values."""
+    n = raw.agg(F.count("*").alias("_raw"))
     rev = F.col("quantity") * F.col("unit_price") * (F.lit(1.0) - F.col("discount_pct") / 100.0)
     agg = clean.agg(F.count("*").alias("clean_records"), F.sum(rev).alias("total_revenue"))
-    return agg.select(
+    return agg.crossJoin(n).select(
         "clean_records",
-        half_up_pct(F.col("clean_records"), n, 1).alias("retention_pct"),
+        half_up_pct(F.col("clean_records"), F.col("_raw"), 1).alias("retention_pct"),
         F.col("total_revenue").cast("double").alias("total_revenue"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsift import presets as P
+from rowsift.functions.numbers import half_even_pct
 from rowsift.operators.rules import CLEAN, CRITICAL, INFO, WARNING
 
 _SEV_ORDER = {CRITICAL: 0, WARNING: 1, INFO: 2}
@@ -78,23 +79,26 @@ def severity_distribution(flagged: DataFrame, severity: str = "_severity") -> Da
 
 def score(clean: Column, total: Column, places: int = 1) -> Column:
     """100 x clean / total rounded half to even; NULL when total is 0."""
-    return F.bround(F.try_divide(clean.cast("double") * 100.0, total.cast("double")), places)
+    return half_even_pct(clean, total, places)
 
 
 def weighted_quality_score(checks: DataFrame, flagged: DataFrame,
                            weights: dict[str, float] = P.SCORE_WEIGHTS) -> DataFrame:
     """Severity-weighted score from per-check counts beside the unweighted
     clean-row score."""
-    sums = checks.agg(*[F.sum(F.when(F.col("severity") == s, F.col("affected")).otherwise(0)).cast("double").alias(s)
+    sums = checks.agg(*[F.sum(F.when(F.col("severity") == s, F.col("affected")).otherwise(0)).alias(s)
                         for s in (CRITICAL, WARNING, INFO)])
     base = flagged.agg(F.count("*").alias("n"), F.count_if(F.col("_severity") == CLEAN).alias("clean"))
-    pts = {s: F.col(s) * F.lit(weights[s]) for s in (CRITICAL, WARNING, INFO)}
+    # Exact decimals: 0.1 and 0.5 weights would make ties inexact in doubles.
+    pts = {s: F.col(s).cast("decimal(20,0)") * F.lit(str(weights[s])).cast("decimal(6,2)")
+           for s in (CRITICAL, WARNING, INFO)}
     penalty = pts[CRITICAL] + pts[WARNING] + pts[INFO]
-    weighted = F.bround(F.lit(100.0) - F.try_divide(penalty * 100.0, F.col("n").cast("double")), 1)
+    ratio = F.try_divide(penalty * F.lit(100), F.col("n").cast("decimal(20,0)"))
+    weighted = F.bround(F.lit(100).cast("decimal(3,0)") - ratio, 1).cast("double")
     return sums.crossJoin(base).select(
-        pts[CRITICAL].alias("critical_points"),
-        pts[WARNING].alias("warning_points"),
-        pts[INFO].alias("info_points"),
+        pts[CRITICAL].cast("double").alias("critical_points"),
+        pts[WARNING].cast("double").alias("warning_points"),
+        pts[INFO].cast("double").alias("info_points"),
         F.when(F.col("n") > 0, F.greatest(weighted, F.lit(0.0))).alias("weighted_score"),
         score(F.col("clean"), F.col("n")).alias("unweighted_score"),
     )

@@ -203,7 +203,7 @@ WEEKLY_QUALITY_TREND_SQL = _FLAGGED + """
 SELECT CAST(date_trunc('week', _order_dt) AS DATE) AS week_start, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE _issues <> '') AS BIGINT) AS flagged_rows,
        CAST(count(*) FILTER (WHERE _severity = 'CRITICAL') AS BIGINT) AS critical_rows,
-       round_even(100.0 * count(*) FILTER (WHERE _issues = '') / count(*), 1) AS score
+       """ + S.pct("count(*) FILTER (WHERE _issues = '')", "count(*)", 1, even=True) + """ AS score
 FROM flagged GROUP BY 1 ORDER BY 1 NULLS FIRST"""
 
 SALES_REP_SCORECARD_SQL = _FLAGGED + """
@@ -212,7 +212,7 @@ SELECT sales_rep, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE _severity = 'WARNING') AS BIGINT) AS warning_rows,
        CAST(count(*) FILTER (WHERE _severity = 'INFO') AS BIGINT) AS info_rows,
        CAST(count(*) FILTER (WHERE _severity = '') AS BIGINT) AS clean_rows,
-       round_even(100.0 * count(*) FILTER (WHERE _severity = '') / count(*), 1) AS score
+       """ + S.pct("count(*) FILTER (WHERE _severity = '')", "count(*)", 1, even=True) + """ AS score
 FROM flagged GROUP BY sales_rep ORDER BY sales_rep NULLS FIRST"""
 
 CUSTOMER_SCORECARD_SQL = _FLAGGED + _KEPT + """
@@ -243,5 +243,5 @@ WEIGHTED_QUALITY_SCORE_SQL = CHECK_RESULTS_SQL.replace(
 SELECT CAST(2 * c AS DOUBLE) AS critical_points, CAST(0.5 * w AS DOUBLE) AS warning_points,
        CAST(0.1 * i AS DOUBLE) AS info_points,
        CASE WHEN n > 0 THEN greatest(round_even(100 - 100.0 * (2 * c + 0.5 * w + 0.1 * i) / n, 1), 0) END AS weighted_score,
-       round_even(100.0 * clean / nullif(n, 0), 1) AS unweighted_score
+       """ + S.pct("clean", "n", 1, even=True) + """ AS unweighted_score
 FROM s, n"""

@@ -53,9 +53,17 @@ def revenue(q: str, p: str, d: str) -> str:
     return f"round({dec(q)} * {dec(p)} * (100 - {dec(d)}) * 0.01, 2)"
 
 
-def pct(part: str, whole: str, places: int) -> str:
-    """Half-up percentage computed in decimals."""
-    return (f"CAST(round(CAST({part} AS DECIMAL(38,0)) * 100 / nullif(CAST({whole} AS DECIMAL(38,0)), 0), {places}) AS DOUBLE)")
+def pct(part: str, whole: str, places: int, even: bool = False) -> str:
+    """round(100 x part / whole, places) from exact integer arithmetic, half
+    up or half to even (DuckDB divides decimals in floating point)."""
+    num_ = f"(CAST({part} AS HUGEINT) * {100 * 10 ** places})"
+    w = f"nullif(CAST({whole} AS HUGEINT), 0)"
+    q, r = f"({num_} // {w})", f"({num_} % {w})"
+    if even:
+        up = f"(2 * {r} > {w} OR (2 * {r} = {w} AND {q} % 2 = 1))"
+    else:
+        up = f"(2 * {r} >= {w})"
+    return f"(CAST({q} + CASE WHEN {up} THEN 1 ELSE 0 END AS DOUBLE) / {10 ** places})"
 
 
 def first_digits(x: str) -> str:
