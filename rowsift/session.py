@@ -7,6 +7,8 @@ import hashlib
 from pyspark.sql import SparkSession
 
 OUTPUT_CONF = "rowsift.output.dir"
+# Version of the stored-table layout; a new layout never reads old tables.
+STORAGE_VERSION = "3"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -26,6 +28,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory, on any Hadoop-supported file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def output_root(spark: SparkSession) -> str:
     """Where jobs write their tables: ``rowsift.output.dir`` if set, else a
     folder inside the shared checkpoint folder."""
@@ -37,4 +47,4 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable output folder for ``job`` run over the input at ``source``;
     different inputs never share stored tables."""
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{output_root(spark)}/{job}/{digest}"
+    return f"{output_root(spark)}/v{STORAGE_VERSION}/{job}/{digest}"
