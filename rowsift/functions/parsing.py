@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 # Characters that Python's str.strip() treats as whitespace: ASCII controls
 # \t \n \v \f \r, the separators \x1c-\x1f, space, NEL, no-break space, and the
-# Unicode space separators, line and paragraph separators.
+# Unicode space separators, line and paragraph separators. As a set of
+# characters for btrim, and as a regular-expression class.
+UNICODE_SPACE_CHARS = (
+    "\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 UNICODE_SPACE = (
     r"[\t\n\x0b\f\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
@@ -42,12 +48,12 @@ def _col(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace; NULL stays NULL."""
-    return F.regexp_replace(_col(c), rf"^{UNICODE_SPACE}+|{UNICODE_SPACE}+\z", "")
+    return F.btrim(_col(c), F.lit(UNICODE_SPACE_CHARS))
 
 
 def trim_spaces(c: Column | str) -> Column:
     """Remove leading and trailing U+0020 only (tabs and no-break spaces stay)."""
-    return F.regexp_replace(_col(c), r"^ +| +\z", "")
+    return F.btrim(_col(c), F.lit(" "))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -77,7 +83,7 @@ def num(c: Column | str) -> Column:
 def strict_date(c: Column | str) -> Column:
     """Exactly ``yyyy-MM-dd`` naming a real calendar day, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DAY), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DAY), c.try_cast("date"))
 
 
 def _prefix(c: Column, pattern: str) -> Column:

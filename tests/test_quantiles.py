@@ -16,7 +16,7 @@ def test_exact_quantiles(spark, kind):
         "ties": rng.integers(0, 5, 3000).astype(float),
         "negative": np.concatenate([rng.uniform(-500, -1, 200), rng.uniform(5, 1e6, 3000)]).round(2),
         "single": np.array([42.0]),
-        "extreme": np.array([-1e300, 1e300, 0.0, 1.0, 2.0, 3.0]),
+        "extreme": np.array([-1e300, 1e300, 0.0, 1.0, 2.0, 3.0, 5e-324, 8.0, 7.999999999999999, 8.000000000000002]),
     }[kind]
     df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "v double")
     got = exact_quantiles(df, "v", PROBS)
@@ -28,7 +28,9 @@ def test_narrowing_passes(spark):
     values = [float(x) for x in range(1000)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     ranks = [0, 1, 17, 500, 998, 999]
-    assert values_at_ranks(df, ranks, 0.0, 999.0, buckets=4, small=3) == {r: float(r) for r in ranks}
+    state = {r: (0.0, 999.0, 0) for r in ranks}
+    assert values_at_ranks(df, state, buckets=4, small=3) == {r: float(r) for r in ranks}
+    assert exact_quantiles(df, "v", [0.5, 0.9], buckets=4, small=3) == [499.5, pytest.approx(899.1)]
 
 
 def test_no_values(spark):
