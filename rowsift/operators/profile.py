@@ -44,8 +44,7 @@ def histogram(df: DataFrame, value: Column, bins: int = 50, lo_excl: float = 0.0
                  .select("bin",
                          (F.col("lo") + F.col("bin") * width / bins).alias("bin_start"),
                          (F.col("lo") + (F.col("bin") + 1) * width / bins).alias("bin_end"),
-                         F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
-                 .orderBy("bin"))
+                         F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")))
 
 
 def box_stats(df: DataFrame, value: Column, whisker: float = 1.5) -> DataFrame:
@@ -83,8 +82,7 @@ def lag_profile(df: DataFrame, start: Column, end: Column) -> DataFrame:
     running = Window.orderBy("lag_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (lags.withColumn("cumulative_share",
-                            F.sum("rows").over(running).cast("double") / F.sum("rows").over(everything).cast("double"))
-                .orderBy("lag_days"))
+                            F.sum("rows").over(running).cast("double") / F.sum("rows").over(everything).cast("double")))
 
 
 def approx_quantiles(df: DataFrame, value: Column, probs: Sequence[float], accuracy: int = 10_000) -> DataFrame:

@@ -121,13 +121,11 @@ def weekly_trend(flagged: DataFrame, day: str = "_order_dt") -> DataFrame:
                    .agg(F.count("*").alias("rows"),
                         F.count_if(F.col("_issues") != "").alias("flagged_rows"),
                         F.count_if(F.col("_severity") == CRITICAL).alias("critical_rows"))
-                   .withColumn("score", score(F.col("rows") - F.col("flagged_rows"), F.col("rows")))
-                   .orderBy(F.asc_nulls_first("week_start")))
+                   .withColumn("score", score(F.col("rows") - F.col("flagged_rows"), F.col("rows"))))
 
 
 def severity_scorecard(flagged: DataFrame, by: str) -> DataFrame:
     """Rows by worst severity and the clean-row score per value of ``by``."""
     return (flagged.groupBy(by)
                    .agg(F.count("*").alias("rows"), *severity_counts())
-                   .withColumn("score", score(F.col("clean_rows"), F.col("rows")))
-                   .orderBy(F.asc_nulls_first(by)))
+                   .withColumn("score", score(F.col("clean_rows"), F.col("rows"))))

@@ -101,7 +101,7 @@ def standardize_provinces(spark: SparkSession, folder: str) -> DataFrame:
     rep = map_column(std, F.col("province"), alias_table(codes, "in_audit"), "_audit")
     return rep.select("province", "rows", "flagging_std",
                       F.coalesce("flagging_std", "province").alias("flagging_repaired"),
-                      F.coalesce("_audit", "province").alias("audit_repaired")).orderBy(F.asc_nulls_first("province"))
+                      F.coalesce("_audit", "province").alias("audit_repaired"))
 
 
 # Reference SQL (DuckDB, over views named after the tables) stating what each

@@ -33,17 +33,19 @@ def run_validation(raw: DataFrame, codes: DataFrame, out: str) -> DataFrame:
     overwrite them with the same content. Returns the summary row."""
     flagged = flag_orders(raw, codes, ARRIVAL_TOTAL).drop(*[c for c in ARRIVAL_TOTAL if c.startswith("_")])
     stored = overwrite_table(flagged, f"{out}/flagged")
-    remediated = overwrite_table(R.remediated_rows(stored), f"{out}/remediated")
-    quarantined = overwrite_table(R.quarantined_rows(stored), f"{out}/quarantined")
+    overwrite_table(R.remediated_rows(stored), f"{out}/remediated")
+    overwrite_table(R.quarantined_rows(stored), f"{out}/quarantined")
     overwrite_table(reports.check_results(stored), f"{out}/check_results")
+    # Kept and quarantined rows are counted on the stored flags with the same
+    # predicates that split them, so the summary is one scan.
     counts = stored.agg(
         F.count("*").alias("total_rows"),
         F.count_if(F.col("_issues") != "").alias("flagged_rows"),
         *reports.severity_counts(),
-        F.count_if("_duplicate").alias("_dups"))
-    kept = remediated.agg(F.count("*").alias("kept_rows"))
-    held = quarantined.agg(F.count("*").alias("quarantined_rows"))
-    return counts.crossJoin(held).crossJoin(kept).select(
+        F.count_if("_duplicate").alias("_dups"),
+        F.count_if(R.quarantined(stored)).alias("quarantined_rows"),
+        F.count_if(R.kept(stored)).alias("kept_rows"))
+    return counts.select(
         "total_rows", "flagged_rows", "critical_rows", "warning_rows", "info_rows", "clean_rows",
         reports.score(F.col("clean_rows"), F.col("total_rows")).alias("quality_score"),
         (F.col("total_rows") - F.col("_dups")).alias("deduplicated_rows"),
@@ -110,8 +112,7 @@ def outcome_table(raw: DataFrame, codes: DataFrame) -> DataFrame:
 
 def ruleset_outcome_diff(spark: SparkSession, folder: str) -> DataFrame:
     t = outcome_table(read_raw_orders(spark, folder), read_province_codes(spark, folder))
-    return (t.groupBy("flagging_outcome", "audit_outcome").agg(F.count("*").alias("rows"))
-             .orderBy("flagging_outcome", "audit_outcome"))
+    return t.groupBy("flagging_outcome", "audit_outcome").agg(F.count("*").alias("rows"))
 
 
 _FLAGGED = S.flagged_cte()

@@ -94,8 +94,7 @@ def customer_scorecard(spark: SparkSession, folder: str) -> DataFrame:
                   F.count_if(R.quarantined(f)).alias("quarantined_rows"),
                   F.count_distinct("order_id").alias("distinct_orders"),
                   F.min("_order_dt").alias("first_order_day"),
-                  F.max("_order_dt").alias("last_order_day"))
-             .orderBy(F.asc_nulls_first("customer_id")))
+                  F.max("_order_dt").alias("last_order_day")))
 
 
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,8 +110,7 @@ def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
                   F.count_if(F.col("_severity") == "").alias("clean_rows"),
                   F.min("ingested_at").alias("first_ingested_at"),
                   F.max("ingested_at").alias("last_ingested_at"),
-                  F.max("line_no").alias("max_line_no"))
-             .orderBy("source_file"))
+                  F.max("line_no").alias("max_line_no")))
 
 
 def weighted_quality_score(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,75 +1,145 @@
 """Drop re-sent orders at ingestion.
 
 Walking rows in arrival order, a row is kept unless a kept row with the same
-duplicate key arrived at most ``window`` earlier. The state per key is one
-timestamp (the last kept arrival), held by Spark's state store and bounded by
-an event-time watermark: once the stream has moved a window past a key's last
-kept row, the key's state is dropped. Within a micro-batch the rows of a key
-are ordered by arrival before the walk, so the result does not depend on how
-the stream is cut into batches.
+duplicate key arrived at most ``window`` earlier. The stream runs in
+micro-batches; the state carried between them is, per key, the arrival time
+of its last kept row, held in a Parquet state table and pruned to keys kept
+within the last window.
+
+Each micro-batch is processed with DataFrame operations: rows are counted
+per key (a map-side-combined aggregate), a key with one row in the batch is
+decided in Spark against its state, and only keys with several rows in the
+batch are walked in arrival order: they are hash-partitioned by key, sorted
+within partitions, and walked by ``mapInPandas`` one Arrow batch at a time.
+Outputs and state are written under the batch number and a commit marker
+last, so a replayed batch rewrites exactly the same folders and readers see
+committed batches only.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rowsift import presets as P
-from rowsift.session import job_dir
+from rowsift.session import is_directory, job_dir
 from rowsift.sources.tables import ARRIVAL, RAW_COLUMNS, table_path
-from rowsift.streaming.sources import append_to_table, order_stream
+from rowsift.streaming.sources import order_stream, run_once
 
 WEEK_SECONDS = 7 * 24 * 3600
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def arrival_micros(col: str = "ingested_at") -> Column:
+    """Microseconds from 1970-01-01 on the wall clock of a timestamp without
+    time zone, so differences never depend on the session's zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(col))
+
+
+def _null_safe(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
+    cond = left[key[0]].eqNullSafe(right[key[0]])
+    for k in key[1:]:
+        cond = cond & left[k].eqNullSafe(right[k])
+    return cond
+
+
+def _walker(window_us: int, columns: list[str], key: Sequence[str]):
+    """Walk partitions sorted by key, then state rows first, then arrival;
+    the walk restarts at each new key and carries across Arrow batches."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        prev, last = object(), None
+        for pdf in batches:
+            keys = list(zip(*[pdf[k].tolist() for k in key]))
+            states = pdf["_state"].to_numpy()
+            stamps = pdf["_us"].to_numpy()
+            keep = np.zeros(len(pdf), dtype=bool)
+            for i, k in enumerate(keys):
+                if k != prev:
+                    prev, last = k, None
+                if states[i]:
+                    last = int(stamps[i])
+                elif last is None or stamps[i] - last > window_us:
+                    keep[i] = True
+                    last = int(stamps[i])
+            yield pdf.loc[keep, columns]
+    return run
+
+
+def dedup_batch(batch: DataFrame, state: DataFrame | None, key: Sequence[str] = P.DUPLICATE_KEY,
+                window_seconds: int = WEEK_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """(kept rows, new state) for one micro-batch given the previous state
+    (``key`` columns and ``last_us``)."""
+    window_us = window_seconds * 1_000_000
+    columns = batch.columns
+    rows = batch.withColumn("_us", arrival_micros())
+    spark = batch.sparkSession
+    if state is None:
+        state = spark.createDataFrame([], rows.select(*key).schema.add("last_us", "long"))
+    counts = rows.groupBy(*key).agg(F.count("*").alias("_n"))
+    tagged = rows.join(counts, _null_safe(rows, counts, key), "left").select(rows["*"], counts["_n"])
+    with_state = tagged.join(state, _null_safe(tagged, state, key), "left").select(tagged["*"], state["last_us"])
+    single = with_state.where(F.col("_n") == 1)
+    single_kept = single.where(F.col("last_us").isNull() | (F.col("_us") - F.col("last_us") > window_us)).select(*columns)
+    multi = with_state.where(F.col("_n") > 1).select(*columns, "_us", F.lit(False).alias("_state"))
+    multi_state = (state.join(counts.where(F.col("_n") > 1), _null_safe(state, counts, key), "left_semi")
+                        .select(*[F.lit(None).cast(batch.schema[c].dataType).alias(c) if c not in key else F.col(c)
+                                  for c in columns], F.col("last_us").alias("_us"), F.lit(True).alias("_state")))
+    schema = batch.schema
+    walked = (multi.unionByName(multi_state).repartition(*key)
+                   .sortWithinPartitions(*key, F.desc("_state"), *ARRIVAL)
+                   .mapInPandas(_walker(window_us, columns, key), schema))
+    kept = single_kept.unionByName(walked)
+    latest = kept.withColumn("_us", arrival_micros()).groupBy(*key).agg(F.max("_us").alias("last_us"))
+    horizon = rows.agg(F.max("_us").alias("_max"))
+    merged = (state.unionByName(latest).groupBy(*key).agg(F.max("last_us").alias("last_us"))
+                   .crossJoin(F.broadcast(horizon))
+                   .where(F.col("last_us") >= F.col("_max") - window_us).drop("_max"))
+    return kept, merged
+
+
+class DedupSink:
+    """Batch-numbered kept rows and state under ``table``; commit markers last."""
+
+    def __init__(self, table: str, key: Sequence[str] = P.DUPLICATE_KEY, window_seconds: int = WEEK_SECONDS):
+        self.table, self.key, self.window = table, list(key), window_seconds
+
+    def committed(self, spark: SparkSession) -> list[int]:
+        path = f"{self.table}/_commits"
+        if not is_directory(spark, path):
+            return []
+        return sorted(r["batch_id"] for r in spark.read.parquet(path).select("batch_id").distinct().collect())
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = [b for b in self.committed(spark) if b < batch_id]
+        state = spark.read.parquet(f"{self.table}/state/batch_id={before[-1]}") if before else None
+        kept, new_state = dedup_batch(batch, state, self.key, self.window)
+        kept.write.mode("overwrite").parquet(f"{self.table}/kept/batch_id={batch_id}")
+        new_state.write.mode("overwrite").parquet(f"{self.table}/state/batch_id={batch_id}")
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite") \
+            .parquet(f"{self.table}/_commits/batch_id={batch_id}")
+
+    def kept(self, spark: SparkSession) -> DataFrame:
+        done = self.committed(spark)
+        return (spark.read.parquet(f"{self.table}/kept").where(F.col("batch_id").isin(done))
+                     .drop("batch_id"))
 
 
-def _walker(columns: list[str], window_us: int):
-    def walk(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        rows = pd.concat(parts, ignore_index=True).sort_values(ARRIVAL, kind="stable")
-        last = state.get[0] if state.exists else None
-        stamps = rows["ingested_at"].astype("int64").to_numpy() // 1000
-        keep = []
-        for ts in stamps:
-            if last is None or ts - last > window_us:
-                keep.append(True)
-                last = int(ts)
-            else:
-                keep.append(False)
-        kept = rows[keep]
-        # Event time of the last kept row, in epoch milliseconds.
-        event_ms = int(kept["_event_ms"].max()) if len(kept) else None
-        if state.exists and event_ms is None:
-            event_ms = state.get[1]
-        state.update((last, event_ms))
-        state.setTimeoutTimestamp(max(event_ms + window_us // 1000, state.getCurrentWatermarkMs() + 1))
-        yield kept[columns]
-    return walk
-
-
-def keep_first_in_window(orders: DataFrame, key: Sequence[str] = P.DUPLICATE_KEY,
-                         window_seconds: int = WEEK_SECONDS) -> DataFrame:
-    """The kept rows of a stream of orders (all columns of ``orders``)."""
-    columns = orders.columns
-    schema = orders.schema
-    timed = (orders.withColumn("_event_ts", F.col("ingested_at").cast("timestamp"))
-                   .withColumn("_event_ms", F.unix_millis("_event_ts"))
-                   .withWatermark("_event_ts", f"{window_seconds} seconds"))
-    return timed.groupBy(*key).applyInPandasWithState(
-        _walker(columns, window_seconds * 1_000_000), schema,
-        "last_kept long, last_event_ms long", "append", GroupStateTimeout.EventTimeTimeout)
+def dedup_stream(orders: DataFrame, table: str, checkpoint: str, key: Sequence[str] = P.DUPLICATE_KEY,
+                 window_seconds: int = WEEK_SECONDS) -> DataFrame:
+    """Run the dedup over a stream of orders until caught up; return the kept rows."""
+    sink = DedupSink(table, key, window_seconds)
+    run_once(lambda: orders.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    return sink.kept(orders.sparkSession)
 
 
 def streaming_dedup_orders(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "streaming_dedup_orders", folder)
     stream = order_stream(spark, table_path(folder, "raw_orders"))
-    append_to_table(keep_first_in_window(stream.select(*RAW_COLUMNS)), f"{out}/kept", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/kept")
+    return dedup_stream(stream.select(*RAW_COLUMNS), f"{out}/dedup", f"{out}/_checkpoint")

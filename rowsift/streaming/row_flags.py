@@ -49,7 +49,7 @@ def latest_counts(spark: SparkSession, table: str) -> DataFrame:
     t = spark.read.parquet(table)
     cols = [c for c in t.columns if c not in ("load_date", "batch_id")]
     latest = t.groupBy("load_date").agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
-    return latest.select("load_date", *[F.col(f"r.{c}").alias(c) for c in cols]).orderBy("load_date")
+    return latest.select("load_date", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
 def streaming_check_counts(spark: SparkSession, folder: str) -> DataFrame:

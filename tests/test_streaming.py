@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from rowsift.streaming.dedup import WEEK_SECONDS, keep_first_in_window
+from rowsift.streaming.dedup import WEEK_SECONDS, dedup_stream
 from rowsift.streaming.row_flags import day_counts, latest_counts, upsert_counts
 from rowsift.streaming.sources import append_to_table, order_stream
 from rowsift.sources.tables import ARRIVAL, RAW_COLUMNS
@@ -51,9 +51,11 @@ def test_dedup_stream_matches_sequential_walk(spark, landing, tmp_path):
         else:
             stream = (spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 1)
                       .option("recursiveFileLookup", True).parquet(folder).select(*RAW_COLUMNS))
-        append_to_table(keep_first_in_window(stream), out, out + "_ckpt")
-        got = sorted((tuple(r) for r in spark.read.parquet(out).select(*RAW_COLUMNS).collect()), key=repr)
+        kept = dedup_stream(stream, out, out + "_ckpt")
+        got = sorted((tuple(r) for r in kept.select(*RAW_COLUMNS).collect()), key=repr)
         assert got == want
+        again = dedup_stream(stream, out, out + "_ckpt")
+        assert sorted((tuple(r) for r in again.select(*RAW_COLUMNS).collect()), key=repr) == want
 
 
 def test_day_counts_survive_restart(spark, landing, tmp_path, codes):
