@@ -36,3 +36,17 @@ def mark_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: st
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Only the first row of each ``keys`` group (a semi join on the winners)."""
     return df.join(first_rows(df, keys, order), on=list(order), how="left_semi")
+
+
+def mark_firsts(df: DataFrame, marks: dict[str, Sequence[str]], order: Sequence[str]) -> DataFrame:
+    """Several keep-first marks at once: for each ``out -> keys``, add a
+    boolean ``out`` true on the first row of each ``keys`` group. The winners
+    of all groupings are matched back in a single join, so the rows are
+    shuffled once however many marks are asked for."""
+    winners = None
+    for out, keys in marks.items():
+        w = first_rows(df, keys, order).select(*order, *[F.lit(o == out).alias(o) for o in marks])
+        winners = w if winners is None else winners.unionByName(w)
+    winners = winners.groupBy(*order).agg(*[F.max(o).alias(o) for o in marks])
+    joined = df.join(winners, on=list(order), how="left")
+    return joined.withColumns({o: F.coalesce(F.col(o), F.lit(False)) for o in marks})

@@ -89,18 +89,19 @@ def mark_duplicates(df: DataFrame, order: Sequence[str], key: Sequence[str] = P.
 
 
 def flag_orders(df: DataFrame, codes: DataFrame, order: Sequence[str],
-                threshold: float | None | str = "exact") -> DataFrame:
+                threshold: float | None | str = "exact", duplicates_marked: bool = False) -> DataFrame:
     """Flag every row of ``df`` (the 16 order columns as text plus the
     ``order`` columns, which must order rows totally). Adds the shadow
     columns, ``_duplicate``, ``_issues`` and ``_severity``.
 
     ``threshold`` is the price-outlier threshold; by default it is computed
-    exactly from ``df``.
+    exactly from ``df``. With ``duplicates_marked``, ``df`` already carries
+    ``_duplicate`` (for instance from ``firsts.mark_firsts``).
     """
     shadowed = with_shadow_columns(df, codes)
     if threshold == "exact":
         threshold = outlier_threshold(shadowed)
-    flagged = mark_duplicates(shadowed, order)
+    flagged = shadowed if duplicates_marked else mark_duplicates(shadowed, order)
     return annotate(flagged, row_rules(threshold))
 
 

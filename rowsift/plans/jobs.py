@@ -16,7 +16,7 @@ from rowsift import presets as P
 from rowsift.operators import audit as A
 from rowsift.operators import remediate as R
 from rowsift.operators import reports
-from rowsift.operators.firsts import mark_first
+from rowsift.operators.firsts import mark_firsts
 from rowsift.operators.validation import canonical_names, flag_orders
 from rowsift.plans import sql_text as S
 from rowsift.plans.audit import CLEAN_TABLE_SQL
@@ -101,8 +101,9 @@ def outcome_table(raw: DataFrame, codes: DataFrame) -> DataFrame:
     quarantined, kept) and what the audit does (clean, dropped). Both sets
     use the same total order, so among exact copies they pick the same one
     as first."""
-    marked = mark_first(raw, P.CLEAN_KEY, ARRIVAL_TOTAL, out="_audit_first")
-    flagged = flag_orders(marked, codes, ARRIVAL_TOTAL)
+    marked = mark_firsts(raw, {"_audit_first": P.CLEAN_KEY, "_is_first": P.DUPLICATE_KEY}, ARRIVAL_TOTAL)
+    flagged = flag_orders(marked.withColumn("_duplicate", ~F.col("_is_first")), codes, ARRIVAL_TOTAL,
+                          duplicates_marked=True)
     return flagged.withColumns({
         "flagging_outcome": F.when(F.col("_duplicate"), "duplicate")
                              .when(R.quarantined(flagged), "quarantined").otherwise("kept"),
