@@ -240,3 +240,31 @@ SELECT c.province, c.rows, r.canonical AS flagging_std, coalesce(r.canonical, c.
        coalesce(a.canonical, c.province) AS audit_repaired
 FROM c LEFT JOIN rmap r ON r.alias = {S.strip('c.province')} LEFT JOIN amap a ON a.alias = c.province
 ORDER BY c.province NULLS FIRST"""
+
+
+def order_status_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders seen more than once on the duplicate key with different
+    statuses: how many rows and statuses, and the first and last status in
+    arrival order. ``min_by`` / ``max_by`` over the arrival struct are
+    partial aggregates, so a much-repeated key stays cheap."""
+    from rowsift import presets as P
+    df = _raw(spark, folder)
+    arrival = F.struct(*ARRIVAL)
+    return (df.groupBy(*P.DUPLICATE_KEY)
+              .agg(F.count("*").alias("rows"),
+                   F.count_distinct("status").alias("statuses"),
+                   F.min_by("status", arrival).alias("first_status"),
+                   F.max_by("status", arrival).alias("last_status"),
+                   F.min("ingested_at").alias("first_ingested_at"),
+                   F.max("ingested_at").alias("last_ingested_at"))
+              .where(F.col("statuses") > 1))
+
+
+ORDER_STATUS_VERSIONS_SQL = """
+SELECT order_id, customer_id, order_date, unit_price, quantity, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT status) AS BIGINT) AS statuses,
+       arg_min(status, struct_pack(ingested_at, source_file, line_no)) AS first_status,
+       arg_max(status, struct_pack(ingested_at, source_file, line_no)) AS last_status,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM raw_orders GROUP BY order_id, customer_id, order_date, unit_price, quantity
+HAVING count(DISTINCT status) > 1"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsift.functions.parsing import ascii_lower, digits_only, strip
+from rowsift.functions.parsing import digits_only, strip
 from rowsift.operators.entities import connected_components
 from rowsift.sources.tables import read_customer_master
 
@@ -13,7 +13,7 @@ from rowsift.sources.tables import read_customer_master
 def contact_links(customers: DataFrame) -> DataFrame:
     """(id, value) links: the normalised email (stripped, lower-cased) and
     the phone digits when there are at least ten; empty values link nothing."""
-    email = ascii_lower(strip("email"))
+    email = F.lower(strip("email"))
     phone = digits_only("phone")
     e = customers.select(F.col("customer_id").alias("id"), F.concat(F.lit("e:"), email).alias("value")) \
         .where(email.isNotNull() & (email != ""))

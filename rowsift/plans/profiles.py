@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsift import presets as P
-from rowsift.functions.parsing import ascii_upper, num, strict_date, strip
+from rowsift.functions.parsing import num, strict_date, strip
 from rowsift.operators import duplicates as D
 from rowsift.operators import profile as PR
 from rowsift.operators.integrity import orphans
@@ -58,8 +58,8 @@ def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_orders(spark: SparkSession, folder: str) -> DataFrame:
     normalized = {
-        "order_key": ascii_upper(strip("order_id")),
-        "customer_key": ascii_upper(strip("customer_id")),
+        "order_key": F.upper(strip("order_id")),
+        "customer_key": F.upper(strip("customer_id")),
         "order_day": strict_date("order_date"),
         "price": num("unit_price"),
         "qty": num("quantity"),
@@ -158,11 +158,11 @@ SELECT source_file, line_no, ingested_at, order_id, CAST(count(*) AS BIGINT) AS
 FROM raw_orders GROUP BY {", ".join(RAW_COLUMNS)} HAVING count(*) > 1"""
 
 NEAR_DUPLICATE_ORDERS_SQL = f"""
-SELECT upper_ascii_order AS order_key, upper_ascii_customer AS customer_key, order_day, price, qty,
+SELECT upper_order AS order_key, upper_customer AS customer_key, order_day, price, qty,
        CAST(count(*) AS BIGINT) AS rows,
        CAST(count(DISTINCT struct_pack(order_id, customer_id, order_date, unit_price, quantity)) AS BIGINT) AS raw_variants
-FROM (SELECT *, translate({S.strip('order_id')}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS upper_ascii_order,
-             translate({S.strip('customer_id')}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS upper_ascii_customer,
+FROM (SELECT *, upper({S.strip('order_id')}) AS upper_order,
+             upper({S.strip('customer_id')}) AS upper_customer,
              {S.day('order_date')} AS order_day, {S.num('unit_price')} AS price, {S.num('quantity')} AS qty
       FROM raw_orders)
 GROUP BY 1, 2, 3, 4, 5 HAVING count(DISTINCT struct_pack(order_id, customer_id, order_date, unit_price, quantity)) > 1"""

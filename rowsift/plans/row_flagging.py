@@ -243,3 +243,18 @@ SELECT CAST(2 * c AS DOUBLE) AS critical_points, CAST(0.5 * w AS DOUBLE) AS warn
        CASE WHEN n > 0 THEN greatest(round_even(100 - 100.0 * (2 * c + 0.5 * w + 0.1 * i) / n, 1), 0) END AS weighted_score,
        """ + S.pct("clean", "n", 1, even=True) + """ AS unweighted_score
 FROM s, n"""
+
+
+def issue_codes_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per landed file and issue code, the detail behind the per-file
+    report. Codes are exploded from the flags and counted with a grouped
+    aggregate, combined map-side per file."""
+    f = flagged_orders(spark, folder)
+    codes = F.explode(F.split(F.col("_issues"), r"\|")).alias("code")
+    return (f.where(F.col("_issues") != "").select("source_file", codes)
+             .groupBy("source_file", "code").agg(F.count("*").alias("rows")))
+
+
+ISSUE_CODES_BY_FILE_SQL = _FLAGGED + """
+SELECT source_file, code, CAST(count(*) AS BIGINT) AS rows
+FROM (SELECT source_file, unnest(codes) AS code FROM flagged) GROUP BY source_file, code"""

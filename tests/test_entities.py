@@ -26,7 +26,7 @@ def union_find(rows):
         parent.setdefault(cid, cid)
         keys = []
         if r["email"] is not None:
-            e = SPACE.sub("", r["email"]).translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+            e = SPACE.sub("", r["email"]).lower()
             if e:
                 keys.append("e:" + e)
         if r["phone"] is not None:

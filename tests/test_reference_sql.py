@@ -28,6 +28,7 @@ PAIRS = [
     (shared_tables, "lineitem_ship_before_order"),
     (row_flags, "streaming_row_flags"), (row_flags, "streaming_check_counts"),
     (customers, "customer_entity_clusters"),
+    (row_flagging, "issue_codes_by_file"), (audit, "order_status_versions"),
 ]
 
 
