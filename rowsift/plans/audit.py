@@ -118,7 +118,7 @@ COMPLETENESS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
     f"CAST(count(*) AS BIGINT) AS total_rows, "
     f"{S.pct(f'count(*) - count(*) FILTER (WHERE {S.blank(c)})', 'count(*)', 2)} AS completeness_pct FROM raw_orders"
     for c in ["email", "phone", "province"]
-) + ") ORDER BY completeness_pct, column_name"
+) + ") ORDER BY completeness_pct NULLS FIRST, column_name"
 
 DUPLICATE_ORDER_IDS_SQL = """
 SELECT order_id, CAST(count(*) AS BIGINT) AS duplicate_count FROM raw_orders
@@ -127,7 +127,9 @@ ORDER BY duplicate_count DESC, order_id ASC NULLS FIRST LIMIT 20"""
 
 DUPLICATE_GROUPS_SQL = """
 SELECT order_id, customer_id, order_date, unit_price, quantity, CAST(count(*) AS BIGINT) AS occurrences
-FROM raw_orders GROUP BY ALL HAVING count(*) > 1 ORDER BY occurrences DESC"""
+FROM raw_orders GROUP BY ALL HAVING count(*) > 1
+ORDER BY occurrences DESC, order_id NULLS FIRST, customer_id NULLS FIRST, order_date NULLS FIRST,
+         unit_price NULLS FIRST, quantity NULLS FIRST"""
 
 SHARED_EMAILS_SQL = f"""
 SELECT email, CAST(count(DISTINCT customer_id) AS BIGINT) AS distinct_customers,
@@ -149,7 +151,7 @@ WITH a AS (SELECT avg({S.pre('unit_price')}) AS avg_price FROM raw_orders WHERE
 SELECT {_IDS}, unit_price, avg_price, {S.pre('unit_price')} / avg_price AS price_multiple,
        'PRICE_OUTLIER' AS issue_type
 FROM raw_orders, a WHERE {S.pre('unit_price')} > 50 * avg_price
-ORDER BY {S.pre('unit_price')} DESC"""
+ORDER BY {S.pre('unit_price')} DESC, source_file, line_no"""
 
 INVALID_QUANTITIES_AUDIT_SQL = f"""
 SELECT {_IDS}, quantity, 'INVALID_QUANTITY' AS issue_type FROM raw_orders
@@ -164,11 +166,11 @@ SELECT {_IDS}, order_date, ship_date,
        CAST({S.day('ship_date')} - {S.day('order_date')} AS BIGINT) AS days_diff,
        'SHIP_BEFORE_ORDER' AS issue_type
 FROM raw_orders WHERE order_date IS NOT NULL AND ship_date IS NOT NULL AND ship_date < order_date
-ORDER BY days_diff ASC NULLS LAST"""
+ORDER BY days_diff ASC NULLS LAST, source_file, line_no"""
 
 FUTURE_DATES_AUDIT_SQL = f"""
 SELECT {_IDS}, order_date, 'FUTURE_DATE' AS issue_type FROM raw_orders
-WHERE {S.day('order_date')} > DATE '2024-07-01' ORDER BY {S.day('order_date')} DESC"""
+WHERE {S.day('order_date')} > DATE '2024-07-01' ORDER BY {S.day('order_date')} DESC, source_file, line_no"""
 
 NONSTANDARD_PROVINCES_SQL = """
 SELECT province, CAST(count(*) AS BIGINT) AS occurrences, 'NON_STANDARD_PROVINCE' AS issue_type
