@@ -1,0 +1,46 @@
+"""Reuse small driver-side results (a lookup table, a quantile) across
+queries of one session when they are computed from the same unchanged
+files.
+
+The key is the canonical form of the DataFrame's plan plus the size and
+modification time of every input file, so a rewritten file or a different
+computation never hits the cache. DataFrames without files, or over many
+files, are not cached: there the saving is negligible next to the work.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+MAX_FILES = 64
+_CACHE: dict[tuple, Any] = {}
+
+
+def fingerprint(df: DataFrame) -> tuple | None:
+    files = df.inputFiles()
+    if not files or len(files) > MAX_FILES:
+        return None
+    sc = df.sparkSession.sparkContext
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
+    stats = []
+    for f in sorted(files):
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        st = p.getFileSystem(conf).getFileStatus(p)
+        stats.append((f, st.getLen(), st.getModificationTime()))
+    plan = df._jdf.queryExecution().analyzed().canonicalized().toString()
+    return (sc.applicationId, plan, tuple(stats))
+
+
+def memoized(df: DataFrame, tag: Any, compute: Callable[[], Any]) -> Any:
+    """``compute()``, reused for the same ``tag`` and unchanged input."""
+    key = fingerprint(df)
+    if key is None:
+        return compute()
+    key = (tag,) + key
+    if key not in _CACHE:
+        _CACHE[key] = compute()
+    return _CACHE[key]

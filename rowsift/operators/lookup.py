@@ -12,14 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsift.memo import memoized
+
 LOOKUP_LIMIT = 5000
 
 
 def bounded_collect(df: DataFrame, limit: int = LOOKUP_LIMIT) -> list | None:
     """The rows of ``df`` if there are at most ``limit`` of them, else None.
     At most ``limit + 1`` rows ever reach the driver."""
-    rows = df.limit(limit + 1).collect()
-    return None if len(rows) > limit else rows
+    def collect():
+        rows = df.limit(limit + 1).collect()
+        return None if len(rows) > limit else rows
+    return memoized(df, ("bounded_collect", limit), collect)
 
 
 def map_column(df: DataFrame, key: Column, mapping: DataFrame, out: str, limit: int = LOOKUP_LIMIT) -> DataFrame:

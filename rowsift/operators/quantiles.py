@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsift.memo import memoized
+
 BUCKETS = 4096
 SMALL = 20_000
 MAX_PASSES = 60
@@ -127,6 +129,11 @@ def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float],
     p x (n - 1) in ascending order), the definition of the exact percentile.
     Returns None when there is no value."""
     values = _values(df, value)
+    return memoized(values, ("exact_quantiles", tuple(probs), buckets, small),
+                    lambda: _exact_quantiles(values, probs, buckets, small))
+
+
+def _exact_quantiles(values: DataFrame, probs: Sequence[float], buckets: int, small: int) -> list[float] | None:
     coarse = sorted(values.groupBy(_coarse_bucket().alias("b"))
                           .agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
                           .collect(), key=lambda s: s["b"])

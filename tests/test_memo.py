@@ -1,0 +1,21 @@
+"""Memoised driver-side results follow the input files: rewriting a file
+gives a fresh result, and a different computation never shares a key."""
+
+from rowsift.operators.quantiles import exact_quantiles
+
+
+def test_rewritten_file_is_recomputed(spark, tmp_path):
+    path = str(tmp_path / "prices")
+    spark.createDataFrame([(float(x),) for x in range(101)], "p double").write.parquet(path)
+    assert exact_quantiles(spark.read.parquet(path), "p", [0.5]) == [50.0]
+    assert exact_quantiles(spark.read.parquet(path), "p", [0.9]) == [90.0]
+    spark.createDataFrame([(float(x) * 2,) for x in range(101)], "p double").write.mode("overwrite").parquet(path)
+    assert exact_quantiles(spark.read.parquet(path), "p", [0.5]) == [100.0]
+
+
+def test_other_column_is_not_shared(spark, tmp_path):
+    path = str(tmp_path / "two")
+    spark.createDataFrame([(float(x), float(-x)) for x in range(11)], "a double, b double").write.parquet(path)
+    df = spark.read.parquet(path)
+    assert exact_quantiles(df, "a", [0.5]) == [5.0]
+    assert exact_quantiles(df, "b", [0.5]) == [-5.0]
