@@ -32,10 +32,27 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a headed CSV with an explicit all-text schema (no inference),
-    keeping whitespace."""
+    keeping whitespace; an empty field is NULL, a quoted empty field is ''."""
     schema = ", ".join(f"`{c}` string" for c in columns)
+    # The writer leaves NULL unquoted-empty and quotes an empty string; a
+    # null marker that text never holds keeps the two apart on reading.
     return (spark.read.schema(schema)
             .option("header", True)
+            .option("multiLine", True)
+            .option("nullValue", "\u0000")
+            .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path))
+
+
+def read_csv(spark: SparkSession, path: str, columns: list[str], null_tokens: list[str] | None = None) -> DataFrame:
+    """Read a headed CSV as text and turn the given missing-value markers
+    into NULL (by default the markers a pandas reader treats as missing;
+    'none', '-' and all-space text stay text)."""
+    from pyspark.sql import functions as F
+    from rowsift.sources.landing import NULL_TOKENS
+    tokens = list(NULL_TOKENS if null_tokens is None else null_tokens)
+    df = read_csv_text(spark, path, columns)
+    return df.withColumns({c: F.when(F.col(c).isin(tokens), F.lit(None).cast("string")).otherwise(F.col(c))
+                           for c in columns})
