@@ -98,11 +98,11 @@ def flag_orders(df: DataFrame, codes: DataFrame, order: Sequence[str],
     exactly from ``df``. With ``duplicates_marked``, ``df`` already carries
     ``_duplicate`` (for instance from ``firsts.mark_firsts``).
     """
-    shadowed = with_shadow_columns(df, codes)
     if threshold == "exact":
-        threshold = outlier_threshold(shadowed)
-    flagged = shadowed if duplicates_marked else mark_duplicates(shadowed, order)
-    return annotate(flagged, row_rules(threshold))
+        threshold = outlier_threshold(df.select(num("unit_price").alias("_unit_price_num")))
+    # Parse after the duplicate join, so its shuffle carries only raw columns.
+    marked = df if duplicates_marked else mark_duplicates(df, order)
+    return annotate(with_shadow_columns(marked, codes), row_rules(threshold))
 
 
 def flag_orders_locally(df: DataFrame, codes: DataFrame, issues: str = "issues", severity: str = "severity") -> DataFrame:

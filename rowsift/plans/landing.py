@@ -5,11 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsift.session import job_dir
-from rowsift.sources.landing import land
-from rowsift.sources.tables import read_table
+from rowsift.sources.landing import NULL_TOKENS, land
+from rowsift.sources.tables import ORDER_COLUMNS, read_table
 
 
 def csv_landing_load(spark: SparkSession, folder: str) -> DataFrame:
     """Parse every landed file in ``landing_lines``, store records and
     malformed lines by load day, and return the records."""
     return land(read_table(spark, folder, "landing_lines"), job_dir(spark, "csv_landing_load", folder))
+
+
+_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+_NAMES = ORDER_COLUMNS
+
+# Reference SQL: every line but the header, one trailing CR removed, empty
+# lines skipped; a comma put in front of the line makes each field one
+# non-empty match of ',field'.
+CSV_LANDING_LOAD_SQL = f"""
+WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS t FROM landing_lines WHERE line_no > 1),
+p AS (SELECT file_name, line_no, regexp_full_match(t, '({_FIELD})(,({_FIELD}))*') AS ok,
+             regexp_extract_all(',' || t, ',({_FIELD})', 1) AS raw
+      FROM l WHERE t <> ''),
+u AS (SELECT file_name, line_no,
+             list_transform(raw, lambda x: CASE WHEN x[1] = '"' THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+      FROM p WHERE ok AND len(raw) = {len(_NAMES)})
+SELECT file_name, line_no, {", ".join(f"CASE WHEN f[{i + 1}] IN ({_TOKENS}) THEN NULL ELSE f[{i + 1}] END AS {c}" for i, c in enumerate(_NAMES))}
+FROM u"""

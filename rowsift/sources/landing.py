@@ -77,6 +77,6 @@ def land(lines: DataFrame, out: str) -> DataFrame:
         (df.withColumn("load_date", load_date()).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy("load_date").parquet(f"{out}/{name}"))
-    days = lines.select(load_date().alias("load_date")).distinct()
+    days = lines.select(load_date().alias("_day")).distinct()
     stored = spark.read.parquet(f"{out}/orders")
-    return stored.join(days, "load_date", "left_semi").drop("load_date")
+    return stored.join(days, stored["load_date"].eqNullSafe(days["_day"]), "left_semi").drop("load_date")

@@ -143,3 +143,25 @@ def streaming_dedup_orders(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "streaming_dedup_orders", folder)
     stream = order_stream(spark, table_path(folder, "raw_orders"))
     return dedup_stream(stream.select(*RAW_COLUMNS), f"{out}/dedup", f"{out}/_checkpoint")
+
+
+_KEY = P.DUPLICATE_KEY
+_SAME_KEY = " AND ".join(f"r.{k} IS NOT DISTINCT FROM w.{k}" for k in _KEY)
+
+# Reference SQL: walk each key's rows in arrival order, carrying the last
+# kept arrival; a row is kept when it comes more than a week after it.
+STREAMING_DEDUP_ORDERS_SQL = f"""
+WITH RECURSIVE r AS (
+  SELECT *, row_number() OVER (PARTITION BY {", ".join(_KEY)} ORDER BY ingested_at, source_file, line_no) AS rn
+  FROM raw_orders),
+walk AS (
+  SELECT {", ".join(_KEY)}, rn, ingested_at AS last_kept, true AS kept FROM r WHERE rn = 1
+  UNION ALL
+  SELECT {", ".join("r." + k for k in _KEY)}, r.rn,
+         CASE WHEN epoch_us(r.ingested_at) - epoch_us(w.last_kept) > {WEEK_SECONDS * 1_000_000}
+              THEN r.ingested_at ELSE w.last_kept END,
+         epoch_us(r.ingested_at) - epoch_us(w.last_kept) > {WEEK_SECONDS * 1_000_000}
+  FROM walk w JOIN r ON {_SAME_KEY} AND r.rn = w.rn + 1)
+SELECT {", ".join("r." + c for c in RAW_COLUMNS)}
+FROM r JOIN walk w ON {_SAME_KEY} AND r.rn = w.rn
+WHERE w.kept"""

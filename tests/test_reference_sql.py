@@ -3,8 +3,8 @@ SQL over the same tables."""
 
 import pytest
 
-from rowsift.plans import audit, customers, jobs, profiles, row_flagging, shared_tables
-from rowsift.streaming import row_flags
+from rowsift.plans import audit, customers, jobs, landing, profiles, row_flagging, shared_tables
+from rowsift.streaming import dedup, row_flags
 from tests.compare import data_dir, diff, duck
 
 PAIRS = [
@@ -29,6 +29,7 @@ PAIRS = [
     (row_flags, "streaming_row_flags"), (row_flags, "streaming_check_counts"),
     (customers, "customer_entity_clusters"),
     (row_flagging, "issue_codes_by_file"), (audit, "order_status_versions"),
+    (landing, "csv_landing_load"), (dedup, "streaming_dedup_orders"),
 ]
 
 
