@@ -20,6 +20,9 @@ from rowsift.functions.parsing import num, strict_date, strip
 from rowsift.operators.firsts import mark_first
 from rowsift.operators.lookup import map_column
 from rowsift.operators.quantiles import exact_quantiles
+from rowsift.operators.checks import (check_above, check_date_order, check_domain, check_duplicates,
+                                      check_forbidden_pattern, check_not_after, check_not_null, check_pattern,
+                                      check_positive, check_positive_number, check_range, check_whitespace)
 from rowsift.operators.rules import Rule, annotate
 
 
@@ -54,32 +57,33 @@ def outlier_threshold(df: DataFrame, price: Column | str = "_unit_price_num",
 
 
 def row_rules(threshold: float | None, local_only: bool = False) -> list[Rule]:
-    """The twelve checks as rules over a frame with shadow columns and a
+    """The twelve checks, in order, over a frame with shadow columns and a
     ``_duplicate`` column. ``local_only`` leaves out the checks that need
     other rows."""
-    price, qty = F.col("_unit_price_num"), F.col("_qty_num")
-    disc = num("discount_pct")
-    preds: dict[str, Column] = {
-        "NULL_ORDER_ID": F.col("order_id").isNull(),
-        "NULL_CUSTOMER_ID": F.col("customer_id").isNull(),
-        "NULL_EMAIL": F.col("email").isNull(),
-        "NULL_ORDER_DATE": F.col("order_date").isNull(),
-        "NULL_UNIT_PRICE": F.col("unit_price").isNull(),
-        "NULL_QUANTITY": F.col("quantity").isNull(),
-        "DUPLICATE": F.col("_duplicate") if not local_only else F.lit(False),
-        "INVALID_EMAIL": F.col("email").isNotNull() & ~strip("email").rlike(P.EMAIL_PATTERN),
-        "INVALID_PRICE": price <= 0,
-        "PRICE_OUTLIER": (price > F.lit(threshold)) if threshold is not None else F.lit(False),
-        "INVALID_QTY": qty.isNull() | (qty <= 0),
-        "INVALID_PROVINCE": F.col("province").isNotNull() & F.col("_province_std").isNull(),
-        "FUTURE_DATE": F.col("_order_dt") > F.lit(P.CUTOFF),
-        "SHIP_BEFORE_ORDER": F.col("_ship_dt") < F.col("_order_dt"),
-        "INVALID_DISCOUNT": (disc < 0) | (disc > 100),
-        "WHITESPACE": strip("customer_name") != F.col("customer_name"),
-        "REF_INTEGRITY": F.col("customer_id").rlike(P.PLACEHOLDER_ID_PATTERN),
-    }
-    return [Rule(code, sev, check, preds[code]) for code, sev, check in P.ROW_CODES
-            if not (local_only and code in P.NON_LOCAL_CODES)]
+    sev = {code: severity for code, severity, _ in P.ROW_CODES}
+    name = {code: check for code, _, check in P.ROW_CODES}
+
+    def args(code: str) -> dict:
+        return {"code": code, "severity": sev[code], "check": name[code]}
+    rules = check_not_null(P.REQUIRED_COLUMNS, sev["NULL_ORDER_ID"], name["NULL_ORDER_ID"])
+    if not local_only:
+        rules.append(check_duplicates("_duplicate", **args("DUPLICATE")))
+    rules += [
+        check_pattern("email", P.EMAIL_PATTERN, **args("INVALID_EMAIL")),
+        check_positive("_unit_price_num", **args("INVALID_PRICE")),
+    ]
+    if not local_only:
+        rules.append(check_above("_unit_price_num", threshold, **args("PRICE_OUTLIER")))
+    rules += [
+        check_positive_number("_qty_num", **args("INVALID_QTY")),
+        check_domain("province", "_province_std", **args("INVALID_PROVINCE")),
+        check_not_after("_order_dt", P.CUTOFF, **args("FUTURE_DATE")),
+        check_date_order("_order_dt", "_ship_dt", **args("SHIP_BEFORE_ORDER")),
+        check_range(num("discount_pct"), 0, 100, **args("INVALID_DISCOUNT")),
+        check_whitespace("customer_name", **args("WHITESPACE")),
+        check_forbidden_pattern("customer_id", P.PLACEHOLDER_ID_PATTERN, **args("REF_INTEGRITY")),
+    ]
+    return rules
 
 
 def mark_duplicates(df: DataFrame, order: Sequence[str], key: Sequence[str] = P.DUPLICATE_KEY) -> DataFrame:
