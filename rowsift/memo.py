@@ -20,6 +20,15 @@ _CACHE: dict[tuple, Any] = {}
 
 
 def fingerprint(df: DataFrame) -> tuple | None:
+    """The cache key of ``df``, or None when it should not be cached (no
+    files, many files, or a session that does not expose file status)."""
+    try:
+        return _fingerprint(df)
+    except Exception:
+        return None
+
+
+def _fingerprint(df: DataFrame) -> tuple | None:
     files = df.inputFiles()
     if not files or len(files) > MAX_FILES:
         return None
