@@ -1,7 +1,6 @@
 """The incremental clean merge ends equal to the one-shot clean table,
 whatever the batch size, and after a run stopped midway."""
 
-import os
 
 from pyspark.sql import functions as F
 

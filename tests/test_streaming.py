@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowsift.streaming.dedup import WEEK_SECONDS, dedup_stream
 from rowsift.streaming.row_flags import day_counts, latest_counts, upsert_counts
-from rowsift.streaming.sources import append_to_table, order_stream
+from rowsift.streaming.sources import order_stream
 from rowsift.sources.tables import ARRIVAL, RAW_COLUMNS
 from tests.compare import data_dir
 
