@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsift import presets as P
-from rowsift.session import is_directory, job_dir
+from rowsift.session import ensure_checkpoint_dir, is_directory, job_dir
 from rowsift.sources.tables import ARRIVAL, RAW_COLUMNS, table_path
 from rowsift.streaming.sources import order_stream, run_once
 
@@ -70,10 +70,53 @@ def _walker(window_us: int, columns: list[str], key: Sequence[str]):
     return run
 
 
+HOT_ROWS = 1_000_000
+
+
+def _hot_walk(rows: DataFrame, state: DataFrame, key: Sequence[str], columns: list[str],
+              window_us: int) -> DataFrame:
+    """The walk for keys with very many rows in one micro-batch, split by
+    time instead of by key. Two kept rows are more than a window apart, so a
+    key keeps at most one row per window-wide time bucket: the first row of
+    the bucket that comes more than a window after the key's last kept row.
+    Buckets are taken in time order; each is one grouped ``min`` over the
+    arrival struct (combined map-side, so no task holds a key's rows), and
+    the state it updates is checkpointed to the shared checkpoint folder.
+    Steps are as many as the micro-batch spans windows."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.withColumn("_bucket", F.floor(F.col("_us") / F.lit(window_us)))
+    buckets = [r["_bucket"] for r in rows.select("_bucket").distinct().orderBy("_bucket").collect()]
+    renamed = [f"_k{i}" for i in range(len(key))]
+    last = state.select(*[F.col(k).alias(r) for k, r in zip(key, renamed)], "last_us")
+    kept_parts = []
+    others = [c for c in columns if c not in ARRIVAL]
+    for b in buckets:
+        same = F.col(key[0]).eqNullSafe(F.col(renamed[0]))
+        for k, r in zip(key[1:], renamed[1:]):
+            same = same & F.col(k).eqNullSafe(F.col(r))
+        cand = (rows.where(F.col("_bucket") == b).join(last, same, "left").drop(*renamed)
+                    .where(F.col("last_us").isNull() | (F.col("_us") - F.col("last_us") > window_us)))
+        first = (cand.groupBy(*key).agg(F.min(F.struct(*ARRIVAL, "_us", *[F.col(c).alias(f"_v_{c}") for c in others]))
+                                     .alias("_r"))
+                     .select(*[F.col(f"_r._v_{c}").alias(c) if c not in ARRIVAL else F.col(f"_r.{c}") for c in columns],
+                             F.col("_r._us").alias("_us"))
+                     .checkpoint())
+        kept_parts.append(first.select(*columns))
+        upd = first.select(*[F.col(k).alias(r) for k, r in zip(key, renamed)], F.col("_us").alias("last_us"))
+        last = last.unionByName(upd).groupBy(*renamed).agg(F.max("last_us").alias("last_us")).checkpoint()
+    if not kept_parts:
+        return rows.where(F.lit(False)).select(*columns)
+    out = kept_parts[0]
+    for k in kept_parts[1:]:
+        out = out.unionByName(k)
+    return out
+
+
 def dedup_batch(batch: DataFrame, state: DataFrame | None, key: Sequence[str] = P.DUPLICATE_KEY,
-                window_seconds: int = WEEK_SECONDS) -> tuple[DataFrame, DataFrame]:
+                window_seconds: int = WEEK_SECONDS, hot_rows: int = HOT_ROWS) -> tuple[DataFrame, DataFrame]:
     """(kept rows, new state) for one micro-batch given the previous state
-    (``key`` columns and ``last_us``)."""
+    (``key`` columns and ``last_us``). Keys with more than ``hot_rows`` rows
+    in the batch are walked by time buckets (``_hot_walk``)."""
     window_us = window_seconds * 1_000_000
     columns = batch.columns
     rows = batch.withColumn("_us", arrival_micros())
@@ -85,15 +128,19 @@ def dedup_batch(batch: DataFrame, state: DataFrame | None, key: Sequence[str] =
     with_state = tagged.join(state, _null_safe(tagged, state, key), "left").select(tagged["*"], state["last_us"])
     single = with_state.where(F.col("_n") == 1)
     single_kept = single.where(F.col("last_us").isNull() | (F.col("_us") - F.col("last_us") > window_us)).select(*columns)
-    multi = with_state.where(F.col("_n") > 1).select(*columns, "_us", F.lit(False).alias("_state"))
-    multi_state = (state.join(counts.where(F.col("_n") > 1), _null_safe(state, counts, key), "left_semi")
+    multi = with_state.where((F.col("_n") > 1) & (F.col("_n") <= hot_rows)).select(*columns, "_us", F.lit(False).alias("_state"))
+    repeated = counts.where((F.col("_n") > 1) & (F.col("_n") <= hot_rows))
+    multi_state = (state.join(repeated, _null_safe(state, repeated, key), "left_semi")
                         .select(*[F.lit(None).cast(batch.schema[c].dataType).alias(c) if c not in key else F.col(c)
                                   for c in columns], F.col("last_us").alias("_us"), F.lit(True).alias("_state")))
     schema = batch.schema
     walked = (multi.unionByName(multi_state).repartition(*key)
                    .sortWithinPartitions(*key, F.desc("_state"), *ARRIVAL)
                    .mapInPandas(_walker(window_us, columns, key), schema))
-    kept = single_kept.unionByName(walked)
+    hot = with_state.where(F.col("_n") > hot_rows).select(*columns, "_us")
+    hot_keys = counts.where(F.col("_n") > hot_rows)
+    hot_state = state.join(hot_keys, _null_safe(state, hot_keys, key), "left_semi")
+    kept = single_kept.unionByName(walked).unionByName(_hot_walk(hot, hot_state, key, columns, window_us))
     latest = kept.withColumn("_us", arrival_micros()).groupBy(*key).agg(F.max("_us").alias("last_us"))
     horizon = rows.agg(F.max("_us").alias("_max"))
     merged = (state.unionByName(latest).groupBy(*key).agg(F.max("last_us").alias("last_us"))
@@ -105,8 +152,9 @@ def dedup_batch(batch: DataFrame, state: DataFrame | None, key: Sequence[str] =
 class DedupSink:
     """Batch-numbered kept rows and state under ``table``; commit markers last."""
 
-    def __init__(self, table: str, key: Sequence[str] = P.DUPLICATE_KEY, window_seconds: int = WEEK_SECONDS):
-        self.table, self.key, self.window = table, list(key), window_seconds
+    def __init__(self, table: str, key: Sequence[str] = P.DUPLICATE_KEY, window_seconds: int = WEEK_SECONDS,
+                 hot_rows: int = HOT_ROWS):
+        self.table, self.key, self.window, self.hot_rows = table, list(key), window_seconds, hot_rows
 
     def committed(self, spark: SparkSession) -> list[int]:
         path = f"{self.table}/_commits"
@@ -118,7 +166,7 @@ class DedupSink:
         spark = batch.sparkSession
         before = [b for b in self.committed(spark) if b < batch_id]
         state = spark.read.parquet(f"{self.table}/state/batch_id={before[-1]}") if before else None
-        kept, new_state = dedup_batch(batch, state, self.key, self.window)
+        kept, new_state = dedup_batch(batch, state, self.key, self.window, self.hot_rows)
         kept.write.mode("overwrite").parquet(f"{self.table}/kept/batch_id={batch_id}")
         new_state.write.mode("overwrite").parquet(f"{self.table}/state/batch_id={batch_id}")
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite") \
@@ -131,9 +179,9 @@ class DedupSink:
 
 
 def dedup_stream(orders: DataFrame, table: str, checkpoint: str, key: Sequence[str] = P.DUPLICATE_KEY,
-                 window_seconds: int = WEEK_SECONDS) -> DataFrame:
+                 window_seconds: int = WEEK_SECONDS, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Run the dedup over a stream of orders until caught up; return the kept rows."""
-    sink = DedupSink(table, key, window_seconds)
+    sink = DedupSink(table, key, window_seconds, hot_rows)
     run_once(lambda: orders.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     return sink.kept(orders.sparkSession)

@@ -58,6 +58,33 @@ def test_dedup_stream_matches_sequential_walk(spark, landing, tmp_path):
         assert sorted((tuple(r) for r in again.select(*RAW_COLUMNS).collect()), key=repr) == want
 
 
+def test_hot_keys_walked_by_time(spark, tmp_path):
+    """Keys over the hot-row limit take the time-bucket walk; the answer is
+    the same as the sequential one."""
+    # Made-up re-sends of two orders over five weeks, one with exact copies.
+    t0 = dt.datetime(2024, 1, 1)
+    base = {c: "x" for c in RAW_COLUMNS}
+    rows = []
+    for i in range(120):
+        for key in ("A", "B"):
+            r = dict(base, source_file=f"f{i // 7}.csv", line_no=i, order_id=key,
+                     ingested_at=t0 + dt.timedelta(hours=7 * i), customer_id=None)
+            rows.append(r)
+            if key == "A" and i % 10 == 0:
+                rows.append(dict(r))
+    for i in range(30):
+        rows.append(dict(base, source_file="g.csv", line_no=i, order_id=f"C{i}", ingested_at=t0, customer_id=None))
+    schema = ", ".join(f"{c} {'bigint' if c == 'line_no' else 'timestamp_ntz' if c == 'ingested_at' else 'string'}"
+                       for c in RAW_COLUMNS)
+    df = spark.createDataFrame([tuple(r[c] for c in RAW_COLUMNS) for r in rows], schema)
+    from rowsift.streaming.dedup import dedup_batch
+    kept, state = dedup_batch(df, None, hot_rows=50)
+    got = sorted((tuple(r) for r in kept.select(*RAW_COLUMNS).collect()), key=repr)
+    assert got == walk(rows)
+    # Only keys kept within the last week of the batch stay in the state.
+    assert state.count() == 2
+
+
 def test_day_counts_survive_restart(spark, landing, tmp_path, codes):
     src, folder = landing
     table, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
