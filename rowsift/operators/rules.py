@@ -47,11 +47,16 @@ def annotate(df: DataFrame, rules: Sequence[Rule], issues: str = "_issues",
              severity: str = "_severity", codes: str | None = None) -> DataFrame:
     """Add ``issues`` (codes joined by '|', '' when clean) and ``severity``.
     With ``codes`` set, also keep the code array under that name."""
-    arr = issue_array(rules)
-    cols = {issues: F.array_join(arr, "|"), severity: worst_severity(rules)}
+    # Each rule is evaluated once into a flag column; codes and severity
+    # then read the flags, so no predicate is compiled twice.
+    flags = [f"_hit{i}" for i in range(len(rules))]
+    marked = df.withColumns({f: r.hit() for f, r in zip(flags, rules)})
+    cached = [Rule(r.code, r.severity, r.check, F.col(f)) for f, r in zip(flags, rules)]
+    arr = issue_array(cached)
+    cols = {issues: F.array_join(arr, "|"), severity: worst_severity(cached)}
     if codes:
         cols[codes] = arr
-    return df.withColumns(cols)
+    return marked.withColumns(cols).drop(*flags)
 
 
 def has_code(issues: Column | str, code: str) -> Column:
