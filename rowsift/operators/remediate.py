@@ -53,6 +53,18 @@ def remediated_rows(flagged: DataFrame, ids: Sequence[str] = ("source_file", "li
     return flagged.where(kept(flagged)).withColumns(fixed).select(*ids, *ORDER_COLUMNS)
 
 
+def remediation_summary(flagged: DataFrame) -> DataFrame:
+    """One row: rows in, after deduplication, quarantined and kept, with the
+    retention percentage (half to even). Kept and quarantined are counted
+    with the predicates that split them, so the numbers always add up."""
+    from rowsift.operators.reports import score
+    agg = flagged.agg(F.count("*").alias("total_rows"),
+                      F.count_if(~F.col("_duplicate")).alias("deduplicated_rows"),
+                      F.count_if(quarantined(flagged)).alias("quarantined_rows"),
+                      F.count_if(kept(flagged)).alias("kept_rows"))
+    return agg.withColumn("retention_pct", score(F.col("kept_rows"), F.col("total_rows")))
+
+
 def before_after(flagged: DataFrame, remediated: DataFrame) -> DataFrame:
     """Five quality measures before and after remediation, both measured."""
     null_cells = sum((F.count_if(F.col(c).isNull()) for c in P.REQUIRED_COLUMNS), F.lit(0))

@@ -82,6 +82,13 @@ def score(clean: Column, total: Column, places: int = 1) -> Column:
     return half_even_pct(clean, total, places)
 
 
+def quality_score(flagged: DataFrame, severity: str = "_severity") -> DataFrame:
+    """One row: rows, clean rows and the clean-row score (unweighted: a row
+    with only an INFO issue is not clean)."""
+    agg = flagged.agg(F.count("*").alias("rows"), F.count_if(F.col(severity) == CLEAN).alias("clean_rows"))
+    return agg.withColumn("quality_score", score(F.col("clean_rows"), F.col("rows")))
+
+
 def weighted_quality_score(checks: DataFrame, flagged: DataFrame,
                            weights: dict[str, float] = P.SCORE_WEIGHTS) -> DataFrame:
     """Severity-weighted score from per-check counts beside the unweighted

@@ -21,8 +21,8 @@ from rowsift.operators.validation import canonical_names, flag_orders
 from rowsift.plans import sql_text as S
 from rowsift.plans.audit import CLEAN_TABLE_SQL
 from rowsift.session import job_dir
-from rowsift.sources.sinks import create_table_if_absent, overwrite_table
-from rowsift.sources.tables import (ARRIVAL_TOTAL, ORDER_COLUMNS, RAW_COLUMNS, as_text,
+from rowsift.sources.sinks import create_table_if_absent, land_as_text, overwrite_table
+from rowsift.sources.tables import (ARRIVAL_TOTAL, ORDER_COLUMNS, RAW_COLUMNS,
                                     read_province_codes, read_raw_orders, with_position)
 
 
@@ -38,19 +38,12 @@ def run_validation(raw: DataFrame, codes: DataFrame, out: str) -> DataFrame:
     overwrite_table(reports.check_results(stored), f"{out}/check_results")
     # Kept and quarantined rows are counted on the stored flags with the same
     # predicates that split them, so the summary is one scan.
-    counts = stored.agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(F.col("_issues") != "").alias("flagged_rows"),
-        *reports.severity_counts(),
-        F.count_if("_duplicate").alias("_dups"),
-        F.count_if(R.quarantined(stored)).alias("quarantined_rows"),
-        F.count_if(R.kept(stored)).alias("kept_rows"))
-    return counts.select(
+    counts = stored.agg(F.count_if(F.col("_issues") != "").alias("flagged_rows"), *reports.severity_counts())
+    summary = R.remediation_summary(stored)
+    return counts.crossJoin(summary).select(
         "total_rows", "flagged_rows", "critical_rows", "warning_rows", "info_rows", "clean_rows",
         reports.score(F.col("clean_rows"), F.col("total_rows")).alias("quality_score"),
-        (F.col("total_rows") - F.col("_dups")).alias("deduplicated_rows"),
-        "quarantined_rows", "kept_rows",
-        reports.score(F.col("kept_rows"), F.col("total_rows")).alias("retention_pct"))
+        "deduplicated_rows", "quarantined_rows", "kept_rows", "retention_pct")
 
 
 def validation_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +74,7 @@ def run_audit(raw: DataFrame, codes: DataFrame, out: str) -> DataFrame:
     reports and dashboard over it, build the clean table once, and verify it
     against the landed row count."""
     landed_path = f"{out}/sales_raw"
-    create_table_if_absent(as_text(raw.select(*RAW_COLUMNS), ORDER_COLUMNS), landed_path)
+    land_as_text(raw.select(*RAW_COLUMNS), landed_path, ORDER_COLUMNS)
     spark = raw.sparkSession
     landed = with_position(spark.read.parquet(landed_path))
     for name, query in AUDIT_QUERIES.items():

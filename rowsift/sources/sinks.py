@@ -21,6 +21,14 @@ def create_table_if_absent(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def land_as_text(df: DataFrame, path: str, text_columns: list[str]) -> DataFrame:
+    """Store ``df`` at ``path`` with ``text_columns`` cast to text, unless a
+    table is already stored there; return the stored table. Keeping every
+    field as text lets bad values survive loading."""
+    from pyspark.sql import functions as F
+    return create_table_if_absent(df.withColumns({c: F.col(c).cast("string") for c in text_columns}), path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed CSV with leading and trailing whitespace kept."""
     (df.write.mode("overwrite")

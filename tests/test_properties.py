@@ -46,3 +46,13 @@ def test_flags_do_not_depend_on_partitioning(spark, codes):
     a = flag_orders(raw.repartition(11), codes, ARRIVAL_TOTAL).select("source_file", "line_no", "_issues", "_severity")
     b = flag_orders(raw.coalesce(1), codes, ARRIVAL_TOTAL).select("source_file", "line_no", "_issues", "_severity")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_score_and_summary_reports(spark, codes):
+    rows = [order(1, unit_price="0"), order(2, customer_name=" Ann"), order(3), order(3)]
+    flagged = flag_orders(table(spark, rows, filler=36), codes, ORDER)
+    s = reports.quality_score(flagged).first()
+    assert (s["rows"], s["clean_rows"], s["quality_score"]) == (40, 37, 92.5)
+    r = R.remediation_summary(flagged).first()
+    assert (r["total_rows"], r["deduplicated_rows"], r["quarantined_rows"], r["kept_rows"]) == (40, 39, 1, 38)
+    assert r["retention_pct"] == 95.0
