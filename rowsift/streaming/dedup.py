@@ -8,10 +8,11 @@ within the last window.
 
 Each micro-batch is processed with DataFrame operations: rows are counted
 per key (a map-side-combined aggregate), a key with one row in the batch is
-decided in Spark against its state, and only keys with several rows in the
-batch are walked in arrival order: they are hash-partitioned by key, sorted
-within partitions, and walked by ``mapInPandas`` one Arrow batch at a time.
-Outputs and state are written under the batch number and a commit marker
+decided in Spark against its state, and keys with several rows in the batch
+are walked in arrival order: they are hash-partitioned by key, sorted within
+partitions, and walked by ``mapInPandas`` one Arrow batch at a time. A key
+with very many rows in one batch is not walked in one task but by week-wide
+time buckets (see ``_hot_walk``). Outputs and state are written under the batch number and a commit marker
 last, so a replayed batch rewrites exactly the same folders and readers see
 committed batches only.
 """
