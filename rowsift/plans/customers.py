@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowsift.functions.parsing import digits_only, strip
 from rowsift.operators.entities import connected_components
+from rowsift.plans import sql_text as S
 from rowsift.sources.tables import read_customer_master
 
 
@@ -46,3 +47,35 @@ reach(id, other) AS (
   SELECT r.id, p.b FROM reach r JOIN pairs p ON p.a = r.other),
 comp AS (SELECT id, min(other) AS cluster_id FROM reach GROUP BY id)
 SELECT id AS customer_id, cluster_id, CAST(count(*) OVER (PARTITION BY cluster_id) AS BIGINT) AS cluster_size FROM comp"""
+
+
+def normalized_email(col: str = "email"):
+    return F.lower(strip(col))
+
+
+def customer_email_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows whose customer is in the customer master with an email, but
+    whose email matches none of that customer's master emails once both are
+    stripped and lower-cased. NULL emails are not compared. The anti-join is
+    on (customer, email), a key spread over guest-checkout emails even for
+    the house account; the master email shown is the smallest one."""
+    from rowsift.sources.tables import read_raw_orders
+    cm = read_customer_master(spark, folder).where(F.col("email").isNotNull())
+    master = cm.select("customer_id", normalized_email().alias("_ne")).distinct()
+    shown = cm.groupBy("customer_id").agg(F.min("email").alias("master_email"))
+    orders = (read_raw_orders(spark, folder, position=False).where(F.col("email").isNotNull())
+              .withColumn("_ne", normalized_email()))
+    known = orders.join(shown, "customer_id")
+    return (known.join(master, ["customer_id", "_ne"], "left_anti")
+                 .select("source_file", "line_no", "order_id", "customer_id", F.col("email").alias("order_email"),
+                         "master_email", F.lit("EMAIL_MISMATCH").alias("issue_type")))
+
+
+CUSTOMER_EMAIL_MISMATCHES_SQL = f"""
+WITH m AS (SELECT DISTINCT customer_id, email, lower({S.strip('email')}) AS ne FROM customer_master WHERE email IS NOT NULL),
+o AS (SELECT *, lower({S.strip('email')}) AS ne FROM raw_orders
+      WHERE email IS NOT NULL AND customer_id IN (SELECT customer_id FROM m))
+SELECT source_file, line_no, order_id, customer_id, email AS order_email,
+       (SELECT min(m.email) FROM m WHERE m.customer_id = o.customer_id) AS master_email,
+       'EMAIL_MISMATCH' AS issue_type
+FROM o WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.customer_id = o.customer_id AND m.ne = o.ne)"""
