@@ -23,10 +23,12 @@ def rows_with_keys(df: DataFrame, keys: DataFrame, col: str, limit: int = BROADC
     return df.join(right, on=col, how="left_semi")
 
 
-def orphans(df: DataFrame, dimension: DataFrame, col: str, dim_col: str | None = None) -> DataFrame:
-    """Rows whose non-NULL ``col`` has no match in ``dimension`` (exact text)."""
+def orphans(df: DataFrame, dimension: DataFrame, col: str, dim_col: str | None = None,
+            limit: int = BROADCAST_KEYS) -> DataFrame:
+    """Rows whose non-NULL ``col`` has no match in ``dimension`` (exact text).
+    Orphan keys are broadcast only when there are at most ``limit``."""
     dim_col = dim_col or col
     used = df.select(col).where(F.col(col).isNotNull()).distinct()
     known = dimension.select(F.col(dim_col).alias(col)).distinct()
     missing = used.join(known, on=col, how="left_anti")
-    return rows_with_keys(df, missing, col)
+    return rows_with_keys(df, missing, col, limit)
