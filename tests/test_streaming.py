@@ -85,17 +85,45 @@ def test_hot_keys_walked_by_time(spark, tmp_path):
     assert state.count() == 2
 
 
-def test_day_counts_survive_restart(spark, landing, tmp_path, codes):
-    src, folder = landing
-    table, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
-
-    def stream(limit):
-        s = (spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 1)
-             .option("recursiveFileLookup", True).parquet(folder).select(*RAW_COLUMNS))
-        return day_counts(s, codes)
-    upsert_counts(stream(1), table, ckpt)
-    upsert_counts(stream(1), table, ckpt)
+def _parts(src):
+    """raw_orders split by load time into four chronological slices."""
+    bounds = [("2000-01-01", "2022-07-01"), ("2022-07-01", "2023-04-01"),
+              ("2023-04-01", "2024-01-01"), ("2024-01-01", "2100-01-01")]
+    return [src.where((F.col("ingested_at") >= F.lit(lo).cast("timestamp_ntz"))
+                      & (F.col("ingested_at") < F.lit(hi).cast("timestamp_ntz"))) for lo, hi in bounds]
+
+
+def _stream(spark, schema, folder):
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+            .option("recursiveFileLookup", True).parquet(folder).select(*RAW_COLUMNS))
+
+
+def test_day_counts_resume_after_stop(spark, landing, tmp_path, codes):
+    src, _ = landing
+    folder, table, ckpt = str(tmp_path / "in"), str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    parts = _parts(src)
+    for i in (0, 1):
+        parts[i].coalesce(1).write.parquet(f"{folder}/part{i}")
+    upsert_counts(day_counts(_stream(spark, src.schema, folder), codes), table, ckpt)
+    # New files land while the job is stopped; the restart resumes from the checkpoint.
+    for i in (2, 3):
+        parts[i].coalesce(1).write.parquet(f"{folder}/part{i}")
+    upsert_counts(day_counts(_stream(spark, src.schema, folder), codes), table, ckpt)
     got = {r["load_date"]: r["rows"] for r in latest_counts(spark, table).collect()}
     want = {r["d"]: r["n"] for r in src.groupBy(F.to_date("ingested_at").alias("d")).agg(F.count("*").alias("n")).collect()}
     assert got == want
     assert spark.read.parquet(table).select("batch_id").distinct().count() == 4
+
+
+def test_dedup_resumes_with_state(spark, landing, tmp_path):
+    src, _ = landing
+    folder, table, ckpt = str(tmp_path / "in"), str(tmp_path / "kept"), str(tmp_path / "ckpt")
+    parts = _parts(src)
+    for i in (0, 1):
+        parts[i].coalesce(1).write.parquet(f"{folder}/part{i}")
+    dedup_stream(_stream(spark, src.schema, folder), table, ckpt)
+    for i in (2, 3):
+        parts[i].coalesce(1).write.parquet(f"{folder}/part{i}")
+    kept = dedup_stream(_stream(spark, src.schema, folder), table, ckpt)
+    got = sorted((tuple(r) for r in kept.select(*RAW_COLUMNS).collect()), key=repr)
+    assert got == walk([r.asDict() for r in src.collect()])
