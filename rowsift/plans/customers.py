@@ -79,3 +79,42 @@ SELECT source_file, line_no, order_id, customer_id, email AS order_email,
        (SELECT min(m.email) FROM m WHERE m.customer_id = o.customer_id) AS master_email,
        'EMAIL_MISMATCH' AS issue_type
 FROM o WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.customer_id = o.customer_id AND m.ne = o.ne)"""
+
+
+def _standard_province(df: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add ``_np``: the stripped province, as its canonical name when it is a
+    known spelling."""
+    from rowsift.operators.lookup import map_column
+    from rowsift.operators.validation import alias_table
+    mapped = map_column(df, strip("province"), alias_table(codes, "in_row_rules"), "_canon")
+    return mapped.withColumn("_np", F.coalesce("_canon", strip("province"))).drop("_canon")
+
+
+def customer_province_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows whose customer is in the customer master with a province,
+    but whose standardised province matches none of that customer's
+    standardised master provinces. NULL provinces are not compared; the
+    master province shown is the smallest raw one."""
+    from rowsift.sources.tables import read_province_codes, read_raw_orders
+    codes = read_province_codes(spark, folder)
+    cm = _standard_province(read_customer_master(spark, folder).where(F.col("province").isNotNull()), codes)
+    master = cm.select("customer_id", "_np").distinct()
+    shown = cm.groupBy("customer_id").agg(F.min("province").alias("master_province"))
+    orders = _standard_province(read_raw_orders(spark, folder, position=False).where(F.col("province").isNotNull()), codes)
+    known = orders.join(shown, "customer_id")
+    return (known.join(master, ["customer_id", "_np"], "left_anti")
+                 .select("source_file", "line_no", "order_id", "customer_id", F.col("province").alias("order_province"),
+                         "master_province", F.lit("PROVINCE_MISMATCH").alias("issue_type")))
+
+
+CUSTOMER_PROVINCE_MISMATCHES_SQL = f"""
+WITH rmap AS (SELECT DISTINCT alias, canonical FROM province_codes WHERE in_row_rules OR alias = canonical),
+m AS (SELECT DISTINCT c.customer_id, c.province, coalesce(r.canonical, {S.strip('c.province')}) AS np
+      FROM customer_master c LEFT JOIN rmap r ON r.alias = {S.strip('c.province')} WHERE c.province IS NOT NULL),
+o AS (SELECT x.*, coalesce(r.canonical, {S.strip('x.province')}) AS np
+      FROM raw_orders x LEFT JOIN rmap r ON r.alias = {S.strip('x.province')}
+      WHERE x.province IS NOT NULL AND x.customer_id IN (SELECT customer_id FROM m))
+SELECT source_file, line_no, order_id, customer_id, province AS order_province,
+       (SELECT min(m.province) FROM m WHERE m.customer_id = o.customer_id) AS master_province,
+       'PROVINCE_MISMATCH' AS issue_type
+FROM o WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.customer_id = o.customer_id AND m.np = o.np)"""

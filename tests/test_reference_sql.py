@@ -30,7 +30,7 @@ PAIRS = [
     (customers, "customer_entity_clusters"),
     (row_flagging, "issue_codes_by_file"), (audit, "order_status_versions"),
     (landing, "csv_landing_load"), (dedup, "streaming_dedup_orders"),
-    (customers, "customer_email_mismatches"),
+    (customers, "customer_email_mismatches"), (customers, "customer_province_mismatches"),
 ]
 
 
