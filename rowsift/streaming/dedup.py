@@ -157,16 +157,17 @@ class DedupSink:
                  hot_rows: int = HOT_ROWS):
         self.table, self.key, self.window, self.hot_rows = table, list(key), window_seconds, hot_rows
 
-    def committed(self, spark: SparkSession) -> list[int]:
+    def _commits(self, spark: SparkSession) -> DataFrame | None:
         path = f"{self.table}/_commits"
-        if not is_directory(spark, path):
-            return []
-        return sorted(r["batch_id"] for r in spark.read.parquet(path).select("batch_id").distinct().collect())
+        return spark.read.parquet(path) if is_directory(spark, path) else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = [b for b in self.committed(spark) if b < batch_id]
-        state = spark.read.parquet(f"{self.table}/state/batch_id={before[-1]}") if before else None
+        commits = self._commits(spark)
+        before = None
+        if commits is not None:
+            before = commits.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+        state = spark.read.parquet(f"{self.table}/state/batch_id={before}") if before is not None else None
         kept, new_state = dedup_batch(batch, state, self.key, self.window, self.hot_rows)
         kept.write.mode("overwrite").parquet(f"{self.table}/kept/batch_id={batch_id}")
         new_state.write.mode("overwrite").parquet(f"{self.table}/state/batch_id={batch_id}")
@@ -174,9 +175,12 @@ class DedupSink:
             .parquet(f"{self.table}/_commits/batch_id={batch_id}")
 
     def kept(self, spark: SparkSession) -> DataFrame:
-        done = self.committed(spark)
-        return (spark.read.parquet(f"{self.table}/kept").where(F.col("batch_id").isin(done))
-                     .drop("batch_id"))
+        """Kept rows of committed batches (a semi join with the commit markers)."""
+        commits = self._commits(spark)
+        kept = spark.read.parquet(f"{self.table}/kept")
+        if commits is None:
+            return kept.where(F.lit(False)).drop("batch_id")
+        return kept.join(commits.select("batch_id").distinct(), "batch_id", "left_semi").drop("batch_id")
 
 
 def dedup_stream(orders: DataFrame, table: str, checkpoint: str, key: Sequence[str] = P.DUPLICATE_KEY,
