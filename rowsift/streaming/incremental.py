@@ -27,17 +27,23 @@ from rowsift.sources.tables import ARRIVAL_TOTAL, read_province_codes, read_raw_
 FILES_PER_BATCH = 256
 
 
-def _committed(spark: SparkSession, target: str) -> list[int]:
+def _commits(spark: SparkSession, target: str) -> DataFrame | None:
     path = f"{target}/_commits"
-    if not is_directory(spark, path):
-        return []
-    return sorted(r["batch"] for r in spark.read.parquet(path).select("batch").distinct().collect())
+    return spark.read.parquet(path).select("batch").distinct() if is_directory(spark, path) else None
 
 
-def _committed_table(spark: SparkSession, target: str, name: str, batches: Sequence[int]) -> DataFrame | None:
-    if not batches:
+def _last_batch(spark: SparkSession, target: str) -> int | None:
+    commits = _commits(spark, target)
+    return None if commits is None else commits.agg(F.max("batch")).first()[0]
+
+
+def _committed_table(spark: SparkSession, target: str, name: str) -> DataFrame | None:
+    """The rows of committed batches of one progress table (a semi join with
+    the commit markers, so no list of batches reaches the driver)."""
+    commits = _commits(spark, target)
+    if commits is None:
         return None
-    return spark.read.parquet(f"{target}/{name}").where(F.col("batch").isin(list(batches)))
+    return spark.read.parquet(f"{target}/{name}").join(commits, "batch", "left_semi")
 
 
 def _null_safe_anti(df: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -46,13 +52,12 @@ def _null_safe_anti(df: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataF
 
 
 def merge_batch(raw: DataFrame, codes: DataFrame, target: str, files: list[str], batch: int,
-                committed: list[int], key: Sequence[str] = P.CLEAN_KEY,
-                order: Sequence[str] = ARRIVAL_TOTAL) -> None:
+                key: Sequence[str] = P.CLEAN_KEY, order: Sequence[str] = ARRIVAL_TOTAL) -> None:
     """Merge the rows of ``files`` as batch number ``batch``."""
     spark = raw.sparkSession
     rows = raw.where(F.col("source_file").isin(files))
     firsts = keep_first(rows, key, order)
-    seen = _committed_table(spark, target, "keys", committed)
+    seen = _committed_table(spark, target, "keys")
     new = firsts if seen is None else _null_safe_anti(firsts, seen.select(*key), key)
     spark.createDataFrame([(f, batch) for f in files], "source_file string, batch int") \
         .write.mode("overwrite").parquet(f"{target}/files/batch={batch}")
@@ -61,10 +66,10 @@ def merge_batch(raw: DataFrame, codes: DataFrame, target: str, files: list[str],
     spark.createDataFrame([(batch,)], "batch int").write.mode("overwrite").parquet(f"{target}/_commits/batch={batch}")
 
 
-def pending_files(raw: DataFrame, spark: SparkSession, target: str, committed: list[int], limit: int) -> list[str]:
+def pending_files(raw: DataFrame, spark: SparkSession, target: str, limit: int) -> list[str]:
     """The next ``limit`` unmerged files, oldest first (bounded collect)."""
     files = raw.groupBy("source_file").agg(F.min("ingested_at").alias("_first"))
-    done = _committed_table(spark, target, "files", committed)
+    done = _committed_table(spark, target, "files")
     if done is not None:
         files = files.join(done.select("source_file"), "source_file", "left_anti")
     return [r["source_file"] for r in files.orderBy("_first", "source_file").limit(limit).collect()]
@@ -74,20 +79,19 @@ def merge_new_files(raw: DataFrame, codes: DataFrame, target: str, files_per_bat
     """Merge every unmerged file of ``raw`` into the clean target at
     ``target``, batch by batch; returns the target's committed rows."""
     spark = raw.sparkSession
-    committed = _committed(spark, target)
+    last = _last_batch(spark, target)
     while True:
-        files = pending_files(raw, spark, target, committed, files_per_batch)
+        files = pending_files(raw, spark, target, files_per_batch)
         if not files:
             break
-        batch = (max(committed) + 1) if committed else 0
-        merge_batch(raw, codes, target, files, batch, committed)
-        committed = committed + [batch]
+        batch = 0 if last is None else last + 1
+        merge_batch(raw, codes, target, files, batch)
+        last = batch
     return clean_target(spark, target)
 
 
 def clean_target(spark: SparkSession, target: str) -> DataFrame:
-    committed = _committed(spark, target)
-    rows = _committed_table(spark, target, "rows", committed)
+    rows = _committed_table(spark, target, "rows")
     return rows.drop("batch") if rows is not None else None
 
 

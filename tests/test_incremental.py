@@ -25,10 +25,10 @@ def test_merge_equals_clean_table(spark, codes, tmp_path):
 def test_restart_after_partial_batch(spark, codes, tmp_path):
     raw = read_raw_orders(spark, data_dir("sf0.001"))
     target = str(tmp_path / "target")
-    files = I.pending_files(raw, spark, target, [], 30)
+    files = I.pending_files(raw, spark, target, 30)
     # A run that stopped before committing its first batch: outputs written, no commit.
     rows_path = f"{target}/rows/batch=0"
-    I.merge_batch(raw, codes, target, files, 0, [])
+    I.merge_batch(raw, codes, target, files, 0)
     import shutil
     shutil.rmtree(f"{target}/_commits")
     raw.where(F.col("source_file").isin(files)).limit(3).select("order_id").write.mode("overwrite").parquet(rows_path)
