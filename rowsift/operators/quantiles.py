@@ -8,7 +8,7 @@ maximum) and returns count, minimum and maximum per occupied bucket, at most
 some tens of thousands of rows. The bucket holding a rank is then either
 resolved (one distinct value), collected (at most ``small`` values, all
 targets in one job), or narrowed by further passes of ``buckets``
-equal-width cells. Each pass is one scan with a grouped count; no step
+equal-width cells until it is. Each pass is one scan with a grouped count; no step
 gathers an unbounded set of values.
 """
 
@@ -24,7 +24,6 @@ from rowsift.memo import memoized
 
 BUCKETS = 4096
 SMALL = 20_000
-MAX_PASSES = 60
 MANTISSA_BITS = 4
 
 
@@ -94,9 +93,10 @@ def values_at_ranks(values: DataFrame, state: dict[int, tuple[float, float, int]
     values below ``lo``."""
     state = dict(state)
     found: dict[int, float] = {}
-    for _ in range(MAX_PASSES):
-        if not state:
-            break
+    # Each pass keeps one cell of an interval whose ends fall in the first
+    # and last cells, so the values left to search shrink every pass and the
+    # loop ends.
+    while state:
         intervals = sorted({s[:2] for s in state.values()})
         index = {iv: i for i, iv in enumerate(intervals)}
         cells = F.array_compact(F.array(*[
@@ -118,8 +118,6 @@ def values_at_ranks(values: DataFrame, state: dict[int, tuple[float, float, int]
             _settle(r, cell, seen, small, found, collect, nxt)
         found.update(_collect_cells(values, collect))
         state = nxt
-    if state:
-        raise RuntimeError(f"ranks {sorted(state)} did not converge")
     return found
 
 

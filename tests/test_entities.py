@@ -64,3 +64,14 @@ def test_transitive_chain(spark):
                                   "id string, value string")
     got = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in connected_components(ids, links).collect()}
     assert got == {"a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "d": ("a", 4), "e": ("e", 1)}
+
+
+def test_long_chain(spark):
+    # Made-up ids linked in one chain of 300, each to the next by a shared value.
+    from rowsift.operators.entities import connected_components
+    n = 300
+    ids = spark.createDataFrame([(f"{i:04d}",) for i in range(n)], "id string")
+    links = spark.createDataFrame([(f"{i:04d}", f"v{i}") for i in range(n - 1)]
+                                  + [(f"{i + 1:04d}", f"v{i}") for i in range(n - 1)], "id string, value string")
+    got = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in connected_components(ids, links).collect()}
+    assert got == {f"{i:04d}": ("0000", n) for i in range(n)}
