@@ -53,7 +53,14 @@ def customer_reference_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return D.exact_copies(_raw(spark, folder), RAW_COLUMNS, ["source_file", "line_no", "ingested_at", "order_id"])
+    """Rows loaded more than once. raw_orders rows equal on (source_file,
+    line_no) are copies of each other, so the copy groups are the groups of
+    that position, and the shuffle carries two columns instead of all 19
+    (``duplicates.exact_copies`` groups on every column for other tables)."""
+    return (_raw(spark, folder).groupBy("source_file", "line_no")
+            .agg(F.any_value("ingested_at").alias("ingested_at"), F.any_value("order_id").alias("order_id"),
+                 F.count("*").alias("copies"))
+            .where(F.col("copies") > 1))
 
 
 def near_duplicate_orders(spark: SparkSession, folder: str) -> DataFrame:
