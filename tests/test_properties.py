@@ -56,3 +56,18 @@ def test_score_and_summary_reports(spark, codes):
     r = R.remediation_summary(flagged).first()
     assert (r["total_rows"], r["deduplicated_rows"], r["quarantined_rows"], r["kept_rows"]) == (40, 39, 1, 38)
     assert r["retention_pct"] == 95.0
+
+
+def test_audit_rerun_keeps_stored_tables(spark):
+    import os
+    from rowsift.session import job_dir
+    folder = data_dir("odd")
+    first = jobs.audit_run(spark, folder).collect()
+    out = job_dir(spark, "audit_run", folder)
+
+    def stamps(name):
+        path = out + "/" + name
+        return sorted((f, os.path.getmtime(os.path.join(path, f))) for f in os.listdir(path))
+    before = (stamps("sales_raw"), stamps("sales_clean"))
+    assert jobs.audit_run(spark, folder).collect() == first
+    assert (stamps("sales_raw"), stamps("sales_clean")) == before
