@@ -23,9 +23,15 @@ def test_rows_are_conserved(spark, scale):
 
 
 def test_rerun_rewrites_identical_outputs(spark):
+    from rowsift.session import job_dir
     folder = data_dir("sf0.001")
+    out = job_dir(spark, "validation_run", folder)
     first = jobs.validation_run(spark, folder).collect()
+    tables = ("flagged", "remediated", "quarantined", "check_results")
+    before = {t: sorted(map(tuple, spark.read.parquet(f"{out}/{t}").collect()), key=repr) for t in tables}
     assert jobs.validation_run(spark, folder).collect() == first
+    for t in tables:
+        assert sorted(map(tuple, spark.read.parquet(f"{out}/{t}").collect()), key=repr) == before[t]
 
 
 def test_clean_input_scores_100(spark, codes):
