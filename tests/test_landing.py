@@ -86,3 +86,13 @@ def test_landing_edge_lines(spark):
     assert len(rows) == 1
     assert list(rows[0])[2:9] == ['x, "y"', None, "none", "-", "  ", None, None]
     assert sorted(r["line_no"] for r in malformed.collect()) == [4, 5, 6]
+
+
+def test_reload_replaces_days(spark, tmp_path):
+    from rowsift.sources.landing import land
+    lines = spark.read.parquet(os.path.join(data_dir("sf0.001"), "landing_lines.parquet"))
+    out = str(tmp_path / "landed")
+    first = sorted(map(tuple, land(lines, out).collect()), key=repr)
+    again = sorted(map(tuple, land(lines, out).collect()), key=repr)
+    assert first == again and first
+    assert spark.read.parquet(f"{out}/orders").count() == len(first)
