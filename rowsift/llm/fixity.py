@@ -24,9 +24,9 @@ FANOUT = 16
 
 def record_hashes(records: DataFrame) -> DataFrame:
     """SHA-256 of every record: ``file``, ``offset``, ``hash``. ``records`` has
-    ``file``, ``offset`` and ``record`` (binary or text; null hashes apart from
-    empty)."""
-    return records.select("file", "offset", F.coalesce(F.sha2(F.col("record").cast("binary"), 256), F.lit("")).alias("hash"))
+    ``file``, ``offset`` and ``record`` (binary or text; a null record differs
+    from an empty one)."""
+    return records.select("file", "offset", F.coalesce(F.sha2(F.col("record").cast("binary"), 256), F.lit("null")).alias("hash"))
 
 
 def merkle_tree(hashes: DataFrame, height: int) -> DataFrame:

@@ -31,23 +31,27 @@ _RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")  # every access, hex and random matc
 
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 RANDOM_LENGTH = 20      # shortest token judged by the models
+RANDOM_DISTINCT = 8     # different characters in it, at least; rules and fills have few
 RATIO = 12.0            # log-likelihood ratio that a random string must reach
 SAMPLE_DOCS = 2000      # documents that the query's labelled samples come from
 
 
 def train_ratio(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each pair of ``ALPHABET`` characters, from
-    columns ``token`` and ``random`` (boolean). Every pair counts once more
-    than seen, so without samples of a kind its characters are uniform. Pairs
-    with other characters and null tokens are ignored."""
+    columns ``token`` and ``random`` (boolean). Pairs seen too seldom lean on
+    how common their second character is among ordinary tokens, and on even
+    odds among random ones. Pairs with other characters and null tokens are
+    ignored; without samples every ratio is zero."""
     pair = F.explode(F.transform(F.sequence(F.lit(1), F.length("token") - 1), lambda i: F.substring("token", i, 2)))
     counts = (samples.where("length(token) > 1").select("random", pair.alias("pair"))
                      .where(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$")).groupBy("random", "pair").count().collect())
-    seen = np.ones((2, len(ALPHABET), len(ALPHABET)))
+    size = len(ALPHABET)
+    seen = np.zeros((2, size, size))
     for is_random, (a, b), n in counts:
         seen[int(is_random), ALPHABET.index(a), ALPHABET.index(b)] += n
-    ordinary, drawn = np.log(seen / seen.sum(axis=2, keepdims=True))
-    return drawn - ordinary
+    usual = (seen[0].sum(axis=0) + 1) / (seen[0].sum() + size)
+    ordinary, drawn = ((own + size * rest) / (own.sum(axis=1, keepdims=True) + size) for own, rest in zip(seen, (usual, 1 / size)))
+    return np.log(drawn) - np.log(ordinary)
 
 
 class Scanner:
@@ -73,7 +77,7 @@ class Scanner:
             found += [("hex", *m.span()) for m in _HEX.finditer(text)]
             base = list(found)
             found += [("random", *m.span()) for m in _RUN.finditer(text)
-                      if m.end() - m.start() >= RANDOM_LENGTH
+                      if m.end() - m.start() >= RANDOM_LENGTH and len(set(m[0])) >= RANDOM_DISTINCT
                       and not any(start < m.end() and m.start() < end for _, start, end in base)
                       and self.score(m[0]) >= self.threshold]
         return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
