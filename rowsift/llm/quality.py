@@ -142,7 +142,7 @@ def judge(docs: DataFrame, *keep: str | Column, text_col: str = "text", lang_col
     for _ in range(STEPS):
         # Refit to the nearest SUBSET of every group.
         near = rows.join(fit, "group").withColumn("distance", _distance())
-        reach = near.groupBy("group").agg(F.percentile_approx("distance", SUBSET).alias("reach"))
+        reach = stored(near.groupBy("group").agg(F.percentile_approx("distance", SUBSET).alias("reach")), "reach")
         fit = stored(_fitted(near.join(reach, "group").where("distance <= reach")), "centres")
 
     measured = (stats.join(groups.join(fit, "group"), "_pair", "left")
