@@ -28,6 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsift.llm.storage import stored
+
 BLOCK_WORDS = 2_000_000
 
 
@@ -122,7 +124,7 @@ def without_items(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` whose text contains no item. Texts are matched by
     hash, so documents without an id are judged like all others."""
     text = options.get("text_col", "text")
-    leaked = contained_items(docs, items, **options).select("text_key").distinct()
+    leaked = stored(contained_items(docs, items, **options).select("text_key").distinct(), "leaked-texts")
     return docs.join(leaked, F.xxhash64(docs[text]) == leaked["text_key"], "left_anti")
 
 

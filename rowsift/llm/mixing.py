@@ -137,10 +137,10 @@ def mix_sources(docs: DataFrame, sources: Column, size: Column, weights: Sequenc
 
     # A pool's seeded order is cut into about sqrt(n) ranges, so that both the
     # running total over ranges and the range it ends in are small.
-    plan = docs.sparkSession.createDataFrame(
+    plan = stored(docs.sparkSession.createDataFrame(
         [(i, r["sources"], flow[p] // max(r["words"], 1), flow[p] % max(r["words"], 1), math.isqrt(r["n"]) // 8 + 1,
           [sizes[s] for s in p], [targets[s] for s in p]) for i, r in enumerate(totals) for p in [tuple(r["sources"])]],
-        "pool int, sources array<string>, whole long, rest long, ranges long, source_sizes array<long>, targets array<double>")
+        "pool int, sources array<string>, whole long, rest long, ranges long, source_sizes array<long>, targets array<double>"), "plan")
     dealt = (rows.join(plan, "sources").withColumn("order", F.xxhash64(F.lit(seed), F.col("row")[keep[0]], "size"))
                  .withColumn("range", F.floor(F.shiftrightunsigned("order", 11) / F.lit(2.0 ** 53) * F.col("ranges"))))
     before = F.sum("words").over(Window.partitionBy("pool").orderBy("range").rowsBetween(Window.unboundedPreceding, -1))

@@ -114,10 +114,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` without near duplicates: of each group the first document
     stays, once if it is repeated."""
-    found = near_duplicates(docs, id_col, text_col, **options)
-    chosen = stored(found.where("representative").select("doc_id", "text_key").distinct(), "representatives")
-    same = docs[id_col].eqNullSafe(chosen["doc_id"]) & (F.xxhash64(docs[text_col]) == chosen["text_key"])
-    return docs.join(chosen, same, "left_semi").dropDuplicates([id_col, text_col])
+    found = near_duplicates(docs, id_col, text_col, **options).groupBy("doc_id", "text_key").agg(
+        F.first("representative").alias("_stays"), F.count("*").alias("_rows"))
+    # Only documents that go or are repeated are listed and looked up.
+    marked = stored(found.where("not _stays or _rows > 1").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_stays"), "marked")
+    same = docs[id_col].eqNullSafe(marked["_id"]) & (F.xxhash64(docs[text_col]) == marked["_key"])
+    looked_up = docs.join(marked, same, "left")
+    alone, repeated = (looked_up.where(c).select(*[docs[name] for name in docs.columns]) for c in ("_stays is null", "_stays"))
+    return alone.union(repeated.dropDuplicates([id_col, text_col]))
 
 
 def simhash_groups(spark, folder: str) -> DataFrame:

@@ -153,12 +153,9 @@ def judge(docs: DataFrame, *keep: str | Column, text_col: str = "text", lang_col
 
 
 def passing(docs: DataFrame, **columns: str) -> DataFrame:
-    """The rows of ``docs`` that are kept. A verdict follows from text,
-    language and source alone, so rows are matched by a hash of these."""
-    text, lang, source = (columns.get(f"{c}_col", c) for c in ("text", "lang", "source"))
-    key = F.xxhash64(F.coalesce(text, F.lit("")), F.to_json(F.struct(F.col(lang).alias("l"), F.col(source).alias("s"))))
-    rejected = stored(judge(docs, key.alias("_key"), **columns).where("not kept").select("_key").distinct(), "rejected")
-    return docs.join(rejected, key == rejected["_key"], "left_anti")
+    """The rows of ``docs`` that are kept. Whole rows are stored beside their
+    statistics, so no text is moved to meet its verdict."""
+    return judge(docs, F.struct(*docs.columns).alias("_row"), **columns).where("kept").select("_row.*")
 
 
 def document_quality(spark, folder: str) -> DataFrame:
