@@ -98,13 +98,11 @@ def leading_number(c: Column | str) -> Column:
 
 
 def leading_decimal(c: Column | str, precision: int = 24, scale: int = 6) -> Column:
-    """``leading_number`` as an exact decimal, for money arithmetic."""
+    """``leading_number`` as an exact decimal, for money arithmetic; NULL also
+    where the number does not fit the decimal."""
     c = _col(c)
-    t = f"decimal({precision},{scale})"
-    return F.when(
-        c.isNotNull(),
-        F.coalesce(_prefix(c, NUMBER_PREFIX).try_cast(t), F.lit(0).cast(t)),
-    )
+    t, prefix = f"decimal({precision},{scale})", _prefix(c, NUMBER_PREFIX)
+    return F.when(c.isNotNull(), F.when(prefix == "", F.lit(0).cast(t)).otherwise(prefix.try_cast(t)))
 
 
 def leading_integer(c: Column | str) -> Column:
@@ -127,8 +125,13 @@ def digits_only(c: Column | str) -> Column:
 
 def line_revenue(qty: Column | str, price: Column | str, discount: Column | str) -> Column:
     """qty x price x (100 - discount) / 100, exact in decimals, rounded half up
-    to cents. Inputs are text read with the audit's leading-number rule."""
-    q = leading_decimal(qty)
-    p = leading_decimal(price)
-    d = leading_decimal(discount)
-    return F.round(q * p * (F.lit(100) - d) / F.lit(100), 2)
+    to cents. Inputs are text read with the audit's leading-number rule. NULL
+    where a number or the result is too large for decimals."""
+    q, p, d = (leading_decimal(c) for c in (qty, price, discount))
+    return F.round(F.try_divide(F.try_multiply(F.try_multiply(q, p), F.lit(100) - d), F.lit(100)), 2)
+
+
+def line_revenue_float(qty: Column | str, price: Column | str, discount: Column | str) -> Column:
+    """``line_revenue`` in doubles, for amounts of any size."""
+    q, p, d = (leading_number(c) for c in (qty, price, discount))
+    return q * p * (100 - d) / 100

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rowsift import presets as P
 from rowsift.functions.numbers import half_up_pct
-from rowsift.functions.parsing import is_blank, leading_decimal, leading_number, line_revenue, strict_date
+from rowsift.functions.parsing import is_blank, leading_decimal, leading_number, line_revenue, line_revenue_float, strict_date
 from rowsift.operators.lookup import member_column
 
 IDS = ["source_file", "line_no", "order_id", "customer_id"]
@@ -146,33 +146,30 @@ def audit_numbers(df: DataFrame) -> DataFrame:
 
 
 def revenue_columns(df: DataFrame) -> DataFrame:
-    """Add exact ``_calc``, ``_stored`` and ``_gap`` decimals."""
-    calc = line_revenue("quantity", "unit_price", "discount_pct")
-    stored = leading_decimal("revenue")
-    return df.withColumns({"_calc": calc, "_stored": stored}).withColumn("_gap", F.abs(F.col("_calc") - F.col("_stored")))
+    """Add ``calculated_revenue``, ``stored_revenue`` and ``discrepancy``. They
+    are exact in decimals; a row with larger numbers is computed in doubles."""
+    inputs = ("quantity", "unit_price", "discount_pct")
+    calc, stored = line_revenue(*inputs), leading_decimal("revenue")
+    return df.withColumns({
+        "calculated_revenue": F.coalesce(calc.cast("double"), line_revenue_float(*inputs)),
+        "stored_revenue": leading_number("revenue"),
+        "_exact_gap": F.abs(F.try_subtract(calc, stored)).cast("double"),
+    }).withColumn("discrepancy", F.coalesce("_exact_gap", F.abs(F.col("calculated_revenue") - F.col("stored_revenue")))).drop("_exact_gap")
 
 
 def line_revenues(df: DataFrame) -> DataFrame:
     """Recomputed line revenue beside the stored figure."""
-    return revenue_columns(df).select(
-        "source_file", "line_no", "order_id",
-        F.col("_calc").cast("double").alias("calculated_revenue"),
-        F.col("_stored").cast("double").alias("stored_revenue"),
-        F.col("_gap").cast("double").alias("discrepancy"))
+    return revenue_columns(df).select("source_file", "line_no", "order_id", "calculated_revenue", "stored_revenue", "discrepancy")
 
 
-def revenue_mismatches(df: DataFrame, order: Sequence[str], tolerance: str = "0.01", limit: int = 50) -> DataFrame:
+def revenue_mismatches(df: DataFrame, order: Sequence[str], tolerance: float = 0.01, limit: int = 50) -> DataFrame:
     """The first ``limit`` rows in ``order`` whose stored revenue is off by
     more than ``tolerance``, with the table-wide mismatch count."""
-    mism = revenue_columns(df).where(F.col("_gap") > F.lit(tolerance).cast("decimal(10,4)"))
+    mism = revenue_columns(df).where(F.col("discrepancy") > tolerance)
     total = mism.agg(F.count("*").alias("mismatch_total"))
     top = mism.orderBy(*order).limit(limit)
     return top.crossJoin(F.broadcast(total)).select(
-        *IDS,
-        F.col("_calc").cast("double").alias("calculated_revenue"),
-        F.col("_stored").cast("double").alias("stored_revenue"),
-        F.col("_gap").cast("double").alias("discrepancy"),
-        _issue("REVENUE_MISMATCH"), "mismatch_total")
+        *IDS, "calculated_revenue", "stored_revenue", "discrepancy", _issue("REVENUE_MISMATCH"), "mismatch_total")
 
 
 def audit_dashboard(df: DataFrame, cutoff=P.CUTOFF) -> DataFrame:

@@ -16,24 +16,31 @@ from pyspark.sql import functions as F
 
 from rowsift.functions.parsing import ISO_DAY
 from rowsift.functions.selectors import integer_between, pick, shuffle_key, uniform
-from rowsift.operators.lookup import bounded_collect
+from rowsift.operators.lookup import map_column
 
 KEY = ("source_file", "line_no")
 
-# Default malformed emails for inject_bad_values.
-BAD_EMAILS = ["notanemail", "user@", "@domain.com", "user@domain", "user.domain.com",
-              "user@ gmail.com", "USER@@GMAIL.COM", "", "  ", "user@.com"]
-# Default malformed phones for inject_bad_values.
-BAD_PHONES = ["1234567", "123-456", "(416) abc-1234", "00000000000", "N/A", "none",
-              "123456789012345", "416.123.", "phone number"]
 # Default out-of-range discounts for inject_bad_values.
 BAD_DISCOUNTS = ["-10", "101", "150", "999", "-5"]
 # Provinces whose names get aliases and misspellings.
 VARIANT_PROVINCES = ["Ontario", "Quebec", "British Columbia", "Alberta"]
 
 
-def _lits(values: Sequence[str]) -> Column:
-    return F.array(*[F.lit(v) for v in values])
+def _options(values: Sequence[str | Column]) -> Column:
+    return F.array(*[v if isinstance(v, Column) else F.lit(v) for v in values])
+
+
+def malformed_emails() -> list[Column]:
+    """Ways to break a row's own email; a missing one becomes text without @."""
+    email = F.coalesce("email", F.lit("missing"))
+    return [F.replace(email, F.lit("@"), F.lit("")), F.concat(F.substring_index(email, "@", 1), F.lit("@")),
+            F.concat(F.lit(" "), F.replace(email, F.lit("@"), F.lit(" ")))]
+
+
+def malformed_phones() -> list[Column]:
+    """Ways to break a row's own phone number: cut, doubled or spelt out."""
+    phone = F.coalesce("phone", F.lit("missing"))
+    return [F.substring(phone, 1, 6), F.concat(phone, phone), F.concat(F.lit("call "), phone)]
 
 
 def inject_nulls(df: DataFrame, seed: int, rates: dict[str, float] | None = None,
@@ -71,46 +78,31 @@ def inject_duplicates(df: DataFrame, seed: int, rate: float = 0.015, samples: in
     return out
 
 
-def inject_bad_values(df: DataFrame, seed: int, specs: dict[str, tuple[float, Sequence[str]]] | None = None,
+def inject_bad_values(df: DataFrame, seed: int, specs: dict[str, tuple[float, Sequence[str | Column]]] | None = None,
                       key: Sequence[str] = KEY) -> DataFrame:
     """Overwrite cells with values from per-column lists, independently per
     column; ``injected_columns`` names the hit columns in ``specs`` order."""
-    specs = specs or {"email": (0.04, BAD_EMAILS), "phone": (0.036, BAD_PHONES),
+    specs = specs or {"email": (0.04, malformed_emails()), "phone": (0.036, malformed_phones()),
                       "quantity": (0.01, ["0"]), "discount_pct": (0.014, BAD_DISCOUNTS)}
     hits = {c: uniform(seed, f"bad_{c}", key) < rate for c, (rate, _) in specs.items()}
     out = df.withColumns({f"_hit_{c}": h for c, h in hits.items()})
-    out = out.withColumns({c: F.when(F.col(f"_hit_{c}"), pick(_lits(vals), seed, f"bad_{c}_value", key))
+    out = out.withColumns({c: F.when(F.col(f"_hit_{c}"), pick(_options(vals), seed, f"bad_{c}_value", key))
                                .otherwise(F.col(c)) for c, (_, vals) in specs.items()})
     names = F.array_compact(F.array(*[F.when(F.col(f"_hit_{c}"), F.lit(c)) for c in specs]))
     return out.withColumn("injected_columns", F.array_join(names, "|")).drop(*[f"_hit_{c}" for c in specs])
 
 
-def variant_table(codes: DataFrame, provinces: Sequence[str] = VARIANT_PROVINCES) -> dict[str, list[str]]:
-    """Known aliases and misspellings of each province (row-flagging aliases
-    other than the name itself), from the bounded province-code table."""
-    rows = bounded_collect(codes.where(F.col("in_row_rules") & (F.col("alias") != F.col("canonical"))
-                                       & F.col("canonical").isin(list(provinces))).select("canonical", "alias"))
-    if rows is None:
-        raise ValueError("province code table is larger than a lookup table should be")
-    out: dict[str, list[str]] = {}
-    for r in sorted(rows, key=lambda r: (r["canonical"], r["alias"])):
-        out.setdefault(r["canonical"], []).append(r["alias"])
-    return out
-
-
 def inject_province_variants(df: DataFrame, codes: DataFrame, seed: int, rate: float = 0.12,
-                             key: Sequence[str] = KEY) -> DataFrame:
-    """On picked rows whose province has known variants, replace it with one."""
-    table = variant_table(codes)
-    if not table:
-        return df.withColumn("injected", F.lit(False))
-    variants = F.create_map(*[x for k, vs in table.items() for x in (F.lit(k), _lits(vs))])
-    options = F.try_element_at(variants, F.col("province"))
-    hit = (uniform(seed, "province", key) < rate) & options.isNotNull()
-    out = df.withColumn("_hit", F.coalesce(hit, F.lit(False)))
-    return (out.withColumn("province", F.when(F.col("_hit"), pick(options, seed, "province_value", key))
-                                        .otherwise(F.col("province")))
-               .withColumnRenamed("_hit", "injected"))
+                             key: Sequence[str] = KEY, provinces: Sequence[str] = VARIANT_PROVINCES) -> DataFrame:
+    """On picked rows whose province is one of ``provinces``, replace it with
+    one of its known aliases and misspellings."""
+    known = (codes.where(F.col("in_row_rules") & (F.col("alias") != F.col("canonical")) & F.col("canonical").isin(list(provinces)))
+                  .groupBy("canonical").agg(F.array_sort(F.collect_list("alias")).alias("aliases")))
+    out = map_column(df, F.col("province"), known, "_aliases")
+    hit = (uniform(seed, "province", key) < rate) & F.col("_aliases").isNotNull()
+    out = out.withColumn("injected", F.coalesce(hit, F.lit(False)))
+    return out.withColumn("province", F.when(F.col("injected"), pick(F.col("_aliases"), seed, "province_value", key))
+                                       .otherwise(F.col("province"))).drop("_aliases")
 
 
 def _money(cents: Column, negative: bool = False) -> Column:
@@ -208,7 +200,7 @@ def corrupt_orders(clean: DataFrame, codes: DataFrame, seed: int = 42, key: Sequ
     touched = ["email", "phone", "quantity", "discount_pct", "province", "unit_price", "ship_date",
                "order_date", "customer_name", "customer_id"]
     df = keep(df, touched)
-    df = inject_bad_values(df, seed, {"email": (0.04, BAD_EMAILS), "phone": (0.036, BAD_PHONES)}, key=key) \
+    df = inject_bad_values(df, seed, {"email": (0.04, malformed_emails()), "phone": (0.036, malformed_phones())}, key=key) \
         .withColumnRenamed("injected_columns", "_values")
     df = inject_province_variants(df, codes, seed, key=key).withColumnRenamed("injected", "_variant")
     df = inject_price_faults(df, seed, key=key)

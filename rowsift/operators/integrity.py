@@ -1,10 +1,8 @@
 """Referential checks.
 
-Order rows are never shuffled by a possibly skewed foreign key: the distinct
-keys are found first (a map-side-combined aggregate), matched against the
-dimension's distinct keys (both sides unique), and the orphan keys come back
-to the rows as a broadcast semi join when their number is within a checked
-bound; beyond it, an ordinary semi join that adaptive execution can split.
+Order rows are not shuffled by a possibly skewed foreign key to find orphans:
+the distinct keys are matched with the dimension first, and only the orphan
+keys, usually few, are joined with the rows.
 """
 
 from __future__ import annotations
@@ -12,23 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_KEYS = 2_000_000
 
-
-def rows_with_keys(df: DataFrame, keys: DataFrame, col: str, limit: int = BROADCAST_KEYS) -> DataFrame:
-    """Rows of ``df`` whose ``col`` is one of the single-column ``keys``
-    (distinct). Broadcasts ``keys`` only after counting them."""
-    n = keys.count()
-    right = F.broadcast(keys) if n <= limit else keys
-    return df.join(right, on=col, how="left_semi")
-
-
-def orphans(df: DataFrame, dimension: DataFrame, col: str, dim_col: str | None = None,
-            limit: int = BROADCAST_KEYS) -> DataFrame:
-    """Rows whose non-NULL ``col`` has no match in ``dimension`` (exact text).
-    Orphan keys are broadcast only when there are at most ``limit``."""
-    dim_col = dim_col or col
+def orphans(df: DataFrame, dimension: DataFrame, col: str, dim_col: str | None = None) -> DataFrame:
+    """Rows whose non-NULL ``col`` has no match in ``dimension`` (exact text)."""
     used = df.select(col).where(F.col(col).isNotNull()).distinct()
-    known = dimension.select(F.col(dim_col).alias(col)).distinct()
-    missing = used.join(known, on=col, how="left_anti")
-    return rows_with_keys(df, missing, col, limit)
+    known = dimension.select(F.col(dim_col or col).alias(col)).distinct()
+    return df.join(used.join(known, on=col, how="left_anti"), on=col, how="left_semi")

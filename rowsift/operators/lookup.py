@@ -1,10 +1,8 @@
-"""Lookups against small dimension tables.
+"""Lookups against dimension tables.
 
-A dimension that fits a bounded size is turned into a literal map or set in
-the plan, so the big table is never shuffled for it; province codes, for
-instance, have a handful of values that each cover a tenth of the orders,
-which would make a shuffle join badly skewed. A dimension over the bound falls
-back to an ordinary join that Spark plans from measured sizes.
+A lookup is a left join on the dimension's unique key. Spark sends a dimension
+it has measured to be small to the rows, so they are not shuffled for it, and
+splits frequent keys where it is large.
 """
 
 from __future__ import annotations
@@ -12,43 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsift.memo import memoized
 
-LOOKUP_LIMIT = 5000
-
-
-def bounded_collect(df: DataFrame, limit: int = LOOKUP_LIMIT) -> list | None:
-    """The rows of ``df`` if there are at most ``limit`` of them, else None.
-    At most ``limit + 1`` rows ever reach the driver."""
-    def collect():
-        rows = df.limit(limit + 1).collect()
-        return None if len(rows) > limit else rows
-    return memoized(df, ("bounded_collect", limit), collect)
-
-
-def map_column(df: DataFrame, key: Column, mapping: DataFrame, out: str, limit: int = LOOKUP_LIMIT) -> DataFrame:
+def map_column(df: DataFrame, key: Column, mapping: DataFrame, out: str) -> DataFrame:
     """Add ``out`` = the second column of ``mapping`` whose first column equals
     ``key`` (first column unique), else NULL."""
     k, v = mapping.columns[:2]
-    rows = bounded_collect(mapping.select(k, v), limit)
-    if rows is not None:
-        if not rows:
-            return df.withColumn(out, F.lit(None).cast("string"))
-        lit_map = F.create_map(*[F.lit(x) for r in rows for x in (r[0], r[1])])
-        return df.withColumn(out, F.try_element_at(lit_map, key))
     right = mapping.select(F.col(k).alias("_lk"), F.col(v).alias(out))
     return df.withColumn("_lk", key).join(right, on="_lk", how="left").drop("_lk")
 
 
-def member_column(df: DataFrame, key: Column, values: DataFrame, out: str, limit: int = LOOKUP_LIMIT) -> DataFrame:
+def member_column(df: DataFrame, key: Column, values: DataFrame, out: str) -> DataFrame:
     """Add boolean ``out``: ``key`` equals a value of the single-column
     ``values`` (false for NULL keys)."""
-    (c,) = values.columns[:1]
-    rows = bounded_collect(values.select(c).distinct(), limit)
-    if rows is not None:
-        lits = [r[0] for r in rows if r[0] is not None]
-        hit = key.isin(lits) if lits else F.lit(False)
-        return df.withColumn(out, F.coalesce(hit, F.lit(False)))
-    right = values.select(F.col(c).alias("_mk")).distinct().withColumn(out, F.lit(True))
-    return (df.withColumn("_mk", key).join(right, on="_mk", how="left").drop("_mk")
-              .withColumn(out, F.coalesce(F.col(out), F.lit(False))))
+    members = values.select(F.col(values.columns[0]).alias("_key"), F.lit(True).alias("_is")).distinct()
+    found = map_column(df, key, members, out)
+    return found.withColumn(out, F.coalesce(F.col(out), F.lit(False)))

@@ -96,11 +96,12 @@ def approx_quantiles(df: DataFrame, value: Column, probs: Sequence[float], accur
 def approx_distinct_profile(df: DataFrame, columns: Sequence[str], lg_k: int = 14) -> DataFrame:
     """Exact NULL counts and HLL distinct estimates for each column in one
     pass. With 2^14 buckets the relative error is under 1%, and small
-    cardinalities are counted exactly."""
+    cardinalities are counted exactly. The sketch leaves out empty text, so
+    every value is counted with a character in front."""
     aggs = []
     for i, c in enumerate(columns):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        aggs.append(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), lg_k)), F.lit(0))
+        aggs.append(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(c).cast("string")), lg_k)), F.lit(0))
                      .cast("long").alias(f"d{i}"))
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count"),
                      F.col(f"d{i}").alias("approx_distinct")) for i, c in enumerate(columns)]

@@ -20,8 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsift.memo import memoized
-
 BUCKETS = 4096
 SMALL = 20_000
 MANTISSA_BITS = 4
@@ -34,14 +32,17 @@ def _values(df: DataFrame, value: Column | str) -> DataFrame:
 
 def _coarse_bucket(bits: int = MANTISSA_BITS) -> Column:
     """A long that never decreases as the value grows: sign, binary exponent
-    and the leading ``bits`` of the mantissa."""
+    and the leading ``bits`` of the mantissa. The infinities, which have no
+    exponent, are the outermost buckets."""
     v = F.col("v")
     a = F.abs(v)
     e = F.floor(F.log2(a))
     m = a / F.pow(F.lit(2.0), e)
     sub = F.least(F.greatest(F.floor((m - 1) * (1 << bits)), F.lit(0)), F.lit((1 << bits) - 1))
     b = F.lit(1) + (e + 1100) * (1 << bits) + sub
-    return F.when(v > 0, b).when(v < 0, -b).otherwise(F.lit(0)).cast("long")
+    end = F.lit(1 << 40)
+    return (F.when(v == float("inf"), end).when(v == float("-inf"), -end)
+             .when(v > 0, b).when(v < 0, -b).otherwise(F.lit(0)).cast("long"))
 
 
 def _bucket(lo: float, hi: float, buckets: int) -> Column:
@@ -126,9 +127,7 @@ def exact_quantiles(df: DataFrame, value: Column | str, probs: Sequence[float],
     """Quantiles with linear interpolation between closest ranks (position
     p x (n - 1) in ascending order), the definition of the exact percentile.
     Returns None when there is no value."""
-    values = _values(df, value)
-    return memoized(values, ("exact_quantiles", tuple(probs), buckets, small),
-                    lambda: _exact_quantiles(values, probs, buckets, small))
+    return _exact_quantiles(_values(df, value), probs, buckets, small)
 
 
 def _exact_quantiles(values: DataFrame, probs: Sequence[float], buckets: int, small: int) -> list[float] | None:
@@ -153,4 +152,4 @@ def _exact_quantiles(values: DataFrame, probs: Sequence[float], buckets: int, sm
         _settle(r, cell, seen, small, found, collect, state)
     found.update(_collect_cells(values, collect))
     found.update(values_at_ranks(values, state, buckets, small))
-    return [found[k] + (h - k) * (found[k1] - found[k]) for h, k, k1 in plan]
+    return [found[k] if h == k or found[k] == found[k1] else found[k] + (h - k) * (found[k1] - found[k]) for h, k, k1 in plan]

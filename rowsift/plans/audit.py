@@ -12,6 +12,8 @@ from rowsift.operators import audit as A
 from rowsift.operators import remediate as R
 from rowsift.operators.lookup import map_column
 from rowsift.operators.validation import alias_table, canonical_names
+from rowsift.session import job_dir
+from rowsift.sources.sinks import create_table_if_absent
 from rowsift.sources.tables import ARRIVAL, ARRIVAL_TOTAL, read_province_codes, read_raw_orders
 
 
@@ -88,7 +90,9 @@ def line_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
-    return R.clean_table(read_raw_orders(spark, folder), read_province_codes(spark, folder), ARRIVAL_TOTAL)
+    """The stored clean table, created if there is none yet."""
+    clean = R.clean_table(read_raw_orders(spark, folder), read_province_codes(spark, folder), ARRIVAL_TOTAL)
+    return create_table_if_absent(clean, f"{job_dir(spark, 'clean_table', folder)}/sales_clean")
 
 
 def standardize_provinces(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,9 @@ from rowsift.operators import remediate as R
 from rowsift.operators import reports
 from rowsift.operators import validation as V
 from rowsift.plans import sql_text as S
-from rowsift.sources.tables import (ARRIVAL_TOTAL, ORDER_COLUMNS, read_province_codes,
+from rowsift.session import job_dir
+from rowsift.sources.sinks import overwrite_table
+from rowsift.sources.tables import (ARRIVAL_TOTAL, ORDER_COLUMNS, POSITION, read_province_codes,
                                     read_raw_orders)
 
 
@@ -26,7 +28,10 @@ def parse_shadow_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return flagged_orders(spark, folder).select("source_file", "line_no", "order_id", "_issues", "_severity")
+    """Store the flagged orders, with their raw and shadow columns, and return
+    each row's issue codes and severity."""
+    stored = overwrite_table(flagged_orders(spark, folder).drop(*POSITION), f"{job_dir(spark, 'flag_rows', folder)}/flagged")
+    return stored.select("source_file", "line_no", "order_id", "_issues", "_severity")
 
 
 def duplicate_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,11 +62,13 @@ def severity_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remediated_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return R.remediated_rows(flagged_orders(spark, folder))
+    """Store the repaired orders and return them."""
+    return overwrite_table(R.remediated_rows(flagged_orders(spark, folder)), f"{job_dir(spark, 'remediated_rows', folder)}/remediated")
 
 
 def quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return R.quarantined_rows(flagged_orders(spark, folder))
+    """Store the orders set aside for review and return them."""
+    return overwrite_table(R.quarantined_rows(flagged_orders(spark, folder)), f"{job_dir(spark, 'quarantined_rows', folder)}/quarantined")
 
 
 def before_after_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or directory at ``path``, on any Hadoop-supported file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a directory, on any Hadoop-supported file system."""
     jvm = spark.sparkContext._jvm

@@ -22,7 +22,8 @@ from rowsift.sources.tables import ORDER_COLUMNS
 NULL_TOKENS = ["", "N/A", "NA", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "#N/A", "#N/A N/A", "#NA",
                "<NA>", "-1.#IND", "-1.#QNAN", "1.#IND", "1.#QNAN", "n/a", "None"]
 
-FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+# Possessive, so that a long quoted field needs no backtracking.
+FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*'
 RECORD = rf"^(?:{FIELD})(?:,(?:{FIELD}))*\z"
 # A field starts at the beginning of the line or right after a comma.
 FIELDS = rf"(?:^|(?<=,))({FIELD})"
@@ -68,15 +69,13 @@ def load_date(file_name: str = "file_name"):
 
 def land(lines: DataFrame, out: str) -> DataFrame:
     """Parse ``lines`` and write records to ``out/orders`` and malformed lines
-    to ``out/quarantine``, both partitioned by load day; only the days
-    present in ``lines`` are replaced, so reloading a day rewrites it and
-    other days stay. Returns the records of these days, read back."""
+    to ``out/quarantine``, both partitioned by load day and file. A new file
+    adds its rows; a file landed again replaces its own and no others. Returns
+    the records of the files in ``lines``, read back."""
     records, malformed = parse_landing(lines)
     spark = lines.sparkSession
     for df, name in ((records, "orders"), (malformed, "quarantine")):
-        (df.withColumn("load_date", load_date()).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy("load_date").parquet(f"{out}/{name}"))
-    days = lines.select(load_date().alias("_day")).distinct()
-    stored = spark.read.parquet(f"{out}/orders")
-    return stored.join(days, stored["load_date"].eqNullSafe(days["_day"]), "left_semi").drop("load_date")
+        (df.withColumns({"load_date": load_date(), "landed_file": F.col("file_name")})
+           .repartition("landed_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy("load_date", "landed_file").parquet(f"{out}/{name}"))
+    return spark.read.parquet(f"{out}/orders").join(lines.select("file_name").distinct(), "file_name", "left_semi").select(records.columns)

@@ -6,6 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowsift.session import exists
+
 
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` replacing what is there, and return the
@@ -15,9 +17,11 @@ def overwrite_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def create_table_if_absent(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` only if nothing is stored at ``path`` yet, then return
-    the stored table (``CREATE TABLE IF NOT EXISTS ... AS``)."""
-    df.write.mode("ignore").parquet(path)
+    """Write ``df`` only if no finished table is stored at ``path`` yet, then
+    return the stored table (``CREATE TABLE IF NOT EXISTS ... AS``). What a
+    stopped write left behind, which lacks the success marker, is rewritten."""
+    if not exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return overwrite_table(df, path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -30,9 +34,10 @@ def land_as_text(df: DataFrame, path: str, text_columns: list[str]) -> DataFrame
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV with leading and trailing whitespace kept."""
+    """Headed CSV with doubled quotes, and leading and trailing whitespace kept."""
     (df.write.mode("overwrite")
        .option("header", True)
+       .option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
@@ -46,6 +51,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     # null marker that text never holds keeps the two apart on reading.
     return (spark.read.schema(schema)
             .option("header", True)
+            .option("escape", '"')
             .option("multiLine", True)
             .option("nullValue", "\u0000")
             .option("emptyValue", "")

@@ -6,24 +6,21 @@ micro-batches; the state carried between them is, per key, the arrival time
 of its last kept row, held in a Parquet state table and pruned to keys kept
 within the last window.
 
-Each micro-batch is processed with DataFrame operations: rows are counted
-per key (a map-side-combined aggregate), a key with one row in the batch is
-decided in Spark against its state, and keys with several rows in the batch
-are walked in arrival order: they are hash-partitioned by key, sorted within
-partitions, and walked by ``mapInPandas`` one Arrow batch at a time. A key
-with very many rows in one batch is not walked in one task but by week-wide
-time buckets (see ``_hot_walk``). Outputs and state are written under the batch number and a commit marker
-last, so a replayed batch rewrites exactly the same folders and readers see
-committed batches only.
+Each micro-batch is decided in rounds for all keys at once. A round keeps the
+earliest row of every key that comes more than ``window`` after the key's last
+kept row, a grouped minimum that is combined map-side; later rows within the
+window of it are dropped, and the few that are left go to the next round. Rounds
+are as many as a key has kept rows in the batch, however many rows it has.
+Outputs and state are written under the batch number and a commit marker last,
+so a replayed batch rewrites exactly the same folders and readers see committed
+batches only.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,113 +46,43 @@ def _null_safe(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
     return cond
 
 
-def _walker(window_us: int, columns: list[str], key: Sequence[str]):
-    """Walk partitions sorted by key, then state rows first, then arrival;
-    the walk restarts at each new key and carries across Arrow batches."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        prev, last = object(), None
-        for pdf in batches:
-            keys = list(zip(*[pdf[k].tolist() for k in key]))
-            states = pdf["_state"].to_numpy()
-            stamps = pdf["_us"].to_numpy()
-            keep = np.zeros(len(pdf), dtype=bool)
-            for i, k in enumerate(keys):
-                if k != prev:
-                    prev, last = k, None
-                if states[i]:
-                    last = int(stamps[i])
-                elif last is None or stamps[i] - last > window_us:
-                    keep[i] = True
-                    last = int(stamps[i])
-            yield pdf.loc[keep, columns]
-    return run
-
-
-HOT_ROWS = 1_000_000
-
-
-def _hot_walk(rows: DataFrame, state: DataFrame, key: Sequence[str], columns: list[str],
-              window_us: int) -> DataFrame:
-    """The walk for keys with very many rows in one micro-batch, split by
-    time instead of by key. Two kept rows are more than a window apart, so a
-    key keeps at most one row per window-wide time bucket: the first row of
-    the bucket that comes more than a window after the key's last kept row.
-    Buckets are taken in time order; each is one grouped ``min`` over the
-    arrival struct (combined map-side, so no task holds a key's rows), and
-    the state it updates is checkpointed to the shared checkpoint folder.
-    Steps are as many as the micro-batch spans windows."""
-    ensure_checkpoint_dir(rows.sparkSession)
-    rows = rows.withColumn("_bucket", F.floor(F.col("_us") / F.lit(window_us)))
-    buckets = [r["_bucket"] for r in rows.select("_bucket").distinct().orderBy("_bucket").collect()]
-    renamed = [f"_k{i}" for i in range(len(key))]
-    last = state.select(*[F.col(k).alias(r) for k, r in zip(key, renamed)], "last_us")
-    kept_parts = []
-    others = [c for c in columns if c not in ARRIVAL]
-    for b in buckets:
-        same = F.col(key[0]).eqNullSafe(F.col(renamed[0]))
-        for k, r in zip(key[1:], renamed[1:]):
-            same = same & F.col(k).eqNullSafe(F.col(r))
-        cand = (rows.where(F.col("_bucket") == b).join(last, same, "left").drop(*renamed)
-                    .where(F.col("last_us").isNull() | (F.col("_us") - F.col("last_us") > window_us)))
-        first = (cand.groupBy(*key).agg(F.min(F.struct(*ARRIVAL, "_us", *[F.col(c).alias(f"_v_{c}") for c in others]))
-                                     .alias("_r"))
-                     .select(*[F.col(f"_r._v_{c}").alias(c) if c not in ARRIVAL else F.col(f"_r.{c}") for c in columns],
-                             F.col("_r._us").alias("_us"))
-                     .checkpoint())
-        kept_parts.append(first.select(*columns))
-        upd = first.select(*[F.col(k).alias(r) for k, r in zip(key, renamed)], F.col("_us").alias("last_us"))
-        last = last.unionByName(upd).groupBy(*renamed).agg(F.max("last_us").alias("last_us")).checkpoint()
-    if not kept_parts:
-        return rows.where(F.lit(False)).select(*columns)
-    out = kept_parts[0]
-    for k in kept_parts[1:]:
-        out = out.unionByName(k)
-    return out
+def _due(rows: DataFrame, last: DataFrame, key: Sequence[str], window_us: int) -> DataFrame:
+    """The ``rows`` more than the window after their key's ``last_us``, if any."""
+    due = last["last_us"].isNull() | (rows["_us"] - last["last_us"] > window_us)
+    return rows.join(last, _null_safe(rows, last, key), "left").where(due).select(rows["*"])
 
 
 def dedup_batch(batch: DataFrame, state: DataFrame | None, key: Sequence[str] = P.DUPLICATE_KEY,
-                window_seconds: int = WEEK_SECONDS, hot_rows: int = HOT_ROWS) -> tuple[DataFrame, DataFrame]:
+                window_seconds: int = WEEK_SECONDS) -> tuple[DataFrame, DataFrame]:
     """(kept rows, new state) for one micro-batch given the previous state
-    (``key`` columns and ``last_us``). Keys with more than ``hot_rows`` rows
-    in the batch are walked by time buckets (``_hot_walk``)."""
-    window_us = window_seconds * 1_000_000
-    columns = batch.columns
+    (``key`` columns and ``last_us``). An empty batch leaves the state as it is."""
+    spark, columns, window_us = batch.sparkSession, batch.columns, window_seconds * 1_000_000
+    ensure_checkpoint_dir(spark)
     rows = batch.withColumn("_us", arrival_micros())
-    spark = batch.sparkSession
     if state is None:
         state = spark.createDataFrame([], rows.select(*key).schema.add("last_us", "long"))
-    counts = rows.groupBy(*key).agg(F.count("*").alias("_n"))
-    tagged = rows.join(counts, _null_safe(rows, counts, key), "left").select(rows["*"], counts["_n"])
-    with_state = tagged.join(state, _null_safe(tagged, state, key), "left").select(tagged["*"], state["last_us"])
-    single = with_state.where(F.col("_n") == 1)
-    single_kept = single.where(F.col("last_us").isNull() | (F.col("_us") - F.col("last_us") > window_us)).select(*columns)
-    multi = with_state.where((F.col("_n") > 1) & (F.col("_n") <= hot_rows)).select(*columns, "_us", F.lit(False).alias("_state"))
-    repeated = counts.where((F.col("_n") > 1) & (F.col("_n") <= hot_rows))
-    multi_state = (state.join(repeated, _null_safe(state, repeated, key), "left_semi")
-                        .select(*[F.lit(None).cast(batch.schema[c].dataType).alias(c) if c not in key else F.col(c)
-                                  for c in columns], F.col("last_us").alias("_us"), F.lit(True).alias("_state")))
-    schema = batch.schema
-    walked = (multi.unionByName(multi_state).repartition(*key)
-                   .sortWithinPartitions(*key, F.desc("_state"), *ARRIVAL)
-                   .mapInPandas(_walker(window_us, columns, key), schema))
-    hot = with_state.where(F.col("_n") > hot_rows).select(*columns, "_us")
-    hot_keys = counts.where(F.col("_n") > hot_rows)
-    hot_state = state.join(hot_keys, _null_safe(state, hot_keys, key), "left_semi")
-    kept = single_kept.unionByName(walked).unionByName(_hot_walk(hot, hot_state, key, columns, window_us))
-    latest = kept.withColumn("_us", arrival_micros()).groupBy(*key).agg(F.max("_us").alias("last_us"))
+    kept = rows.limit(0)
+    due = _due(rows, state, key, window_us)
+    while True:
+        whole = F.struct(*ARRIVAL, *[c for c in due.columns if c not in ARRIVAL])
+        first = due.groupBy(*key).agg(F.min(whole).alias("_row")).select("_row.*").select(*due.columns).checkpoint()
+        if first.isEmpty():
+            break
+        kept = kept.union(first)
+        last = first.select(*key, F.col("_us").alias("last_us"))
+        due = _due(due, last, key, window_us).checkpoint()
     horizon = rows.agg(F.max("_us").alias("_max"))
-    merged = (state.unionByName(latest).groupBy(*key).agg(F.max("last_us").alias("last_us"))
+    merged = (state.union(kept.select(*key, "_us")).groupBy(*key).agg(F.max("last_us").alias("last_us"))
                    .crossJoin(F.broadcast(horizon))
-                   .where(F.col("last_us") >= F.col("_max") - window_us).drop("_max"))
-    return kept, merged
+                   .where(F.col("_max").isNull() | (F.col("last_us") >= F.col("_max") - window_us)).drop("_max"))
+    return kept.select(*columns), merged
 
 
 class DedupSink:
     """Batch-numbered kept rows and state under ``table``; commit markers last."""
 
-    def __init__(self, table: str, key: Sequence[str] = P.DUPLICATE_KEY, window_seconds: int = WEEK_SECONDS,
-                 hot_rows: int = HOT_ROWS):
-        self.table, self.key, self.window, self.hot_rows = table, list(key), window_seconds, hot_rows
+    def __init__(self, table: str, key: Sequence[str] = P.DUPLICATE_KEY, window_seconds: int = WEEK_SECONDS):
+        self.table, self.key, self.window = table, list(key), window_seconds
 
     def _commits(self, spark: SparkSession) -> DataFrame | None:
         path = f"{self.table}/_commits"
@@ -168,7 +95,7 @@ class DedupSink:
         if commits is not None:
             before = commits.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
         state = spark.read.parquet(f"{self.table}/state/batch_id={before}") if before is not None else None
-        kept, new_state = dedup_batch(batch, state, self.key, self.window, self.hot_rows)
+        kept, new_state = dedup_batch(batch, state, self.key, self.window)
         kept.write.mode("overwrite").parquet(f"{self.table}/kept/batch_id={batch_id}")
         new_state.write.mode("overwrite").parquet(f"{self.table}/state/batch_id={batch_id}")
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite") \
@@ -184,9 +111,9 @@ class DedupSink:
 
 
 def dedup_stream(orders: DataFrame, table: str, checkpoint: str, key: Sequence[str] = P.DUPLICATE_KEY,
-                 window_seconds: int = WEEK_SECONDS, hot_rows: int = HOT_ROWS) -> DataFrame:
+                 window_seconds: int = WEEK_SECONDS) -> DataFrame:
     """Run the dedup over a stream of orders until caught up; return the kept rows."""
-    sink = DedupSink(table, key, window_seconds, hot_rows)
+    sink = DedupSink(table, key, window_seconds)
     run_once(lambda: orders.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     return sink.kept(orders.sparkSession)

@@ -88,7 +88,7 @@ def test_landing_edge_lines(spark):
     assert sorted(r["line_no"] for r in malformed.collect()) == [4, 5, 6]
 
 
-def test_reload_replaces_days(spark, tmp_path):
+def test_reload_replaces_only_its_files(spark, tmp_path):
     from rowsift.sources.landing import land
     lines = spark.read.parquet(os.path.join(data_dir("sf0.001"), "landing_lines.parquet"))
     out = str(tmp_path / "landed")
@@ -96,3 +96,19 @@ def test_reload_replaces_days(spark, tmp_path):
     again = sorted(map(tuple, land(lines, out).collect()), key=repr)
     assert first == again and first
     assert spark.read.parquet(f"{out}/orders").count() == len(first)
+
+
+def test_second_file_of_a_day_adds_rows(spark, tmp_path):
+    from rowsift.sources.landing import land
+    # Made-up order files of one day; the second has a very long quoted field.
+    def lines(name, *fields):
+        rows = [(name, 1, "h"), *[(name, i + 2, f + ",v" * 15) for i, f in enumerate(fields)]]
+        return spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    out, day = str(tmp_path / "landed"), "landing/2024/01/10/"
+    stored = lambda: sorted((r["file_name"][-5:], r["order_id"][:3]) for r in spark.read.parquet(f"{out}/orders").collect())
+    assert land(lines(f"{day}a.csv", "1", "2"), out).count() == 2
+    long = land(lines(f"{day}b.csv", '"' + 'x""' * 50_000 + '"'), out).collect()
+    assert [r["order_id"] for r in long] == ['x"' * 50_000]
+    assert stored() == [("a.csv", "1"), ("a.csv", "2"), ("b.csv", 'x"x')]
+    land(lines(f"{day}a.csv", "3"), out)
+    assert stored() == [("a.csv", "3"), ("b.csv", 'x"x')]

@@ -1,37 +1,20 @@
-"""The fallbacks used beyond a size bound give the same answers as the
-bounded paths: lookups as joins instead of literal maps, orphan keys by a
-shuffle join instead of a broadcast."""
-
-import os
+"""Lookups and referential checks, with expected values written by hand."""
 
 from pyspark.sql import functions as F
 
-from rowsift.functions.parsing import strip
 from rowsift.operators import integrity
 from rowsift.operators.lookup import map_column, member_column
-from rowsift.operators.validation import alias_table, canonical_names
-from rowsift.sources.tables import read_raw_orders
-from tests.compare import data_dir
-
-
-def rows(df):
-    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_map_and_member_fall_back_to_joins(spark, codes):
-    raw = read_raw_orders(spark, data_dir("odd"), position=False).select("source_file", "line_no", "province")
-    mapping = alias_table(codes, "in_row_rules")
-    small = map_column(raw, strip("province"), mapping, "std")
-    big = map_column(raw, strip("province"), mapping, "std", limit=1)
-    assert rows(small) == rows(big)
-    canon = canonical_names(codes)
-    assert rows(member_column(raw, F.col("province"), canon, "c")) == rows(member_column(raw, F.col("province"), canon, "c", limit=1))
+def test_lookups(spark):
+    rows = spark.createDataFrame([(1, "ON"), (2, "XX"), (3, None), (4, "ON")], "id int, p string")
+    codes = spark.createDataFrame([("ON", "Ontario"), ("QC", "Quebec")], "alias string, name string")
+    assert sorted(map(tuple, map_column(rows, F.col("p"), codes, "std").collect())) == [
+        (1, "ON", "Ontario"), (2, "XX", None), (3, None, None), (4, "ON", "Ontario")]
+    assert [r["known"] for r in member_column(rows, F.col("p"), codes, "known").orderBy("id").collect()] == [True, False, False, True]
 
 
-def test_orphans_without_broadcast(spark):
-    folder = data_dir("odd")
-    raw = read_raw_orders(spark, folder, position=False)
-    master = spark.read.parquet(os.path.join(folder, "customer_master.parquet"))
-    want = rows(integrity.orphans(raw, master, "customer_id"))
-    got = rows(integrity.orphans(raw, master, "customer_id", limit=0))
-    assert got == want and want
+def test_orphans(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (4, "b"), (5, "A")], "id int, c string")
+    known = spark.createDataFrame([("a",), ("a",), (None,)], "c string")
+    assert sorted(r["id"] for r in integrity.orphans(rows, known, "c").collect()) == [2, 4, 5]

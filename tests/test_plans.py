@@ -4,7 +4,9 @@ keep-first uses no window over a whole key group."""
 
 import pytest
 
+from rowsift.operators.remediate import clean_table
 from rowsift.plans import audit, row_flagging
+from rowsift.sources.tables import ARRIVAL_TOTAL, read_province_codes, read_raw_orders
 from tests.compare import data_dir
 
 
@@ -12,13 +14,18 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def clean_orders(spark, folder):
+    """The plan behind the stored clean table."""
+    return clean_table(read_raw_orders(spark, folder), read_province_codes(spark, folder), ARRIVAL_TOTAL)
+
+
 @pytest.fixture(scope="module")
 def folder():
     return data_dir("sf0.001")
 
 
-@pytest.mark.parametrize("fn", [row_flagging.flag_rows, row_flagging.check_results, audit.audit_dashboard,
-                                audit.clean_table, audit.invalid_prices_audit])
+@pytest.mark.parametrize("fn", [row_flagging.flagged_orders, row_flagging.check_results, audit.audit_dashboard,
+                                clean_orders, audit.invalid_prices_audit])
 def test_no_python_in_plan(spark, folder, fn):
     text = plan(fn(spark, folder))
     assert "EvalPython" not in text and "PythonUDF" not in text
@@ -35,5 +42,5 @@ def test_listing_prunes_columns(spark, folder):
 
 
 def test_keep_first_has_no_window(spark, folder):
-    for fn in (row_flagging.duplicate_flags, audit.clean_table, row_flagging.flag_rows):
+    for fn in (row_flagging.duplicate_flags, clean_orders, row_flagging.flagged_orders):
         assert "Window" not in plan(fn(spark, folder))

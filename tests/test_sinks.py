@@ -24,3 +24,18 @@ def test_create_table_once(spark, tmp_path):
     again = create_table_if_absent(spark.range(5), path)
     assert first.count() == again.count() == 3
     assert again.agg(F.max("id")).first()[0] == 2
+
+
+def test_half_written_table_is_rewritten(spark, tmp_path):
+    path = tmp_path / "t"
+    create_table_if_absent(spark.range(3), str(path))
+    (path / "_SUCCESS").unlink()  # as a stopped write leaves it
+    assert create_table_if_absent(spark.range(5), str(path)).count() == 5
+
+
+def test_ordinary_csv_quoting(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('a,b\n"say ""hi"", Bob",x\n')
+    assert [tuple(r) for r in read_csv(spark, str(tmp_path / "in.csv"), ["a", "b"]).collect()] == [('say "hi", Bob', "x")]
+    write_csv(spark.createDataFrame([('say "hi", Bob', "x")], "a string, b string").coalesce(1), str(tmp_path / "out"))
+    (part,) = (tmp_path / "out").glob("part-*")
+    assert part.read_text() == 'a,b\n"say ""hi"", Bob",x\n'

@@ -58,9 +58,9 @@ def test_dedup_stream_matches_sequential_walk(spark, landing, tmp_path):
         assert sorted((tuple(r) for r in again.select(*RAW_COLUMNS).collect()), key=repr) == want
 
 
-def test_hot_keys_walked_by_time(spark, tmp_path):
-    """Keys over the hot-row limit take the time-bucket walk; the answer is
-    the same as the sequential one."""
+def test_frequent_keys_and_empty_batches(spark, tmp_path):
+    """Keys repeated all the time are kept once a week, and a batch without
+    rows forgets nothing."""
     # Made-up re-sends of two orders over five weeks, one with exact copies.
     t0 = dt.datetime(2024, 1, 1)
     base = {c: "x" for c in RAW_COLUMNS}
@@ -78,11 +78,13 @@ def test_hot_keys_walked_by_time(spark, tmp_path):
                        for c in RAW_COLUMNS)
     df = spark.createDataFrame([tuple(r[c] for c in RAW_COLUMNS) for r in rows], schema)
     from rowsift.streaming.dedup import dedup_batch
-    kept, state = dedup_batch(df, None, hot_rows=50)
+    kept, state = dedup_batch(df, None)
     got = sorted((tuple(r) for r in kept.select(*RAW_COLUMNS).collect()), key=repr)
     assert got == walk(rows)
     # Only keys kept within the last week of the batch stay in the state.
     assert state.count() == 2
+    none, after = dedup_batch(df.limit(0), state)
+    assert none.count() == 0 and sorted(after.collect()) == sorted(state.collect())
 
 
 def _parts(src):
