@@ -33,7 +33,7 @@ ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 RANDOM_LENGTH = 20      # shortest token judged by the models
 RANDOM_DISTINCT = 8     # different characters in it, at least; rules and fills have few
 RATIO = 12.0            # log-likelihood ratio that a random string must reach
-SAMPLE_DOCS = 2000      # documents that the query's labelled samples come from
+SAMPLE_DOCS = 2000      # texts that the query's labelled samples come from
 
 
 def train_ratio(samples: DataFrame) -> np.ndarray:
@@ -96,10 +96,12 @@ def secret_spans(text: Column, ratio: np.ndarray, threshold: float = RATIO) -> C
 
 
 def labelled_tokens(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, text_col: str = "text") -> DataFrame:
-    """Samples for ``train_ratio`` from the ``sample_docs`` documents of
+    """Samples for ``train_ratio`` from the ``sample_docs`` different texts of
     smallest hash: assigned secrets and long hex strings are random, other
     words of eight letters or more ordinary."""
-    sample = docs.select(F.col(text_col).alias("text")).orderBy(F.xxhash64("text"), "text").limit(sample_docs)
+    texts = docs.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash"))
+    last = texts.select("hash").distinct().orderBy("hash").limit(sample_docs).agg(F.max("hash")).first()[0]
+    sample = texts.where(F.col("hash") <= F.lit(last)).select("text").distinct()
     secret = f"(?i){ASSIGN}"
     drawn = F.concat(F.regexp_extract_all("text", F.lit(secret), F.lit(2)), F.regexp_extract_all("text", F.lit("[0-9a-f]{32,}"), F.lit(0)))
     words = F.regexp_extract_all(F.regexp_replace("text", f"{secret}|[0-9a-f]{{32,}}", " "), F.lit("[A-Za-z_]{8,}"), F.lit(0))
