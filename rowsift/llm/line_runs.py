@@ -92,7 +92,8 @@ def delete_repeated_lines(docs: DataFrame, least_lines: int = LEAST_LINES, id_co
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("lines").alias("_lines"))
     same = docs[id_col].eqNullSafe(found["_id"]) & (F.xxhash64(docs[text_col]) == found["_key"])
     cut = without_lines(F.col(text_col), F.col("_lines"))
-    return (docs.join(found, same, "left")
+    # Deletions grow with the documents, so they are never broadcast.
+    return (docs.join(found.hint("merge"), same, "left")
                 .select(*[cut.alias(c) if c == text_col else docs[c] for c in docs.columns if c != "deleted_lines"],
                         F.coalesce(F.size("_lines"), F.lit(0)).alias("deleted_lines")))
 

@@ -145,7 +145,8 @@ def judge(docs: DataFrame, *keep: str | Column, text_col: str = "text", lang_col
         reach = stored(near.groupBy("group").agg(F.percentile_approx("distance", SUBSET).alias("reach")), "reach")
         fit = stored(_fitted(near.join(reach, "group").where("distance <= reach")), "centres")
 
-    measured = (stats.join(groups.join(fit, "group"), "_pair", "left")
+    centres = stored(groups.join(fit, "group"), "group-centres")
+    measured = (stats.join(centres, "_pair", "left")
                      .withColumns({f"x{i}": F.when(~F.col("base_failed"), F.expr(feature)) for i, feature in enumerate(FEATURES)})
                      .withColumn("distance", F.sqrt(_distance())))
     kept = ~F.col("base_failed") & (F.col("distance") <= DISTANCE)
