@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 MODULES = ["rowsift.plans.row_flagging", "rowsift.plans.audit", "rowsift.plans.jobs", "rowsift.plans.profiles",
            "rowsift.plans.customers", "rowsift.plans.shared_tables", "rowsift.plans.faults", "rowsift.plans.landing",
+           "rowsift.plans.reconciliation", "rowsift.plans.sales_report",
            "rowsift.streaming.row_flags", "rowsift.streaming.dedup", "rowsift.streaming.incremental"]
 
 

@@ -98,17 +98,21 @@ def audit_valid(cutoff: str = P.CUTOFF_TEXT) -> Column:
             & F.col("order_id").isNotNull() & F.col("customer_id").isNotNull())
 
 
+def repaired_numbers() -> dict[str, Column]:
+    """Quantity, price and discount of an order as the clean table holds them."""
+    disc = leading_number("discount_pct")
+    return {"quantity": F.abs(leading_integer("quantity")), "unit_price": F.abs(leading_number("unit_price")),
+            "discount_pct": F.when(disc.between(0, 100), disc).otherwise(F.lit(0.0))}
+
+
 def audit_repair(df: DataFrame, codes: DataFrame) -> DataFrame:
     """The audit's cleaning of text and numbers; drops ``revenue``."""
     df = map_column(df, F.col("province"), alias_table(codes, "in_audit"), "_audit_province")
-    disc = leading_number("discount_pct")
     return df.withColumns({
         "customer_name": trim_spaces("customer_name"),
         "email": ascii_lower(trim_spaces("email")),
         "province": F.coalesce(F.col("_audit_province"), F.col("province")),
-        "quantity": F.abs(leading_integer("quantity")),
-        "unit_price": F.abs(leading_number("unit_price")),
-        "discount_pct": F.when(disc.between(0, 100), disc).otherwise(F.lit(0.0)),
+        **repaired_numbers(),
     }).select(*[c for c in ORDER_COLUMNS if c != "revenue"])
 
 

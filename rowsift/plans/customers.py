@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsift import presets as P
 from rowsift.functions.parsing import digits_only, strip
+from rowsift.operators.contacts import repair_customers
 from rowsift.operators.entities import connected_components
 from rowsift.plans import sql_text as S
-from rowsift.sources.tables import read_customer_master
+from rowsift.sources.tables import read_customer_master, read_raw_orders
 
 
 def contact_links(customers: DataFrame) -> DataFrame:
@@ -49,6 +51,27 @@ comp AS (SELECT id, min(other) AS cluster_id FROM reach GROUP BY id)
 SELECT id AS customer_id, cluster_id, CAST(count(*) OVER (PARTITION BY cluster_id) AS BIGINT) AS cluster_size FROM comp"""
 
 
+def order_customer_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose customer id or contact data the customer master can repair."""
+    repaired = repair_customers(read_raw_orders(spark, folder, position=False), read_customer_master(spark, folder))
+    return repaired.select("source_file", "line_no", "customer_id", *P.CONTACT_COLUMNS, "repaired")
+
+
+_CHANGES = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM new_{c} THEN '{c}' END" for c in ("customer_id", *P.CONTACT_COLUMNS))
+
+ORDER_CUSTOMER_REPAIR_SQL = f"""
+WITH m AS (SELECT DISTINCT customer_id, email, phone, province, lower({S.strip('email')}) AS ne FROM customer_master),
+owner AS (SELECT ne, min(customer_id) AS id FROM m WHERE ne <> '' GROUP BY ne HAVING count(*) = 1),
+o AS (SELECT r.*, CASE WHEN r.customer_id IN (SELECT customer_id FROM m) THEN r.customer_id
+                       ELSE coalesce(w.id, r.customer_id) END AS new_customer_id
+      FROM raw_orders r LEFT JOIN owner w ON w.ne = lower({S.strip('r.email')})),
+f AS (SELECT o.*, {", ".join(f"coalesce(o.{c}, m.{c}) AS new_{c}" for c in P.CONTACT_COLUMNS)}
+      FROM o LEFT JOIN m ON m.customer_id = o.new_customer_id AND m.customer_id <> '{P.GUEST_ACCOUNT}')
+SELECT source_file, line_no, new_customer_id AS customer_id, {", ".join(f"new_{c} AS {c}" for c in P.CONTACT_COLUMNS)},
+       concat_ws('|', {_CHANGES}) AS repaired
+FROM f WHERE concat_ws('|', {_CHANGES}) <> ''"""
+
+
 def normalized_email(col: str = "email"):
     return F.lower(strip(col))
 

@@ -20,10 +20,12 @@ from rowsift.operators.firsts import mark_firsts
 from rowsift.operators.validation import canonical_names, flag_orders
 from rowsift.plans import sql_text as S
 from rowsift.plans.audit import CLEAN_TABLE_SQL
+from rowsift.plans.landing import CSV_LANDING_LOAD_SQL
 from rowsift.session import job_dir
-from rowsift.sources.sinks import create_table_if_absent, land_as_text, overwrite_table
+from rowsift.sources.landing import parse_landing
+from rowsift.sources.sinks import create_table_if_absent, land_as_text, overwrite_table, read_csv_text, write_csv
 from rowsift.sources.tables import (ARRIVAL_TOTAL, ORDER_COLUMNS, RAW_COLUMNS,
-                                    read_province_codes, read_raw_orders, with_position)
+                                    read_province_codes, read_raw_orders, read_table, with_position)
 
 
 def run_validation(raw: DataFrame, codes: DataFrame, out: str) -> DataFrame:
@@ -51,6 +53,28 @@ def validation_run(spark: SparkSession, folder: str) -> DataFrame:
                           job_dir(spark, "validation_run", folder))
 
 
+def run_csv_validation(lines: DataFrame, codes: DataFrame, out: str) -> DataFrame:
+    """Flag, repair and quarantine the orders of landed CSV files, given as
+    text lines, and write every output under ``out`` as CSV: malformed lines,
+    flagged, remediated and quarantined orders, and the check results. Orders
+    arrive by file name and line. Returns the flagged orders, read back."""
+    ids = ["file_name", "line_no"]
+    records, malformed = parse_landing(lines)
+    orders = overwrite_table(records, f"{out}/orders")
+    flagged = overwrite_table(flag_orders(orders, codes, ids), f"{out}/flagged")
+    columns = [*ids, *ORDER_COLUMNS, "_issues", "_severity"]
+    outputs = {"malformed": malformed, "flagged": flagged.select(columns), "remediated": R.remediated_rows(flagged, ids),
+               "quarantined": R.quarantined_rows(flagged, ids), "check_results": reports.check_results(flagged)}
+    for name, rows in outputs.items():
+        write_csv(rows, f"{out}/csv/{name}")
+    return read_csv_text(lines.sparkSession, f"{out}/csv/flagged", columns).withColumn("line_no", F.col("line_no").cast("long"))
+
+
+def csv_validation_run(spark: SparkSession, folder: str) -> DataFrame:
+    return run_csv_validation(read_table(spark, folder, "landing_lines"), read_province_codes(spark, folder),
+                              job_dir(spark, "csv_validation_run", folder))
+
+
 AUDIT_QUERIES = {
     "null_counts": A.null_counts,
     "completeness": A.completeness,
@@ -125,6 +149,13 @@ SELECT CAST(t AS BIGINT) AS total_rows, CAST(f AS BIGINT) AS flagged_rows, CAST(
        {S.pct('t - d - q', 't', 1, even=True)} AS retention_pct
 FROM c"""
 
+# The landed records take the place of raw_orders, in order of file and line.
+CSV_VALIDATION_RUN_SQL = f"""
+WITH raw_orders AS (SELECT file_name AS source_file, TIMESTAMP '2000-01-01' AS ingested_at, * EXCLUDE (file_name)
+                    FROM ({CSV_LANDING_LOAD_SQL})),
+{_FLAGGED.strip().removeprefix("WITH ")}
+SELECT source_file AS file_name, line_no, {", ".join(ORDER_COLUMNS)}, _issues, _severity FROM flagged"""
+
 AUDIT_RUN_SQL = "WITH clean AS (" + CLEAN_TABLE_SQL + f""")
 SELECT CAST(count(*) AS BIGINT) AS clean_records,
        {S.pct('count(*)', '(SELECT count(*) FROM raw_orders)', 1)} AS retention_pct,

@@ -17,6 +17,8 @@ CLEAN_KEY = ["order_id", "customer_id", "order_date"]
 REQUIRED_COLUMNS = ["order_id", "customer_id", "email", "order_date", "unit_price", "quantity"]
 # Columns counted by the audit's NULL report, in report order.
 AUDIT_NULL_COLUMNS = ["order_id", "customer_id", "email", "province", "unit_price", "quantity", "order_date"]
+# The account that guest checkouts are booked on; its orders come from many people.
+GUEST_ACCOUNT = "CUST0000001"
 # Contact columns of the audit's completeness report.
 CONTACT_COLUMNS = ["email", "phone", "province"]
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsift.sources.tables import ORDER_COLUMNS
@@ -34,31 +34,29 @@ def _unquote(f):
     return F.when(quoted, F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
 
 
-def split_lines(lines: DataFrame, columns: Sequence[str] = ORDER_COLUMNS, header_lines: int = 1) -> DataFrame:
-    """Add ``_text`` (one trailing CR removed), ``_fields`` (unquoted field
-    texts) and ``_ok`` (well formed with ``len(columns)`` fields); drops the
-    header and empty lines."""
-    text = F.regexp_replace("line", "\r\\z", "")
-    body = lines.where(F.col("line_no") > header_lines).withColumn("_text", text).where(F.col("_text") != "")
+def line_fields(lines: DataFrame) -> DataFrame:
+    """Add ``_text`` (the line without one trailing CR), ``_fields`` (unquoted
+    field texts) and ``_ok`` (whether every field is well formed)."""
     raw = F.regexp_extract_all("_text", F.lit(FIELDS), 1)
-    return (body.withColumn("_raw_fields", raw)
-                .withColumn("_ok", F.col("_text").rlike(RECORD) & (F.size("_raw_fields") == len(columns)))
-                .withColumn("_fields", F.transform("_raw_fields", _unquote)))
+    return (lines.withColumn("_text", F.regexp_replace("line", "\r\\z", ""))
+                 .withColumns({"_ok": F.col("_text").rlike(RECORD), "_fields": F.transform(raw, _unquote)}))
+
+
+def text_or_null(field: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """A field's text; NULL where it is one of the ``null_tokens``."""
+    return F.when(field.isin(list(null_tokens)), F.lit(None).cast("string")).otherwise(field)
 
 
 def parse_landing(lines: DataFrame, columns: Sequence[str] = ORDER_COLUMNS,
                   null_tokens: Sequence[str] = NULL_TOKENS) -> tuple[DataFrame, DataFrame]:
     """(records, malformed): records carry file_name, line_no and one text
     column per schema column, NULL tokens made NULL; malformed lines carry
-    file_name, line_no and the line text."""
-    split = split_lines(lines, columns)
-    tokens = list(null_tokens)
-    fields = [F.col("_fields")[i] for i in range(len(columns))]
-    records = split.where("_ok").select(
-        "file_name", "line_no",
-        *[F.when(f.isin(tokens), F.lit(None).cast("string")).otherwise(f).alias(c) for f, c in zip(fields, columns)])
-    malformed = split.where(~F.col("_ok")).select("file_name", "line_no", F.col("line").alias("text"))
-    return records, malformed
+    file_name, line_no and the line text. Headers and empty lines are skipped."""
+    body = line_fields(lines.where(F.col("line_no") > 1)).where("_text != ''")
+    ok = F.col("_ok") & (F.size("_fields") == len(columns))
+    records = body.where(ok).select(
+        "file_name", "line_no", *[text_or_null(F.col("_fields")[i], null_tokens).alias(c) for i, c in enumerate(columns)])
+    return records, body.where(~ok).select("file_name", "line_no", F.col("line").alias("text"))
 
 
 def load_date(file_name: str = "file_name"):
@@ -67,15 +65,19 @@ def load_date(file_name: str = "file_name"):
     return F.try_to_date(F.nullif(ymd, F.lit("")), "yyyy/MM/dd")
 
 
+def landed_files(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` at ``path``, partitioned by load day and file, and return
+    the stored table. A new file adds its rows; a file landed again replaces its
+    own and no others."""
+    (rows.withColumns({"load_date": load_date(), "landed_file": F.col("file_name")})
+         .repartition("landed_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_date", "landed_file").parquet(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 def land(lines: DataFrame, out: str) -> DataFrame:
-    """Parse ``lines`` and write records to ``out/orders`` and malformed lines
-    to ``out/quarantine``, both partitioned by load day and file. A new file
-    adds its rows; a file landed again replaces its own and no others. Returns
-    the records of the files in ``lines``, read back."""
+    """Parse ``lines`` and land records in ``out/orders`` and malformed lines in
+    ``out/quarantine``. Returns the records of the files in ``lines``, read back."""
     records, malformed = parse_landing(lines)
-    spark = lines.sparkSession
-    for df, name in ((records, "orders"), (malformed, "quarantine")):
-        (df.withColumns({"load_date": load_date(), "landed_file": F.col("file_name")})
-           .repartition("landed_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("load_date", "landed_file").parquet(f"{out}/{name}"))
-    return spark.read.parquet(f"{out}/orders").join(lines.select("file_name").distinct(), "file_name", "left_semi").select(records.columns)
+    landed_files(malformed, f"{out}/quarantine")
+    return landed_files(records, f"{out}/orders").join(lines.select("file_name").distinct(), "file_name", "left_semi")

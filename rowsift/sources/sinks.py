@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rowsift.session import exists
 
 
+CSV_ROWS = 1_000_000  # rows in a CSV file, which one task reads as a whole
+
+
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` replacing what is there, and return the
     written table read back, which cuts the lineage."""
@@ -38,6 +41,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite")
        .option("header", True)
        .option("escape", '"')
+       .option("maxRecordsPerFile", CSV_ROWS)
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
        .csv(path))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from rowsift import presets as P
 from rowsift.session import ensure_checkpoint_dir, is_directory, job_dir
 from rowsift.sources.tables import ARRIVAL, RAW_COLUMNS, table_path
-from rowsift.streaming.sources import order_stream, run_once
+from rowsift.streaming.sources import order_stream, run_once, table_stream
 
 WEEK_SECONDS = 7 * 24 * 3600
 _EPOCH = dt.datetime(1970, 1, 1)
@@ -53,18 +53,18 @@ def _due(rows: DataFrame, last: DataFrame, key: Sequence[str], window_us: int) -
 
 
 def dedup_batch(batch: DataFrame, state: DataFrame | None, key: Sequence[str] = P.DUPLICATE_KEY,
-                window_seconds: int = WEEK_SECONDS) -> tuple[DataFrame, DataFrame]:
+                window_seconds: int = WEEK_SECONDS, order: Sequence[str] = ARRIVAL) -> tuple[DataFrame, DataFrame]:
     """(kept rows, new state) for one micro-batch given the previous state
-    (``key`` columns and ``last_us``). An empty batch leaves the state as it is."""
+    (``key`` columns and ``last_us``). Rows arrive in ``order``, time first. An empty batch leaves the state as it is."""
     spark, columns, window_us = batch.sparkSession, batch.columns, window_seconds * 1_000_000
     ensure_checkpoint_dir(spark)
-    rows = batch.withColumn("_us", arrival_micros())
+    rows = batch.withColumn("_us", arrival_micros(order[0]))
     if state is None:
         state = spark.createDataFrame([], rows.select(*key).schema.add("last_us", "long"))
     kept = rows.limit(0)
     due = _due(rows, state, key, window_us)
     while True:
-        whole = F.struct(*ARRIVAL, *[c for c in due.columns if c not in ARRIVAL])
+        whole = F.struct(*order, *[c for c in due.columns if c not in order])
         first = due.groupBy(*key).agg(F.min(whole).alias("_row")).select("_row.*").select(*due.columns).checkpoint()
         if first.isEmpty():
             break
@@ -81,8 +81,9 @@ def dedup_batch(batch: DataFrame, state: DataFrame | None, key: Sequence[str] =
 class DedupSink:
     """Batch-numbered kept rows and state under ``table``; commit markers last."""
 
-    def __init__(self, table: str, key: Sequence[str] = P.DUPLICATE_KEY, window_seconds: int = WEEK_SECONDS):
-        self.table, self.key, self.window = table, list(key), window_seconds
+    def __init__(self, table: str, key: Sequence[str] = P.DUPLICATE_KEY, window_seconds: int = WEEK_SECONDS,
+                 order: Sequence[str] = ARRIVAL):
+        self.table, self.key, self.window, self.order = table, list(key), window_seconds, list(order)
 
     def _commits(self, spark: SparkSession) -> DataFrame | None:
         path = f"{self.table}/_commits"
@@ -95,7 +96,7 @@ class DedupSink:
         if commits is not None:
             before = commits.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
         state = spark.read.parquet(f"{self.table}/state/batch_id={before}") if before is not None else None
-        kept, new_state = dedup_batch(batch, state, self.key, self.window)
+        kept, new_state = dedup_batch(batch, state, self.key, self.window, self.order)
         kept.write.mode("overwrite").parquet(f"{self.table}/kept/batch_id={batch_id}")
         new_state.write.mode("overwrite").parquet(f"{self.table}/state/batch_id={batch_id}")
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite") \
@@ -111,9 +112,9 @@ class DedupSink:
 
 
 def dedup_stream(orders: DataFrame, table: str, checkpoint: str, key: Sequence[str] = P.DUPLICATE_KEY,
-                 window_seconds: int = WEEK_SECONDS) -> DataFrame:
+                 window_seconds: int = WEEK_SECONDS, order: Sequence[str] = ARRIVAL) -> DataFrame:
     """Run the dedup over a stream of orders until caught up; return the kept rows."""
-    sink = DedupSink(table, key, window_seconds)
+    sink = DedupSink(table, key, window_seconds, order)
     run_once(lambda: orders.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     return sink.kept(orders.sparkSession)
@@ -125,23 +126,34 @@ def streaming_dedup_orders(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_stream(stream.select(*RAW_COLUMNS), f"{out}/dedup", f"{out}/_checkpoint")
 
 
+def streaming_dedup_orders_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """The order messages of shops without re-sent ones. A stuck sender's order,
+    however often it comes, is one row per task and round."""
+    out = job_dir(spark, "streaming_dedup_orders_skew", folder)
+    return dedup_stream(table_stream(spark, table_path(folder, "order_feed")), f"{out}/dedup", f"{out}/_checkpoint",
+                        order=("received_at", "message_id"))
+
+
 _KEY = P.DUPLICATE_KEY
 _SAME_KEY = " AND ".join(f"r.{k} IS NOT DISTINCT FROM w.{k}" for k in _KEY)
 
-# Reference SQL: walk each key's rows in arrival order, carrying the last
-# kept arrival; a row is kept when it comes more than a week after it.
-STREAMING_DEDUP_ORDERS_SQL = f"""
+
+
+def _walk_sql(table: str, time: str, place: str, columns: Sequence[str]) -> str:
+    """Walk each key's rows in arrival order, carrying the last kept arrival; a
+    row is kept when it comes more than a week after it."""
+    late = f"epoch_us(r.{time}) - epoch_us(w.last_kept) > {WEEK_SECONDS * 1_000_000}"
+    return f"""
 WITH RECURSIVE r AS (
-  SELECT *, row_number() OVER (PARTITION BY {", ".join(_KEY)} ORDER BY ingested_at, source_file, line_no) AS rn
-  FROM raw_orders),
+  SELECT *, row_number() OVER (PARTITION BY {", ".join(_KEY)} ORDER BY {time}, {place}) AS rn FROM {table}),
 walk AS (
-  SELECT {", ".join(_KEY)}, rn, ingested_at AS last_kept, true AS kept FROM r WHERE rn = 1
+  SELECT {", ".join(_KEY)}, rn, {time} AS last_kept, true AS kept FROM r WHERE rn = 1
   UNION ALL
-  SELECT {", ".join("r." + k for k in _KEY)}, r.rn,
-         CASE WHEN epoch_us(r.ingested_at) - epoch_us(w.last_kept) > {WEEK_SECONDS * 1_000_000}
-              THEN r.ingested_at ELSE w.last_kept END,
-         epoch_us(r.ingested_at) - epoch_us(w.last_kept) > {WEEK_SECONDS * 1_000_000}
+  SELECT {", ".join("r." + k for k in _KEY)}, r.rn, CASE WHEN {late} THEN r.{time} ELSE w.last_kept END, {late}
   FROM walk w JOIN r ON {_SAME_KEY} AND r.rn = w.rn + 1)
-SELECT {", ".join("r." + c for c in RAW_COLUMNS)}
-FROM r JOIN walk w ON {_SAME_KEY} AND r.rn = w.rn
-WHERE w.kept"""
+SELECT {", ".join("r." + c for c in columns)} FROM r JOIN walk w ON {_SAME_KEY} AND r.rn = w.rn WHERE w.kept"""
+
+
+STREAMING_DEDUP_ORDERS_SQL = _walk_sql("raw_orders", "ingested_at", "source_file, line_no", RAW_COLUMNS)
+STREAMING_DEDUP_ORDERS_SKEW_SQL = _walk_sql("order_feed", "received_at", "message_id", [
+    "message_id", "received_at", "order_id", "customer_id", "order_date", "unit_price", "quantity", "status"])

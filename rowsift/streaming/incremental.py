@@ -1,14 +1,11 @@
 """Keep the audit's clean order table current as landing files arrive.
 
-Each run takes the files not yet merged, in arrival order, a batch of files
-at a time. Per order key only the first-arriving row is ever considered, so
-a batch contributes the first row of each key it has not seen before, and
-that row enters the target only if it passes the audit's validity test.
-Three Parquet tables hold the progress, each partitioned by batch number:
-the files of each batch, the keys each batch saw first, and the clean rows
-each batch added. A commit marker is written last; readers use committed
-batches only, and a batch cut off midway is redone under the same number,
-overwriting its partial output. Rerunning with no new files changes nothing.
+Each run takes all files not merged yet in one pass. Per order key only the
+first-arriving row is ever considered, so a run contributes the first row of
+each key it has not seen before, and that row enters the target only if it
+passes the audit's validity test. The files, the first rows and the clean rows
+of a run are one batch, committed last: a run cut off midway is redone under
+the same number. Rerunning with no new files changes nothing.
 """
 
 from __future__ import annotations
@@ -16,83 +13,33 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowsift import presets as P
 from rowsift.operators.firsts import keep_first
 from rowsift.operators.remediate import audit_repair, audit_valid
-from rowsift.session import is_directory, job_dir
+from rowsift.session import job_dir
+from rowsift.sources.batches import Batches
 from rowsift.sources.tables import ARRIVAL_TOTAL, read_province_codes, read_raw_orders
 
-FILES_PER_BATCH = 256
 
-
-def _commits(spark: SparkSession, target: str) -> DataFrame | None:
-    path = f"{target}/_commits"
-    return spark.read.parquet(path).select("batch").distinct() if is_directory(spark, path) else None
-
-
-def _last_batch(spark: SparkSession, target: str) -> int | None:
-    commits = _commits(spark, target)
-    return None if commits is None else commits.agg(F.max("batch")).first()[0]
-
-
-def _committed_table(spark: SparkSession, target: str, name: str) -> DataFrame | None:
-    """The rows of committed batches of one progress table (a semi join with
-    the commit markers, so no list of batches reaches the driver)."""
-    commits = _commits(spark, target)
-    if commits is None:
-        return None
-    return spark.read.parquet(f"{target}/{name}").join(commits, "batch", "left_semi")
-
-
-def _null_safe_anti(df: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
-    cond = [df[k].eqNullSafe(seen[k]) for k in key]
-    return df.join(seen, cond, "left_anti")
-
-
-def merge_batch(raw: DataFrame, codes: DataFrame, target: str, files: list[str], batch: int,
-                key: Sequence[str] = P.CLEAN_KEY, order: Sequence[str] = ARRIVAL_TOTAL) -> None:
-    """Merge the rows of ``files`` as batch number ``batch``."""
-    spark = raw.sparkSession
-    rows = raw.where(F.col("source_file").isin(files))
-    firsts = keep_first(rows, key, order)
-    seen = _committed_table(spark, target, "keys")
-    new = firsts if seen is None else _null_safe_anti(firsts, seen.select(*key), key)
-    spark.createDataFrame([(f, batch) for f in files], "source_file string, batch int") \
-        .write.mode("overwrite").parquet(f"{target}/files/batch={batch}")
-    new.select(*key).write.mode("overwrite").parquet(f"{target}/keys/batch={batch}")
-    audit_repair(new.where(audit_valid()), codes).write.mode("overwrite").parquet(f"{target}/rows/batch={batch}")
-    spark.createDataFrame([(batch,)], "batch int").write.mode("overwrite").parquet(f"{target}/_commits/batch={batch}")
-
-
-def pending_files(raw: DataFrame, spark: SparkSession, target: str, limit: int) -> list[str]:
-    """The next ``limit`` unmerged files, oldest first (bounded collect)."""
-    files = raw.groupBy("source_file").agg(F.min("ingested_at").alias("_first"))
-    done = _committed_table(spark, target, "files")
-    if done is not None:
-        files = files.join(done.select("source_file"), "source_file", "left_anti")
-    return [r["source_file"] for r in files.orderBy("_first", "source_file").limit(limit).collect()]
-
-
-def merge_new_files(raw: DataFrame, codes: DataFrame, target: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def merge_new_files(raw: DataFrame, codes: DataFrame, target: str, key: Sequence[str] = P.CLEAN_KEY,
+                    order: Sequence[str] = ARRIVAL_TOTAL) -> DataFrame:
     """Merge every unmerged file of ``raw`` into the clean target at
-    ``target``, batch by batch; returns the target's committed rows."""
-    spark = raw.sparkSession
-    last = _last_batch(spark, target)
-    while True:
-        files = pending_files(raw, spark, target, files_per_batch)
-        if not files:
-            break
-        batch = 0 if last is None else last + 1
-        merge_batch(raw, codes, target, files, batch)
-        last = batch
-    return clean_target(spark, target)
-
-
-def clean_target(spark: SparkSession, target: str) -> DataFrame:
-    rows = _committed_table(spark, target, "rows")
-    return rows.drop("batch") if rows is not None else None
+    ``target``; returns the target's rows. Files must be merged in the order
+    in which they arrived."""
+    batches = Batches(raw.sparkSession, target)
+    done, last = batches.read("files"), batches.last()
+    rows = raw if done is None else raw.join(done, "source_file", "left_anti")
+    batch = 0 if last is None else last + 1
+    files = batches.write(batch, "files", rows.select("source_file").distinct())
+    if last is None or not files.isEmpty():
+        new, seen = keep_first(rows, key, order), batches.read("firsts")
+        if seen is not None:
+            new = new.join(seen, [new[k].eqNullSafe(seen[k]) for k in key], "left_anti")
+        firsts = batches.write(batch, "firsts", new)
+        batches.write(batch, "rows", audit_repair(firsts.where(audit_valid()), codes))
+        batches.commit(batch)
+    return batches.read("rows")
 
 
 def incremental_clean_merge(spark: SparkSession, folder: str) -> DataFrame:

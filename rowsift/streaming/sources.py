@@ -12,20 +12,23 @@ from rowsift.session import is_directory
 from rowsift.sources.tables import ORDER_COLUMNS, RAW_COLUMNS
 
 
-def order_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """A stream over the Parquet order files at ``path`` (a directory of
-    files, or one file), with the order columns as text. Files are taken
-    oldest first; ``max_files`` bounds each micro-batch."""
+def table_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """A stream over the Parquet files at ``path`` (a directory of files, or
+    one file). Files are taken oldest first; ``max_files`` bounds each
+    micro-batch."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("latestFirst", False)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if is_directory(spark, path):
-        df = reader.parquet(path)
-    else:
-        parent, name = path.rstrip("/").rsplit("/", 1)
-        df = reader.option("pathGlobFilter", name).parquet(parent)
-    return df.select(*RAW_COLUMNS).withColumns({c: F.col(c).cast("string") for c in ORDER_COLUMNS})
+        return reader.parquet(path)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(parent)
+
+
+def order_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """``table_stream`` of order files, with the order columns as text."""
+    return table_stream(spark, path, max_files).select(*RAW_COLUMNS).withColumns({c: F.col(c).cast("string") for c in ORDER_COLUMNS})
 
 
 def run_once(query_start: Callable[[], StreamingQuery]) -> None:

@@ -3,7 +3,8 @@ SQL over the same tables."""
 
 import pytest
 
-from rowsift.plans import audit, customers, jobs, landing, profiles, row_flagging, shared_tables
+from rowsift.plans import (audit, customers, jobs, landing, profiles, reconciliation, row_flagging, sales_report,
+                           shared_tables)
 from rowsift.streaming import dedup, row_flags
 from tests.compare import data_dir, diff, duck
 
@@ -30,6 +31,9 @@ PAIRS = [
     (customers, "customer_entity_clusters"),
     (row_flagging, "issue_codes_by_file"), (audit, "order_status_versions"),
     (landing, "csv_landing_load"), (dedup, "streaming_dedup_orders"),
+    (jobs, "csv_validation_run"), (landing, "landing_header_mismatch"), (customers, "order_customer_repair"),
+    (reconciliation, "nightly_revenue_reconciliation"), (sales_report, "sales_report_impact"),
+    (dedup, "streaming_dedup_orders_skew"),
     (customers, "customer_email_mismatches"), (customers, "customer_province_mismatches"),
 ]
 
