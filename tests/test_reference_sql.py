@@ -33,7 +33,6 @@ PAIRS = [
     (landing, "csv_landing_load"), (dedup, "streaming_dedup_orders"),
     (jobs, "csv_validation_run"), (landing, "landing_header_mismatch"), (customers, "order_customer_repair"),
     (reconciliation, "nightly_revenue_reconciliation"), (sales_report, "sales_report_impact"),
-    (dedup, "streaming_dedup_orders_skew"),
     (customers, "customer_email_mismatches"), (customers, "customer_province_mismatches"),
 ]
 
@@ -57,3 +56,13 @@ def test_reference_sql_finds_something(tables):
     for sql in (audit.INVALID_PRICES_AUDIT_SQL, row_flagging.DUPLICATE_FLAGS_SQL, audit.REVENUE_MISMATCHES_SQL,
                 audit.SHIP_BEFORE_ORDER_AUDIT_SQL, row_flagging.QUARANTINED_ROWS_SQL):
         assert con.execute(f"SELECT count(*) FROM ({sql})").fetchone()[0] > 0
+
+
+def test_stuck_sender(spark, tables):
+    """Three weeks of messages, a third of them one order sent all the time."""
+    folder, con = tables
+    con.execute("CREATE OR REPLACE TEMP VIEW order_feed AS SELECT * FROM "
+                f"read_parquet('{folder}/order_feed.parquet') WHERE received_at < TIMESTAMP '2024-01-20'")
+    batch = spark.read.parquet(f"{folder}/order_feed.parquet").where("received_at < timestamp_ntz'2024-01-20'")
+    kept, _ = dedup.dedup_batch(batch, None, order=("received_at", "message_id"))
+    assert diff(kept, con, dedup.STREAMING_DEDUP_ORDERS_SKEW_SQL) is None
