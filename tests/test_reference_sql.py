@@ -61,7 +61,7 @@ def test_reference_sql_finds_something(tables):
 def test_stuck_sender(spark, tables):
     """Three weeks of messages, a third of them one order sent all the time."""
     folder, con = tables
-    con.execute("CREATE OR REPLACE TEMP VIEW order_feed AS SELECT * FROM "
+    con.execute("CREATE OR REPLACE VIEW order_feed AS SELECT * FROM "
                 f"read_parquet('{folder}/order_feed.parquet') WHERE received_at < TIMESTAMP '2024-01-20'")
     batch = spark.read.parquet(f"{folder}/order_feed.parquet").where("received_at < timestamp_ntz'2024-01-20'")
     kept, _ = dedup.dedup_batch(batch, None, order=("received_at", "message_id"))
