@@ -32,6 +32,14 @@ def test_equals_brute_force(spark, least):
     assert all((r["deleted_lines"] > 0) == (r["text"] != texts[r["doc_id"]]) for r in rows)
 
 
+def test_long_paragraphs_count_in_fewer_lines(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    paragraph, halves, short = words("p", 50), f"{words('h', 20)}\n\n{words('k', 30)}", words("s", 49)
+    texts = [f"one\n{paragraph}\ntwo\n{halves}\nthree\n{short}", f"four\n{paragraph}\nfive\n{short}\nsix\n{halves}\nseven"]
+    rows = lr.delete_repeated_lines(documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == {0: texts[0], 1: f"four\nfive\n{short}\nsix\n\nseven"}
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     cut = lr.delete_repeated_lines(docs, 1)
