@@ -36,8 +36,8 @@ FEATURES = {
     "sqrt(n_repeat_words / n_words)": 0.1,
     "ln(word_chars / n_words)": 0.15,
 }
-SUBSET = 0.75       # share of a group that its estimate is fitted to
-INFLATION = 1.485   # makes the covariance of that share match normal data
+SUBSET = 0.5        # share of a group that its estimate is fitted to
+INFLATION = 2.109   # makes the covariance of that share match normal data
 STEPS = 3           # concentration steps
 DISTANCE = 5.0      # documents further out are rejected
 LEAST_ROWS = 40     # smaller groups are pooled by language, then over all
@@ -111,13 +111,16 @@ def _fitted(rows: DataFrame) -> DataFrame:
 
 
 def _medians(rows: DataFrame) -> DataFrame:
-    """The first estimate: medians, and quartile distances as deviations."""
+    """The first estimate: medians, and median distances from them as
+    deviations. Neither follows junk that is less than half of a group."""
     n = range(len(FEATURES))
     floors = list(FEATURES.values())
-    quartiles = rows.groupBy("group").agg(*[F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75]).alias(f"q{i}") for i in n])
-    spread = lambda i: (F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349 + floors[i]
-    return quartiles.select("group", *[F.col(f"q{i}")[1].alias(f"m{i}") for i in n],
-                            *[(spread(i) if i == j else F.lit(0.0)).alias(f"l{i}{j}") for i in n for j in range(i + 1)])
+    middle = stored(rows.groupBy("group").agg(*[F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in n]), "medians")
+    spread = rows.join(middle, "group").groupBy("group").agg(
+        *[F.percentile_approx(F.abs(F.col(f"x{i}") - F.col(f"m{i}")), 0.5).alias(f"d{i}") for i in n])
+    return middle.join(spread, "group").select(
+        "group", *[f"m{i}" for i in n],
+        *[(F.col(f"d{i}") * 1.4826 + floors[i] if i == j else F.lit(0.0)).alias(f"l{i}{j}") for i in n for j in range(i + 1)])
 
 
 def judge(docs: DataFrame, *keep: str | Column, text_col: str = "text", lang_col: str = "lang",

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from rowsift.llm import quality
 
 from .rows import documents, odd_documents, prose
@@ -32,6 +34,17 @@ def test_outliers_go_and_regular_documents_stay(spark):
     assert {r["doc_id"] for r in rows if r["kept"]} == set(range(160))
 
 
+@pytest.mark.parametrize("share", [0.35, 0.45])
+def test_copies_of_one_junk_document_go(spark, share):
+    rng = random.Random(13)
+    copies = round(200 * share)
+    clean = [prose(rng, rng.randint(30, 200)) for _ in range(200 - copies)]
+    junk = " ".join(f"{w}$$$" for w in prose(rng, 60).split())
+    rows = quality.judge(documents(spark, clean + [junk] * copies), "doc_id").collect()
+    assert not any(r["base_failed"] for r in rows)
+    assert {r["doc_id"] for r in rows if r["kept"]} == set(range(len(clean)))
+
+
 def test_passing_keeps_rows_and_columns(spark):
     rng = random.Random(7)
     docs = documents(spark, [prose(rng, 50) for _ in range(30)] + ["too short"])
