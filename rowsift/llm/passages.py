@@ -5,7 +5,10 @@ hashed, and runs with equal hashes are found with one grouped minimum, which
 also names the first copy: the smallest document id and place. In every other
 copy the sentences of the run are removed, so a passage longer than a run goes
 as a whole. Long sentences count as several, so that a passage need not have
-many full stops.
+many full stops. They are cut after words chosen by their hashes among the words
+around them, so copies are cut alike wherever the passage starts in a sentence.
+With cuts at most ``CUT_WORDS`` apart, every shared passage of 50 words holds a
+run, and fewer than so many words are left at either end.
 
 Only the hashes of runs are shuffled. Common passages are combined before the
 shuffle, and texts move only to have their repeats cut out.
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import pandas as pd
 import xxhash
@@ -25,37 +29,62 @@ from rowsift.llm.storage import stored
 
 RUN = 3              # sentences in a run, at least
 LEAST_WORDS = 30     # words in a run, at least; fewer are often alike by chance
-SENTENCE_WORDS = 16  # longer sentences are cut after so many words
+CUT_WORDS = 10       # any so many words of one sentence have a cut after one of them
 
 _SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]*")
-_CUT = re.compile(r"(?:\S+\s*){1,%d}" % SENTENCE_WORDS)
+_WORD = re.compile(r"\S+\s*")
+
+
+def cuts(words: list[str]) -> Iterator[int]:
+    """Numbers of words before each cut: of any ``CUT_WORDS`` words on end, the
+    one with the smallest hash (the last of equal ones) ends a part."""
+    keys, least = [crc32(word.encode("utf-8", "surrogatepass")) for word in words], -1
+    for last in range(CUT_WORDS - 1, len(keys)):
+        first = last - CUT_WORDS + 1
+        if least < first:
+            least = min(range(last, first - 1, -1), key=keys.__getitem__)
+        elif keys[last] <= keys[least]:
+            least = last
+        else:
+            continue
+        yield least + 1
 
 
 def sentences(text: str) -> Iterator[tuple[int, int, list[str]]]:
-    """Sentences with a word: start, end and words."""
+    """Sentences with a word, long ones in parts: start, end and words."""
     for m in _SENTENCE.finditer(text):
         words = m[0].split()
-        if len(words) <= SENTENCE_WORDS:
+        if len(words) < CUT_WORDS:
             if words:
                 yield m.start(), m.end(), words
-        else:
-            for part in _CUT.finditer(text, m.start(), m.end()):
-                yield part.start(), part.end(), part[0].split()
+            continue
+        starts, done = [word.start() for word in _WORD.finditer(text, m.start(), m.end())], 0
+        starts[0] = m.start()
+        for cut in cuts(words):
+            if cut < len(words):
+                yield starts[done], starts[cut], words[done:cut]
+                done = cut
+        yield starts[done], m.end(), words[done:]
 
 
 def sentence_runs(text: str) -> Iterator[tuple[int, int, int]]:
-    """From every sentence, the shortest run of ``RUN`` sentences or more with
-    ``LEAST_WORDS``: start, end, and a hash of its words."""
+    """The shortest runs of ``RUN`` sentences or more with ``LEAST_WORDS``, from
+    every sentence and up to every sentence: start, end, and a hash of the words."""
     own, last, count = list(sentences(text)), 0, 0
-    for first, (start, _, words) in enumerate(own):
+    ends = []
+    for first, (*_, words) in enumerate(own):
         while last < len(own) and (last < first + RUN or count < LEAST_WORDS):
             count += len(own[last][2])
             last += 1
         if last < first + RUN or count < LEAST_WORDS:
-            return
-        joined = " ".join(" ".join(words) for *_, words in own[first:last])
-        yield start, own[last - 1][1], xxhash.xxh64_intdigest(joined.encode("utf-8", "surrogatepass")) - (1 << 63)
+            break
+        ends.append(last)
         count -= len(words)
+    # Up to an end before the next start's own, this start is the nearest.
+    for first, (end, following) in enumerate(zip(ends, [*ends[1:], len(own) + 1])):
+        for last in range(end, max(end + 1, following)):
+            joined = " ".join(" ".join(words) for *_, words in own[first:last])
+            yield own[first][0], own[last - 1][1], xxhash.xxh64_intdigest(joined.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
 def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -85,9 +114,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     runs = stored(docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"),
                               F.inline(runs_of(F.coalesce(text_col, F.lit(""))))), "runs")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start")
-    firsts = stored(runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-                        .where("copies > 1").drop("copies"), "first-copies")
-    later = runs.join(firsts, "run").where(~place.eqNullSafe(F.col("first")))
+    # Nearly all runs are found once: only their hashes are shuffled.
+    repeated = stored(runs.groupBy("run").count().where("count > 1").select("run"), "repeated-runs")
+    copies = stored(runs.join(repeated, "run"), "copies")
+    firsts = stored(copies.groupBy("run").agg(F.min(place).alias("first")), "first-copies")
+    later = copies.join(firsts, "run").where(~place.eqNullSafe(F.col("first")))
 
     @F.pandas_udf("array<struct<start:int,end:int>>")
     def joined(spans: pd.Series) -> pd.Series:

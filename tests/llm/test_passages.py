@@ -25,6 +25,27 @@ def test_later_copies_are_cut_and_clean_documents_left(spark):
     assert dict(map(tuple, left.collect()))[4] == texts[4].replace(shared + " ", "")
 
 
+def test_passages_are_found_wherever_they_start_in_a_sentence(spark):
+    rng = random.Random(11)
+    plain = lambda n: prose(rng, n).replace(".", "")
+    shared = [plain(51) for _ in range(40)]
+    texts = [f"{plain(rng.randint(0, 30))} {s} {plain(rng.randint(0, 30))}" for s in shared * 2]
+    found = {r["doc_id"]: r["passages"] for r in ps.repeated_passages(documents(spark, texts)).collect()}
+    assert set(found) == set(range(40, 80))
+    for i, spans in found.items():
+        cut = "".join(texts[i][s["start"]:s["end"]] for s in spans).strip()
+        assert cut in shared[i - 40] and len(cut.split()) > 51 - 2 * ps.CUT_WORDS
+
+
+def test_runs_reach_the_last_sentence_of_a_passage():
+    rng = random.Random(12)
+    sentence = lambda n: prose(rng, n).replace(".", "") + ". "
+    shared = "".join(map(sentence, (9, 9, 9, 9, 2, 2, 2)))
+    runs = [{(text[a:b], run) for a, b, run in ps.sentence_runs(text)} for text in (shared + sentence(9) * 3, shared + sentence(5) * 6)]
+    both = runs[0] & runs[1]
+    assert any(shared.strip().endswith(text.strip()) for text, _ in both)
+
+
 def test_runs_equal_brute_force():
     rng = random.Random(10)
     text = prose(rng, 200)
