@@ -4,7 +4,9 @@ The statistics of a text are counted inside its row. Documents that pass the
 fixed rules are compared with others of their language and source: a
 minimum-covariance-determinant (MCD) estimate gives the centre and covariance
 of the most regular part of each group, and documents far from it by
-Mahalanobis distance are rejected. Junk cannot hide by being common enough to
+Mahalanobis distance are rejected. A source's estimate is blended with that of
+its language, and a language's with that of all documents, by their numbers of
+documents, so verdicts don't jump as a source grows. Junk cannot hide by being common enough to
 shift a mean, as long as most of its group is clean.
 
 Everything is built-in column expressions and grouped aggregates. A group of
@@ -18,7 +20,6 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from rowsift.llm.storage import stored
 
@@ -40,7 +41,7 @@ SUBSET = 0.5        # share of a group that its estimate is fitted to
 INFLATION = 2.109   # makes the covariance of that share match normal data
 STEPS = 3           # concentration steps
 DISTANCE = 5.0      # documents further out are rejected
-LEAST_ROWS = 40     # smaller groups are pooled by language, then over all
+WIDER_ROWS = 20     # documents that the estimate of the wider group counts as
 
 
 def text_statistics(docs: DataFrame, *keep: str | Column, text_col: str = "text") -> DataFrame:
@@ -96,18 +97,37 @@ def _distance() -> Column:
 
 
 def _fitted(rows: DataFrame) -> DataFrame:
-    """Per group, the mean and the Cholesky factor of the covariance of ``rows``."""
+    """Per group, the mean and covariance of ``rows``, with its Cholesky factor."""
     n = range(len(FEATURES))
-    floors = list(FEATURES.values())
-    fit = rows.groupBy("group").agg(
+    return _factored(rows.groupBy("group").agg(
         *[F.avg(f"x{i}").alias(f"m{i}") for i in n],
-        *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i in n for j in range(i + 1)])
-    for i in n:
+        *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i in n for j in range(i + 1)]))
+
+
+def _factored(fit: DataFrame) -> DataFrame:
+    """``fit`` with the Cholesky factor of its covariance ``c<row><column>``."""
+    floors = list(FEATURES.values())
+    for i in range(len(FEATURES)):
         for j in range(i + 1):
             value = F.col(f"c{i}{j}") * INFLATION + (floors[i] ** 2 if i == j else 0.0)
             value = reduce(lambda v, k: v - F.col(f"l{i}{k}") * F.col(f"l{j}{k}"), range(j), value)
             fit = fit.withColumn(f"l{i}{j}", F.sqrt(value) if i == j else value / F.col(f"l{j}{j}"))
-    return fit.drop(*[f"c{i}{j}" for i in n for j in range(i + 1)])
+    return fit
+
+
+def _blended(groups: DataFrame, fit: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The estimate of each of ``groups``: its columns name the groups of
+    ``fit`` that hold it, from the widest to its own."""
+    n = range(len(FEATURES))
+    names = [*[f"m{i}" for i in n], *[f"c{i}{j}" for i in n for j in range(i + 1)]]
+    weight = F.col("count") / (F.col("count") + WIDER_ROWS)
+    own = stored(fit.join(sizes, "group").select("group", weight.alias("_weight"), F.array(*names).alias("_own")), "estimates")
+    blend = groups.withColumn("_fit", F.lit(None).cast("array<double>"))
+    for level in groups.columns:
+        mixed = F.zip_with("_own", "_fit", lambda a, b: F.col("_weight") * a + (1 - F.col("_weight")) * b)
+        blend = (blend.join(own.withColumnRenamed("group", level), level)
+                      .select(*groups.columns, F.coalesce(mixed, F.col("_own")).alias("_fit")))
+    return _factored(blend.select(*groups.columns, *[F.col("_fit")[k].alias(name) for k, name in enumerate(names)]))
 
 
 def _medians(rows: DataFrame) -> DataFrame:
@@ -126,21 +146,21 @@ def _medians(rows: DataFrame) -> DataFrame:
 def judge(docs: DataFrame, *keep: str | Column, text_col: str = "text", lang_col: str = "lang",
           source_col: str = "source") -> DataFrame:
     """One row per document: the ``keep`` columns, the statistics,
-    ``base_failed``, ``distance`` (from the centre of the document's group;
-    null where the fixed rules decide) and ``kept``.
+    ``base_failed``, ``distance`` (from the centre of the document's source,
+    blended with its language's; null where the fixed rules decide) and ``kept``.
 
     Null languages and sources form groups of their own. Repeated rows count
     each. An empty table gives no rows.
     """
-    group = lambda *columns: F.to_json(F.struct(*columns))
+    group = lambda *columns: F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
     stats = text_statistics(docs, *keep, F.col(lang_col).alias("_lang"), F.col(source_col).alias("_source"), text_col=text_col)
-    stats = stored(stats.withColumn("base_failed", base_failed()).withColumn("_pair", group("_lang", "_source")), "statistics")
+    stats = stored(stats.withColumn("base_failed", base_failed()).withColumns(
+        {"_all": F.lit("{}"), "_pair": group("_lang", "_source"), "_lang": group("_lang")}), "statistics")
     judged = stats.where("not base_failed")
-    counts = judged.groupBy("_pair", "_lang").count().withColumn("in_lang", F.sum("count").over(Window.partitionBy("_lang")))
-    groups = counts.select("_pair", F.when(F.col("count") >= LEAST_ROWS, F.col("_pair"))
-                           .when(F.col("in_lang") >= LEAST_ROWS, group("_lang")).otherwise("{}").alias("group"))
-    rows = stored(judged.join(groups, "_pair").select(
-        "group", *[F.expr(feature).alias(f"x{i}") for i, feature in enumerate(FEATURES)]), "features")
+    levels = ["_all", "_lang", "_pair"]
+    rows = stored(judged.select(
+        F.explode(F.array(*levels)).alias("group"), *[F.expr(feature).alias(f"x{i}") for i, feature in enumerate(FEATURES)]), "features")
+    sizes = stored(rows.groupBy("group").count(), "sizes")
     fit = stored(_medians(rows), "centres")
     for _ in range(STEPS):
         # Refit to the nearest SUBSET of every group.
@@ -148,12 +168,12 @@ def judge(docs: DataFrame, *keep: str | Column, text_col: str = "text", lang_col
         reach = stored(near.groupBy("group").agg(F.percentile_approx("distance", SUBSET).alias("reach")), "reach")
         fit = stored(_fitted(near.join(reach, "group").where("distance <= reach")), "centres")
 
-    centres = stored(groups.join(fit, "group"), "group-centres")
+    centres = stored(_blended(judged.select(*levels).distinct(), fit, sizes).drop("_all", "_lang"), "group-centres")
     measured = (stats.join(centres, "_pair", "left")
                      .withColumns({f"x{i}": F.when(~F.col("base_failed"), F.expr(feature)) for i, feature in enumerate(FEATURES)})
                      .withColumn("distance", F.sqrt(_distance())))
     kept = ~F.col("base_failed") & (F.col("distance") <= DISTANCE)
-    return measured.select(*[c for c in stats.columns if c not in ("_lang", "_source", "_pair")], "distance", kept.alias("kept"))
+    return measured.select(*[c for c in stats.columns if c not in ("_source", *levels)], "distance", kept.alias("kept"))
 
 
 def passing(docs: DataFrame, **columns: str) -> DataFrame:

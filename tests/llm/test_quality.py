@@ -45,6 +45,17 @@ def test_copies_of_one_junk_document_go(spark, share):
     assert {r["doc_id"] for r in rows if r["kept"]} == set(range(len(clean)))
 
 
+def test_small_sources_keep_their_style_and_small_languages_lose_their_junk(spark):
+    rng = random.Random(14)
+    marked = lambda sign: " ".join(f"{w}{sign}" for w in prose(rng, 60).split())
+    groups = {("en", "plain"): 60, ("en", "other"): 30, ("en", None): 30}
+    rows = [(prose(rng, 60), *group) for group, n in groups.items() for _ in range(n)]
+    rows += [(marked("#"), "en", "tags") for _ in range(39)] + [(marked("$$$"), "fr", "junk") for _ in range(3)]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string")
+    kept = Counter(r["source"] for r in quality.passing(docs).collect())
+    assert kept == {"plain": 60, "other": 30, None: 30, "tags": 39}
+
+
 def test_passing_keeps_rows_and_columns(spark):
     rng = random.Random(7)
     docs = documents(spark, [prose(rng, 50) for _ in range(30)] + ["too short"])
