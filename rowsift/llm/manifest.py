@@ -16,7 +16,7 @@ of a group.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from rowsift.llm.storage import stored
 
 LEVELS = 8
-MEMBERS = "tree long, lo long, hi long, hash string, top_lo long, top_hi long, top string, path array<struct<before:string,after:string>>"
+FOLDED = "lo long, hi long, hash string, paths array<array<struct<before:string,after:string>>>"
 
 
 def row_hash(values: Sequence[Column]) -> Column:
@@ -64,39 +64,42 @@ def fold_block(nodes: list[tuple[int, int, str]], levels: int, fanout: int) -> t
     return tree[-1][0], paths
 
 
-def merkle_paths(leaves: DataFrame, fanout: int = 2) -> DataFrame:
-    """One row per leaf: ``tree``, ``lo`` (its rank), ``root`` and ``path``, the
-    siblings from the leaf to the root. ``leaves`` has ``tree``, ``rank`` (from
-    0 without gaps in each tree) and ``hash``. A lone leaf is its own root."""
-    def folded(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in blocks:
-            for tree, levels, nodes in zip(batch["tree"], batch["levels"], batch["nodes"]):
-                nodes = [(n["lo"], n["hi"], n["hash"]) for n in nodes]
-                top, paths = fold_block(nodes, levels, fanout)
-                yield pd.DataFrame([(tree, *node, *top, path) for node, path in zip(nodes, paths)],
-                                   columns=["tree", "lo", "hi", "hash", "top_lo", "top_hi", "top", "path"])
+def fold_blocks(nodes: pd.Series, levels: pd.Series, fanout: pd.Series) -> pd.DataFrame:
+    """``fold_block`` of every block: its top node and the paths to it."""
+    done = [fold_block([(n["lo"], n["hi"], n["hash"]) for n in block], *size) for block, *size in zip(nodes, levels, fanout)]
+    return pd.DataFrame([(*top, paths) for top, paths in done], columns=["lo", "hi", "hash", "paths"])
+
 
+def merkle_paths(leaves: DataFrame, fanout: int = 2) -> DataFrame:
+    """The rows of ``leaves`` with the ``root`` of their tree and their
+    ``path``, the siblings from the leaf to the root. ``leaves`` has ``tree``,
+    ``rank`` (from 0 without gaps in each tree) and ``hash``, and may have more
+    columns. A lone leaf is its own root."""
     sizes = stored(leaves.groupBy("tree").agg(F.count("*").alias("leaves")), "tree-sizes")
     most = sizes.agg(F.max("leaves")).first()[0] or 0
-    nodes = leaves.select("tree", F.col("rank").alias("lo"), (F.col("rank") + 1).alias("hi"), "hash")
+    nodes = leaves.select("tree", F.col("rank").alias("lo"), (F.col("rank") + 1).alias("hi"), "hash", F.struct(*leaves.columns).alias("row"))
+    folded = F.pandas_udf(fold_blocks, FOLDED)
     floors, width = [], 1           # width: leaves under a node of this floor
     while not floors or width < most:
         # Levels that are left until one node covers all leaves of a tree.
         left = sum((F.col("leaves") > width * fanout ** i).cast("int") for i in range(LEVELS))
         block = F.floor(F.col("lo") / F.lit(width * fanout ** LEVELS))
-        members = F.array_sort(F.collect_list(F.struct("lo", "hi", "hash")))
+        members = F.array_sort(F.collect_list(F.struct("lo", "hi", "hash", *(["row"] if not floors else []))))
         blocks = nodes.join(sizes, "tree").groupBy("tree", block.alias("block"), left.alias("levels")).agg(members.alias("nodes"))
-        floors.append(stored(blocks.mapInPandas(folded, MEMBERS), "merkle-nodes"))
-        nodes = floors[-1].where("lo = top_lo").select("tree", "lo", F.col("top_hi").alias("hi"), F.col("top").alias("hash"))
+        bare = F.transform("nodes", lambda n: F.struct(n["lo"].alias("lo"), n["hi"].alias("hi"), n["hash"].alias("hash")))
+        tops = blocks.select("tree", "nodes", folded(bare, "levels", F.lit(fanout)).alias("top"))
+        floors.append(stored(tops.select("tree", F.struct("top.lo", "top.hi", "top.hash").alias("top"),
+                                         F.inline(F.arrays_zip("nodes", F.col("top.paths").alias("path")))), "merkle-nodes"))
+        nodes = floors[-1].where("nodes.lo = top.lo").select("tree", "top.*")
         width *= fanout ** LEVELS
 
     above = floors.pop()
     for floor in reversed(floors):
         child, parent = floor.alias("child"), above.alias("parent")
-        contained = (F.col("child.tree") == F.col("parent.tree")) & (F.col("child.top_lo") == F.col("parent.lo")) & (F.col("child.hi") <= F.col("parent.hi"))
-        above = child.join(parent, contained).select("child.tree", "child.lo", "child.hi", F.col("parent.top").alias("top"),
-                                                     F.concat("child.path", "parent.path").alias("path"))
-    return above.select("tree", "lo", F.col("top").alias("root"), "path")
+        contained = ((F.col("child.tree") == F.col("parent.tree")) & (F.col("child.top.lo") == F.col("parent.nodes.lo"))
+                     & (F.col("child.nodes.hi") <= F.col("parent.nodes.hi")))
+        above = child.join(parent, contained).select("child.tree", "child.nodes", "parent.top", F.concat("child.path", "parent.path").alias("path"))
+    return above.select("nodes.row.*", F.col("top.hash").alias("root"), "path")
 
 
 def climb(leaf: Column, path: Column) -> Column:
@@ -117,19 +120,17 @@ def verified_rows(docs: DataFrame, fields: Sequence[str], received: Sequence[str
     """
     own = docs.select(F.col(id_col).alias("doc_id"), F.col(group_col).alias("group"), row_hash([F.col(f) for f in fields]).alias("leaf"),
                       row_hash([F.col(f) for f in received]).alias("received"))
-    rows = stored(ranked(own, F.asc_nulls_first("group"), F.asc_nulls_first("doc_id"), F.col("leaf"), F.col("received")), "leaves")
+    rows = ranked(own, F.asc_nulls_first("group"), F.asc_nulls_first("doc_id"), F.col("leaf"), F.col("received"))
     groups = stored(rows.groupBy("group").agg(F.min("rank").alias("tree")), "groups").withColumnRenamed("group", "_group")
-    rows = stored(rows.join(groups, F.col("group").eqNullSafe(F.col("_group"))).select(
-        "doc_id", "tree", (F.col("rank") - F.col("tree")).alias("rank"), "leaf", "received"), "leaves-by-tree")
+    leaves = rows.join(groups, F.col("group").eqNullSafe(F.col("_group"))).select(
+        "tree", (F.col("rank") - F.col("tree")).alias("rank"), F.col("leaf").alias("hash"), "doc_id", "received")
+    proven = merkle_paths(leaves, fanout).withColumnsRenamed({"hash": "leaf", "root": "subroot", "path": "lower"})
 
-    paths = merkle_paths(rows.select("tree", "rank", F.col("leaf").alias("hash")), fanout)
-    subroots = stored(paths.where("lo = 0").select("tree", F.col("root").alias("hash")), "subroots")
-    numbered = stored(ranked(subroots, F.col("tree")), "numbered-subroots")
-    last = merkle_paths(numbered.select(F.lit(0).cast("long").alias("tree"), "rank", "hash"), fanout)
-    upper = numbered.join(last, F.col("lo") == F.col("rank")).select(numbered["tree"], F.col("hash").alias("subroot"), "root", F.col("path").alias("upper"))
+    subroots = stored(proven.where("rank = 0").select("tree", F.col("subroot").alias("hash")), "subroots")
+    numbered = ranked(subroots, F.col("tree")).select(F.lit(0).alias("tree"), "rank", "hash", F.col("tree").alias("group"))
+    upper = merkle_paths(numbered, fanout).select(F.col("group").alias("tree"), "root", F.col("path").alias("upper"))
 
-    proven = (rows.join(paths.select("tree", F.col("lo").alias("rank"), "path"), ["tree", "rank"]).join(upper, "tree")
-                  .withColumn("path", F.concat("path", "upper")))
+    proven = proven.join(upper, "tree").withColumn("path", F.concat("lower", "upper"))
     siblings = F.array_join(F.transform("path", lambda step: F.concat(step["before"], step["after"])), "")
     return (proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
                           climb(F.col("received"), F.col("path")).alias("folded_root"))

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsift.llm.storage import stored
+
 SIZES = range(3, 7)         # lengths of n-grams; the blanks around a word count
 BUCKET_BITS = 18            # n-grams share 2**18 embeddings by their hash
 DIMENSIONS = 4
@@ -120,16 +122,19 @@ def score(text: str | None, model: Model) -> float:
     return float(1 / (1 + np.exp(-np.clip(total / max(count, 1) + model.bias, -500, 500))))
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-        toxic_texts: int = TOXIC_TEXTS, clean_texts: int = CLEAN_TEXTS) -> Model:
-    """Train on ``labelled`` texts (label 1 or 0; rows without either take no
-    part). At most ``toxic_texts`` and ``clean_texts`` of up to
-    ``TRAINING_CHARS`` characters are used, chosen by a hash of the text."""
-    usable = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("toxic")).where(
-        F.col("toxic").isin(0, 1) & (F.char_length("text") <= TRAINING_CHARS))
-    picked = [usable.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(most).toPandas()
+def fit(docs: DataFrame, labels: DataFrame, toxic_texts: int = TOXIC_TEXTS, clean_texts: int = CLEAN_TEXTS) -> Model:
+    """Train on the ``text`` of ``docs`` that ``labels`` calls ``toxic`` (1) or
+    not (0), both by ``doc_id``. At most ``toxic_texts`` and ``clean_texts`` of up
+    to ``TRAINING_CHARS`` characters are used, chosen by a hash of the id. An id
+    with several texts or labels counts once, with the first text and label 1."""
+    short = docs.where(F.char_length("text") <= TRAINING_CHARS)
+    usable = short.select("doc_id").join(labels.where(F.col("toxic").isin(0, 1)), "doc_id").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    usable = stored(usable, "labelled")
+    picked = [usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(most)
               for label, most in ((1, toxic_texts), (0, clean_texts))]
-    sample = pd.concat(picked, ignore_index=True)
+    # The ids are few, so no text moves but those that are picked.
+    texts = short.join(F.broadcast(picked[0].union(picked[1])), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    sample = texts.toPandas().sort_values("doc_id")
     return train(list(sample["text"]), list(sample["toxic"]))
 
 
@@ -152,7 +157,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, held_out: Column, id_col
     """
     own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     marked = own.withColumn("held_out", F.coalesce(held_out, F.lit(True)))
-    model = fit(marked.where("not held_out").join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = fit(marked.where("not held_out"), labels.select("doc_id", "toxic"))
     scored = marked.select("doc_id", "held_out", toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
