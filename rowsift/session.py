@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 OUTPUT_CONF = "rowsift.output.dir"
 # Version of the stored-table layout; a new layout never reads old tables.
-STORAGE_VERSION = "4"
+STORAGE_VERSION = "5"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -15,7 +15,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsift.sources.landing import NULL_TOKENS, landed_files, line_fields, text_or_null
+from rowsift.sources.landing import NULL_TOKENS, land_files, landed, line_fields, text_or_null
 from rowsift.sources.tables import ORDER_COLUMNS
 
 
@@ -49,14 +49,16 @@ def parse_by_header(lines: DataFrame, headers: DataFrame, columns: Sequence[str]
 
 
 def land_by_header(lines: DataFrame, out: str) -> DataFrame:
-    """Land the records of ``lines`` in ``out/orders`` and malformed lines in
-    ``out/quarantine``, with the columns of every header in
-    ``out/header_columns`` and those it lacks or repeats in ``out/header_faults``.
+    """Land the records of ``lines`` as ``orders`` and malformed lines as
+    ``quarantine`` under ``out``, with the columns of every header as
+    ``header_columns`` and those it lacks or repeats as ``header_faults``.
     Returns the records, read back."""
-    headers = read_headers(lines)
-    named = header_columns(headers)
-    for rows, name in ((named.where("times = 1"), "header_columns"), (named.where("times != 1"), "header_faults")):
-        rows.write.mode("overwrite").parquet(f"{out}/{name}")
-    records, malformed = parse_by_header(lines, headers)
-    landed_files(malformed, f"{out}/quarantine")
-    return landed_files(records, f"{out}/orders").join(lines.select("file_name").distinct(), "file_name", "left_semi")
+    def parse(new: DataFrame) -> dict[str, DataFrame]:
+        headers = read_headers(new)
+        named = header_columns(headers)
+        records, malformed = parse_by_header(new, headers)
+        return {"header_columns": named.where("times = 1"), "header_faults": named.where("times != 1"),
+                "orders": records, "quarantine": malformed}
+
+    land_files(lines, out, parse)
+    return landed(lines.sparkSession, out, "orders").join(lines.select("file_name").distinct(), "file_name", "left_semi")

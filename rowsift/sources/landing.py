@@ -10,11 +10,13 @@ line malformed, and malformed lines are kept aside with their text.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from rowsift.sources.batches import Batches
 from rowsift.sources.tables import ORDER_COLUMNS
 
 # Field texts read as missing: the default missing-value markers of the
@@ -22,9 +24,9 @@ from rowsift.sources.tables import ORDER_COLUMNS
 NULL_TOKENS = ["", "N/A", "NA", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "#N/A", "#N/A N/A", "#NA",
                "<NA>", "-1.#IND", "-1.#QNAN", "1.#IND", "1.#QNAN", "n/a", "None"]
 
-# Possessive, so that a long quoted field needs no backtracking.
+# Possessive, so that long fields and long lines need no backtracking.
 FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*'
-RECORD = rf"^(?:{FIELD})(?:,(?:{FIELD}))*\z"
+RECORD = rf"^(?:{FIELD})(?:,(?:{FIELD}))*+\z"
 # A field starts at the beginning of the line or right after a comma.
 FIELDS = rf"(?:^|(?<=,))({FIELD})"
 
@@ -65,19 +67,58 @@ def load_date(file_name: str = "file_name"):
     return F.try_to_date(F.nullif(ymd, F.lit("")), "yyyy/MM/dd")
 
 
-def landed_files(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` at ``path``, partitioned by load day and file, and return
-    the stored table. A new file adds its rows; a file landed again replaces its
-    own and no others."""
-    (rows.withColumns({"load_date": load_date(), "landed_file": F.col("file_name")})
-         .repartition("landed_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_date", "landed_file").parquet(path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+def _landings(batches: Batches) -> DataFrame | None:
+    """The last landing of every file: ``file_name``, ``landing`` and a digest
+    of its lines. None before the first one."""
+    files = batches.read("files")
+    if files is None:
+        return None
+    last = F.max_by(F.struct("landing", "lines", "total", "mixed"), "landing")
+    return files.groupBy("file_name").agg(last.alias("_last")).select("file_name", "_last.*")
+
+
+def landed(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The rows of landed table ``name`` under ``out``, of each file only those
+    of its last landing."""
+    batches = Batches(spark, out)
+    schema = spark.read.parquet(f"{out}/_schemas/{name}").schema
+    stored = spark.read.schema(StructType([*schema, StructField("batch", IntegerType())])).parquet(f"{out}/{name}")
+    last = _landings(batches).select("file_name", F.col("landing").alias("batch"))
+    return stored.join(last, ["file_name", "batch"], "left_semi").select(schema.names)
+
+
+def land_files(lines: DataFrame, out: str, parse: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
+    """Land the files in ``lines`` in the tables that ``parse`` makes of them,
+    each by load day under ``out``.
+
+    Every landing is a batch of its own and counts once all of its tables are
+    written. Readers see a file as it was landed last, also if nothing but
+    malformed lines or no line at all came of it then. Files whose lines are
+    those of their last landing are left as they are.
+    """
+    spark = lines.sparkSession
+    batches = Batches(spark, out)
+    last = batches.last()
+    number = 0 if last is None else last + 1
+    line = F.xxhash64("line_no", "line")
+    files = lines.groupBy("file_name").agg(F.count("*").alias("lines"), F.sum(line.cast("decimal(20,0)")).alias("total"), F.bit_xor(line).alias("mixed"))
+    known = _landings(batches)
+    if known is not None:
+        files = files.join(known, ["file_name", "lines", "total", "mixed"], "left_anti")
+    files = batches.write(number, "files", files.withColumn("landing", F.lit(number)))
+    if known is not None and files.isEmpty():
+        return
+    for name, rows in parse(lines.join(files, "file_name", "left_semi")).items():
+        rows.limit(0).write.mode("overwrite").parquet(f"{out}/_schemas/{name}")
+        # Days are spread over as many tasks as their size asks for.
+        (rows.withColumn("load_date", load_date()).hint("rebalance", "load_date")
+             .write.mode("overwrite").partitionBy("load_date").parquet(f"{out}/{name}/batch={number}"))
+    batches.commit(number)
 
 
 def land(lines: DataFrame, out: str) -> DataFrame:
-    """Parse ``lines`` and land records in ``out/orders`` and malformed lines in
-    ``out/quarantine``. Returns the records of the files in ``lines``, read back."""
-    records, malformed = parse_landing(lines)
-    landed_files(malformed, f"{out}/quarantine")
-    return landed_files(records, f"{out}/orders").join(lines.select("file_name").distinct(), "file_name", "left_semi")
+    """Parse ``lines`` and land records as ``orders`` and malformed lines as
+    ``quarantine`` under ``out``. Returns the records of the files in ``lines``,
+    read back."""
+    land_files(lines, out, lambda new: dict(zip(("orders", "quarantine"), parse_landing(new))))
+    return landed(lines.sparkSession, out, "orders").join(lines.select("file_name").distinct(), "file_name", "left_semi")

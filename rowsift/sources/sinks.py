@@ -4,6 +4,8 @@ stay evidence."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsift.session import exists
@@ -52,12 +54,12 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     keeping whitespace; an empty field is NULL, a quoted empty field is ''."""
     schema = ", ".join(f"`{c}` string" for c in columns)
     # The writer leaves NULL unquoted-empty and quotes an empty string; a
-    # null marker that text never holds keeps the two apart on reading.
+    # null marker that no field holds keeps the two apart on reading.
     return (spark.read.schema(schema)
             .option("header", True)
             .option("escape", '"')
             .option("multiLine", True)
-            .option("nullValue", "\u0000")
+            .option("nullValue", uuid.uuid4().hex)
             .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

@@ -6,11 +6,12 @@ micro-batches; the state carried between them is, per key, the arrival time
 of its last kept row, held in a Parquet state table and pruned to keys kept
 within the last window.
 
-Each micro-batch is decided in rounds for all keys at once. A round keeps the
-earliest row of every key that comes more than ``window`` after the key's last
-kept row, a grouped minimum that is combined map-side; later rows within the
-window of it are dropped, and the few that are left go to the next round. Rounds
-are as many as a key has kept rows in the batch, however many rows it has.
+A row's successor is the first row of its key more than ``window`` later; the
+kept rows are those reached from a key's first one by going from successor to
+successor. All successors are looked up at once, within short stretches of
+time, so an order that is sent without pause is spread over many tasks. Then
+every round doubles the length of the jumps: a key with 30 kept rows in a
+micro-batch takes five rounds, however many rows it has.
 Outputs and state are written under the batch number and a commit marker last,
 so a replayed batch rewrites exactly the same folders and readers see committed
 batches only.
@@ -21,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsift import presets as P
@@ -30,6 +31,7 @@ from rowsift.sources.tables import ARRIVAL, RAW_COLUMNS, table_path
 from rowsift.streaming.sources import order_stream, run_once, table_stream
 
 WEEK_SECONDS = 7 * 24 * 3600
+STRETCHES = 256     # parts of a window in which successors are looked up
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
@@ -39,43 +41,62 @@ def arrival_micros(col: str = "ingested_at") -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(col))
 
 
-def _null_safe(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
-    cond = left[key[0]].eqNullSafe(right[key[0]])
-    for k in key[1:]:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
-def _due(rows: DataFrame, last: DataFrame, key: Sequence[str], window_us: int) -> DataFrame:
-    """The ``rows`` more than the window after their key's ``last_us``, if any."""
-    due = last["last_us"].isNull() | (rows["_us"] - last["last_us"] > window_us)
-    return rows.join(last, _null_safe(rows, last, key), "left").where(due).select(rows["*"])
+def successors(nodes: DataFrame, window_us: int) -> DataFrame:
+    """For each of the distinct ``nodes`` (``_key``, ``_us``) the time ``_next``
+    of its key's first node more than ``window_us`` later, where there is one."""
+    stretch = lambda at: F.floor(at / F.lit(max(1, window_us // STRETCHES))).alias("_stretch")
+    own = nodes.select("_key", "_us", F.col("_us").alias("_at"), F.lit(True).alias("_real"))
+    ends = nodes.select("_key", "_us", (F.col("_us") + window_us).alias("_at"), F.lit(False).alias("_real"))
+    placed = own.union(ends).select("*", stretch(F.col("_at")))
+    real = F.when(F.col("_real"), F.col("_at"))
+
+    # From the latest backwards: the last real node seen is the next one.
+    backwards = Window.partitionBy("_key", "_stretch").orderBy(F.desc("_at"), "_real").rowsBetween(Window.unboundedPreceding, 0)
+    within = placed.withColumn("_next", F.min(real).over(backwards)).where("not _real")
+    later = Window.partitionBy("_key").orderBy(F.desc("_stretch")).rowsBetween(Window.unboundedPreceding, -1)
+    beyond = placed.groupBy("_key", "_stretch").agg(F.min(real).alias("_first")).withColumn("_beyond", F.min("_first").over(later))
+    return (within.join(beyond, ["_key", "_stretch"]).select("_key", "_us", F.coalesce("_next", "_beyond").alias("_next"))
+                  .where("_next is not null"))
+
+
+def reached(starts: DataFrame, jumps: DataFrame) -> DataFrame:
+    """All nodes on the way from ``starts`` (``_key``, ``_us``) along ``jumps``
+    (``_key``, ``_us``, ``_next``), which get twice as long every round."""
+    found, on_the_way = starts, starts
+    while True:
+        jumps = jumps.checkpoint()
+        new = on_the_way.join(jumps, ["_key", "_us"]).select("_key", F.col("_next").alias("_us")).checkpoint()
+        if new.isEmpty():
+            return found
+        found, on_the_way = found.union(new), on_the_way.union(new)
+        onwards = jumps.select("_key", F.col("_us").alias("_next"), F.col("_next").alias("_far"))
+        jumps = jumps.join(onwards, ["_key", "_next"]).select("_key", "_us", F.col("_far").alias("_next"))
 
 
 def dedup_batch(batch: DataFrame, state: DataFrame | None, key: Sequence[str] = P.DUPLICATE_KEY,
                 window_seconds: int = WEEK_SECONDS, order: Sequence[str] = ARRIVAL) -> tuple[DataFrame, DataFrame]:
     """(kept rows, new state) for one micro-batch given the previous state
-    (``key`` columns and ``last_us``). Rows arrive in ``order``, time first. An empty batch leaves the state as it is."""
+    (``key`` columns and ``last_us``). Rows arrive in ``order``, time first. An
+    empty batch leaves the state as it is."""
     spark, columns, window_us = batch.sparkSession, batch.columns, window_seconds * 1_000_000
     ensure_checkpoint_dir(spark)
-    rows = batch.withColumn("_us", arrival_micros(order[0]))
-    if state is None:
-        state = spark.createDataFrame([], rows.select(*key).schema.add("last_us", "long"))
-    kept = rows.limit(0)
-    due = _due(rows, state, key, window_us)
-    while True:
-        whole = F.struct(*order, *[c for c in due.columns if c not in order])
-        first = due.groupBy(*key).agg(F.min(whole).alias("_row")).select("_row.*").select(*due.columns).checkpoint()
-        if first.isEmpty():
-            break
-        kept = kept.union(first)
-        last = first.select(*key, F.col("_us").alias("last_us"))
-        due = _due(due, last, key, window_us).checkpoint()
-    horizon = rows.agg(F.max("_us").alias("_max"))
-    merged = (state.union(kept.select(*key, "_us")).groupBy(*key).agg(F.max("last_us").alias("last_us"))
-                   .crossJoin(F.broadcast(horizon))
-                   .where(F.col("_max").isNull() | (F.col("last_us") >= F.col("_max") - window_us)).drop("_max"))
-    return kept.select(*columns), merged
+    # Of the rows of one instant only the first can be kept.
+    whole = F.struct(*order, *[c for c in columns if c not in order])
+    rows = batch.select(F.struct(*key).alias("_key"), arrival_micros(order[0]).alias("_us"), whole.alias("_row"), F.lit(False).alias("_past"))
+    if state is not None:
+        nothing = F.lit(None).cast(rows.schema["_row"].dataType)
+        rows = rows.union(state.select(F.struct(*key), "last_us", nothing, F.lit(True)))
+    nodes = rows.groupBy("_key", "_us").agg(F.min("_row").alias("_row"), F.max("_past").alias("_past")).checkpoint()
+
+    # A key goes on from its last kept row, or else starts with its first.
+    first = F.coalesce(F.max(F.when(F.col("_past"), F.col("_us"))), F.min("_us"))
+    starts = nodes.groupBy("_key").agg(first.alias("_us")).checkpoint()
+    on_the_way = reached(starts, successors(nodes.select("_key", "_us"), window_us))
+    kept = nodes.where("not _past").join(on_the_way, ["_key", "_us"], "left_semi").select("_row.*").select(*columns)
+    horizon = nodes.agg(F.max(F.when(F.col("_row").isNotNull(), F.col("_us"))).alias("_max"))
+    last = (on_the_way.groupBy("_key").agg(F.max("_us").alias("last_us")).crossJoin(F.broadcast(horizon))
+                      .where(F.col("_max").isNull() | (F.col("last_us") >= F.col("_max") - window_us)))
+    return kept, last.select("_key.*", "last_us")
 
 
 class DedupSink:
@@ -127,8 +148,8 @@ def streaming_dedup_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_dedup_orders_skew(spark: SparkSession, folder: str) -> DataFrame:
-    """The order messages of shops without re-sent ones. A stuck sender's order,
-    however often it comes, is one row per task and round."""
+    """The order messages of shops without re-sent ones. A stuck sender's order
+    may be any share of them."""
     out = job_dir(spark, "streaming_dedup_orders_skew", folder)
     return dedup_stream(table_stream(spark, table_path(folder, "order_feed")), f"{out}/dedup", f"{out}/_checkpoint",
                         order=("received_at", "message_id"))

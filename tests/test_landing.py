@@ -6,6 +6,7 @@ import os
 import pytest
 
 from rowsift.sources.landing import NULL_TOKENS, parse_landing
+from rowsift.sources.tables import ORDER_COLUMNS
 from tests.compare import data_dir
 
 
@@ -99,16 +100,49 @@ def test_reload_replaces_only_its_files(spark, tmp_path):
 
 
 def test_second_file_of_a_day_adds_rows(spark, tmp_path):
-    from rowsift.sources.landing import land
+    from rowsift.sources.landing import land, landed
     # Made-up order files of one day; the second has a very long quoted field.
     def lines(name, *fields):
         rows = [(name, 1, "h"), *[(name, i + 2, f + ",v" * 15) for i, f in enumerate(fields)]]
         return spark.createDataFrame(rows, "file_name string, line_no long, line string")
     out, day = str(tmp_path / "landed"), "landing/2024/01/10/"
-    stored = lambda: sorted((r["file_name"][-5:], r["order_id"][:3]) for r in spark.read.parquet(f"{out}/orders").collect())
+    stored = lambda: sorted((r["file_name"][-5:], r["order_id"][:3]) for r in landed(spark, out, "orders").collect())
     assert land(lines(f"{day}a.csv", "1", "2"), out).count() == 2
     long = land(lines(f"{day}b.csv", '"' + 'x""' * 50_000 + '"'), out).collect()
     assert [r["order_id"] for r in long] == ['x"' * 50_000]
     assert stored() == [("a.csv", "1"), ("a.csv", "2"), ("b.csv", 'x"x')]
     land(lines(f"{day}a.csv", "3"), out)
     assert stored() == [("a.csv", "3"), ("b.csv", 'x"x')]
+
+
+def test_landing_again_replaces_all_rows_of_a_file(spark, tmp_path):
+    """Of a file landed before nothing is left but its last landing."""
+    from rowsift.sources.headers import land_by_header
+    from rowsift.sources.landing import land, landed
+    # Made-up lines of two order files; each landing changes the first.
+    good, bad, standard = "1" + ",v" * 15, "only,three,fields", ",".join(ORDER_COLUMNS)
+    other = "channel," + standard
+
+    def lines(header, *texts):
+        rows = [("a.csv", 1, header), *[("a.csv", i + 2, t) for i, t in enumerate(texts)], ("b.csv", 1, other), ("b.csv", 2, "w," + good)]
+        return spark.createDataFrame(rows, "file_name string, line_no long, line string")
+
+    seen = lambda out, name: sorted((r["file_name"], r["line_no"]) for r in landed(spark, out, name).collect())
+    plain, named = str(tmp_path / "plain"), str(tmp_path / "named")
+    for texts, orders, malformed in (([good, bad], [2], [3]), ([bad], [], [2]), ([good, good], [2, 3], []), ([], [], [])):
+        land(lines(standard, *texts), plain)
+        assert seen(plain, "orders") == [("a.csv", n) for n in orders]
+        assert seen(plain, "quarantine") == [("a.csv", n) for n in malformed] + [("b.csv", 2)]
+        rows = land_by_header(lines(other, *["w," + t for t in texts]), named)
+        assert sorted((r["file_name"], r["line_no"]) for r in rows.collect()) == [("a.csv", n) for n in orders] + [("b.csv", 2)]
+    assert land(lines(standard).limit(0), str(tmp_path / "none")).count() == 0
+    land_by_header(lines(other, "w," + good), named)
+    assert land_by_header(lines(standard, good), named).count() == 1
+    assert seen(named, "orders") == [("b.csv", 2)]
+
+
+def test_line_of_many_fields(spark):
+    # Made-up lines of 100,000 fields, some of them quoted.
+    lines = [("a.csv", 2, ",".join(["v", '"x,y"'] * 50_000)), ("a.csv", 3, '"1"' + ",v" * 15)]
+    records, malformed = parse_landing(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+    assert [r["line_no"] for r in records.collect()] == [3] and [r["line_no"] for r in malformed.collect()] == [2]

@@ -8,14 +8,14 @@ from rowsift.sources.sinks import create_table_if_absent, read_csv, read_csv_tex
 
 def test_csv_round_trip(spark, tmp_path):
     # Made-up names and values for the test.
-    rows = [("  Ann  ", "a,b", None, "N/A"), ("\tBo", 'say "hi"', "", "none"), ("Cy\nDee", "x", " ", "-")]
+    rows = [("  Ann  ", "a,b", None, "N/A"), ("\tBo", 'say "hi"', "", "none"), ("Cy\nDee", "x", " ", "-"), ("\0", "\0", "\\", None)]
     df = spark.createDataFrame(rows, "name string, note string, email string, phone string")
     path = str(tmp_path / "csv")
     write_csv(df, path)
     back = read_csv_text(spark, path, df.columns)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
     marked = {r["name"]: r["phone"] for r in read_csv(spark, path, df.columns).collect()}
-    assert marked == {"  Ann  ": None, "\tBo": "none", "Cy\nDee": "-"}
+    assert marked == {"  Ann  ": None, "\tBo": "none", "Cy\nDee": "-", "\0": None}
 
 
 def test_create_table_once(spark, tmp_path):
