@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowsift.functions import exact
+
 # Characters that Python's str.strip() treats as whitespace: ASCII controls
 # \t \n \v \f \r, the separators \x1c-\x1f, space, NEL, no-break space, and the
 # Unicode space separators, line and paragraph separators. As a set of
@@ -97,14 +99,6 @@ def leading_number(c: Column | str) -> Column:
     return F.when(c.isNotNull(), F.coalesce(_prefix(c, NUMBER_PREFIX).try_cast("double"), F.lit(0.0)))
 
 
-def leading_decimal(c: Column | str, precision: int = 24, scale: int = 6) -> Column:
-    """``leading_number`` as an exact decimal, for money arithmetic; NULL also
-    where the number does not fit the decimal."""
-    c = _col(c)
-    t, prefix = f"decimal({precision},{scale})", _prefix(c, NUMBER_PREFIX)
-    return F.when(c.isNotNull(), F.when(prefix == "", F.lit(0).cast(t)).otherwise(prefix.try_cast(t)))
-
-
 def leading_integer(c: Column | str) -> Column:
     """Audit reading of an integer: the leading ``[+-]?digits`` prefix; 0 when
     there is none; NULL when the value is NULL. ``2.5`` gives 2."""
@@ -124,11 +118,16 @@ def digits_only(c: Column | str) -> Column:
 
 
 def line_revenue(qty: Column | str, price: Column | str, discount: Column | str) -> Column:
-    """qty x price x (100 - discount) / 100, exact in decimals, rounded half up
-    to cents. Inputs are text read with the audit's leading-number rule. NULL
-    where a number or the result is too large for decimals."""
-    q, p, d = (leading_decimal(c) for c in (qty, price, discount))
-    return F.round(F.try_divide(F.try_multiply(F.try_multiply(q, p), F.lit(100) - d), F.lit(100)), 2)
+    """qty x price x (100 - discount) / 100 as an exact number
+    (``functions.exact``), rounded half up to cents. Inputs are text read with
+    the audit's leading-number rule."""
+    q, p, d = (exact.read(_prefix(_col(c), NUMBER_PREFIX)) for c in (qty, price, discount))
+    return exact.rounded(exact.times(exact.times(q, p), exact.minus(exact.whole(100), d)), places=2, power=-2)
+
+
+def revenue_gap(calculated: Column, stored: Column | str) -> Column:
+    """Exact difference of ``line_revenue`` and a stored figure, as a double."""
+    return F.abs(exact.to(exact.minus(calculated, exact.read(_prefix(_col(stored), NUMBER_PREFIX))), "double"))
 
 
 def line_revenue_float(qty: Column | str, price: Column | str, discount: Column | str) -> Column:

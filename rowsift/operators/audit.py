@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from rowsift import presets as P
 from rowsift.functions.numbers import half_up_pct
-from rowsift.functions.parsing import is_blank, leading_decimal, leading_number, line_revenue, line_revenue_float, strict_date
+from rowsift.functions import exact
+from rowsift.functions.parsing import is_blank, leading_number, line_revenue, line_revenue_float, revenue_gap, strict_date
 from rowsift.operators.lookup import member_column
 
 IDS = ["source_file", "line_no", "order_id", "customer_id"]
@@ -147,14 +148,14 @@ def audit_numbers(df: DataFrame) -> DataFrame:
 
 def revenue_columns(df: DataFrame) -> DataFrame:
     """Add ``calculated_revenue``, ``stored_revenue`` and ``discrepancy``. They
-    are exact in decimals; a row with larger numbers is computed in doubles."""
+    are exact; a row whose numbers have too many digits is computed in doubles."""
     inputs = ("quantity", "unit_price", "discount_pct")
-    calc, stored = line_revenue(*inputs), leading_decimal("revenue")
-    return df.withColumns({
-        "calculated_revenue": F.coalesce(calc.cast("double"), line_revenue_float(*inputs)),
-        "stored_revenue": leading_number("revenue"),
-        "_exact_gap": F.abs(F.try_subtract(calc, stored)).cast("double"),
-    }).withColumn("discrepancy", F.coalesce("_exact_gap", F.abs(F.col("calculated_revenue") - F.col("stored_revenue")))).drop("_exact_gap")
+    return (df.withColumn("_exact", line_revenue(*inputs)).withColumns({
+                "calculated_revenue": F.coalesce(exact.to(F.col("_exact"), "double"), line_revenue_float(*inputs)),
+                "stored_revenue": leading_number("revenue"),
+                "_gap": revenue_gap(F.col("_exact"), "revenue")})
+              .withColumn("discrepancy", F.coalesce("_gap", F.abs(F.col("calculated_revenue") - F.col("stored_revenue"))))
+              .drop("_exact", "_gap"))
 
 
 def line_revenues(df: DataFrame) -> DataFrame:
