@@ -191,11 +191,8 @@ FROM customer_master"""
 
 def price_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score each order's parsed price against the typical price of its
-    product (or category) learned from all orders of the table."""
+    product, learned from all orders of the table."""
     from rowsift.operators import anomaly
     df = _raw(spark, folder).withColumn("unit_price_num", num("unit_price"))
-    product = anomaly.fit(df, "unit_price_num", ["category", "product_name"])
-    category = anomaly.fit(df, "unit_price_num", ["category"])
-    scored = anomaly.score(df.select("source_file", "line_no", "order_id", "category", "product_name",
-                                     "unit_price_num"), "unit_price_num", product, category)
-    return scored
+    orders = df.select("source_file", "line_no", "order_id", "category", "product_name", "unit_price_num")
+    return anomaly.score(orders, "unit_price_num", anomaly.fit(df, "unit_price_num"))
