@@ -20,10 +20,12 @@ import re
 from collections.abc import Iterable, Iterator
 from zlib import crc32
 
+import numpy as np
 import pandas as pd
-import xxhash
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowsift.llm.storage import stored
 
@@ -31,14 +33,18 @@ RUN = 3              # sentences in a run, at least
 LEAST_WORDS = 30     # words in a run, at least; fewer are often alike by chance
 CUT_WORDS = 10       # any so many words of one sentence have a cut after one of them
 
+RUNS_AT_ONCE = 50_000   # runs in a batch that a task returns
+
+_BASE, _MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9    # odd, so that they can be undone
 _SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]*")
 _WORD = re.compile(r"\S+\s*")
 
 
-def cuts(words: list[str]) -> Iterator[int]:
-    """Numbers of words before each cut: of any ``CUT_WORDS`` words on end, the
-    one with the smallest hash (the last of equal ones) ends a part."""
-    keys, least = [crc32(word.encode("utf-8", "surrogatepass")) for word in words], -1
+def cuts(keys: list[int]) -> Iterator[int]:
+    """Numbers of words before each cut, from the words' hashes: of any
+    ``CUT_WORDS`` words on end, the one with the smallest hash (the last of equal
+    ones) ends a part."""
+    least = -1
     for last in range(CUT_WORDS - 1, len(keys)):
         first = last - CUT_WORDS + 1
         if least < first:
@@ -50,21 +56,21 @@ def cuts(words: list[str]) -> Iterator[int]:
         yield least + 1
 
 
-def sentences(text: str) -> Iterator[tuple[int, int, list[str]]]:
-    """Sentences with a word, long ones in parts: start, end and words."""
+def sentences(text: str) -> Iterator[tuple[int, int, list[int]]]:
+    """Sentences with a word, long ones in parts: start, end and word hashes."""
     for m in _SENTENCE.finditer(text):
-        words = m[0].split()
-        if len(words) < CUT_WORDS:
-            if words:
-                yield m.start(), m.end(), words
+        keys = [crc32(word.encode()) for word in m[0].split()]
+        if len(keys) < CUT_WORDS:
+            if keys:
+                yield m.start(), m.end(), keys
             continue
         starts, done = [word.start() for word in _WORD.finditer(text, m.start(), m.end())], 0
         starts[0] = m.start()
-        for cut in cuts(words):
-            if cut < len(words):
-                yield starts[done], starts[cut], words[done:cut]
+        for cut in cuts(keys):
+            if cut < len(keys):
+                yield starts[done], starts[cut], keys[done:cut]
                 done = cut
-        yield starts[done], m.end(), words[done:]
+        yield starts[done], m.end(), keys[done:]
 
 
 def sentence_runs(text: str) -> Iterator[tuple[int, int, int]]:
@@ -72,19 +78,57 @@ def sentence_runs(text: str) -> Iterator[tuple[int, int, int]]:
     every sentence and up to every sentence: start, end, and a hash of the words."""
     own, last, count = list(sentences(text)), 0, 0
     ends = []
-    for first, (*_, words) in enumerate(own):
+    for first, (*_, keys) in enumerate(own):
         while last < len(own) and (last < first + RUN or count < LEAST_WORDS):
             count += len(own[last][2])
             last += 1
         if last < first + RUN or count < LEAST_WORDS:
             break
         ends.append(last)
-        count -= len(words)
+        count -= len(keys)
+    if not ends:
+        return
+    # A run's hash is a polynomial in its words' hashes: the difference of two
+    # sums over the text, moved to the run's start. All is modulo 2 ** 64.
+    keys = np.fromiter((key for *_, keys in own for key in keys), np.uint64)
+    before = np.cumsum([0, *(len(keys) for *_, keys in own)])
+    mixed = (keys + np.uint64(1)) * np.uint64(_MIX)
+    mixed ^= mixed >> np.uint64(31)
+    powers, back = (np.cumprod(np.full(len(keys) + 1, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed * powers[:-1])])[before].tolist()
+    back = back[before].tolist()
     # Up to an end before the next start's own, this start is the nearest.
     for first, (end, following) in enumerate(zip(ends, [*ends[1:], len(own) + 1])):
         for last in range(end, max(end + 1, following)):
-            joined = " ".join(" ".join(words) for *_, words in own[first:last])
-            yield own[first][0], own[last - 1][1], xxhash.xxh64_intdigest(joined.encode("utf-8", "surrogatepass")) - (1 << 63)
+            run = (sums[last] - sums[first]) * back[first] % (1 << 64)
+            yield own[first][0], own[last - 1][1], run - (1 << 63)
+
+
+def runs_of_documents(docs: DataFrame) -> DataFrame:
+    """All runs of the ``text`` of ``docs``: its other columns with ``start``,
+    ``end`` and ``run``, in batches of bounded size."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text")
+            others = batch.drop_columns(["text"])
+            rows: tuple[list, ...] = ([], [], [], [])
+            for place, text in enumerate(texts):
+                for run in sentence_runs(text.as_py()):
+                    for column, value in zip(rows, (place, *run)):
+                        column.append(value)
+                    if len(rows[0]) == RUNS_AT_ONCE:
+                        yield together(others, rows)
+                        rows = ([], [], [], [])
+            yield together(others, rows)
+
+    def together(others: pa.RecordBatch, rows: tuple[list, ...]) -> pa.RecordBatch:
+        place, start, end, run = rows
+        columns = [c.take(pa.array(place, pa.int64())) for c in others.columns]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(run, pa.int64())],
+                                          names=[*others.schema.names, "start", "end", "run"])
+
+    schema = StructType([f for f in docs.schema if f.name != "text"]).add("start", "integer").add("end", "integer").add("run", "long")
+    return docs.mapInArrow(found, schema)
 
 
 def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -107,12 +151,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Null and empty texts have no passages. Rows with equal ids and texts are
     one document; documents without an id count as coming last.
     """
-    @F.pandas_udf("array<struct<start:int,end:int,run:long>>")
-    def runs_of(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: [dict(zip(("start", "end", "run"), run)) for run in sentence_runs(text)])
-
-    runs = stored(docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"),
-                              F.inline(runs_of(F.coalesce(text_col, F.lit(""))))), "runs")
+    runs = stored(runs_of_documents(docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"),
+                                                F.coalesce(text_col, F.lit("")).alias("text"))), "runs")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "start")
     # Nearly all runs are found once: only their hashes are shuffled.
     repeated = stored(runs.groupBy("run").count().where("count > 1").select("run"), "repeated-runs")

@@ -64,3 +64,30 @@ def test_odd_rows(spark):
     rows = ps.repeated_passages(twice).collect()
     assert {r["doc_id"] for r in rows} <= {None, 4} and any(r["doc_id"] is None and 4 in r["first_doc_ids"] for r in rows)
     assert ps.repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_equal_runs_have_equal_hashes():
+    """Runs hash alike exactly if their words are the same."""
+    rng = random.Random(13)
+    # Few words, so that many runs nearly agree.
+    text = " ".join(rng.choice(["oak", "elm", "ash."]) for _ in range(4000))
+    words, hashes = {}, {}
+    for start, end, run in ps.sentence_runs(text + " " + text):
+        own = tuple((text + " " + text)[start:end].split())
+        assert words.setdefault(run, own) == own and hashes.setdefault(own, run) == run
+    assert len(words) > 500
+
+
+def test_repeats_equal_brute_force(spark, monkeypatch):
+    """All documents together, with batches so small that texts span several."""
+    monkeypatch.setattr(ps, "RUNS_AT_ONCE", 7)
+    rng = random.Random(14)
+    shared = [prose(rng, 60) for _ in range(5)]
+    texts = [" ".join(rng.sample([prose(rng, 50), prose(rng, 40), *rng.sample(shared, 2)], 4)) for _ in range(30)]
+    seen, expected = {}, {}
+    for i, text in enumerate(texts):
+        for start, end, _ in sorted(ps.sentence_runs(text)):
+            if seen.setdefault(tuple(text[start:end].split()), (i, start)) != (i, start):
+                expected.setdefault(i, []).append((start, end))
+    found = {r["doc_id"]: [tuple(s) for s in r["passages"]] for r in ps.repeated_passages(documents(spark, texts)).collect()}
+    assert found == {i: ps.merged(spans) for i, spans in expected.items()} and len(found) > 20
