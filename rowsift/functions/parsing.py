@@ -117,6 +117,21 @@ def digits_only(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"[^0-9]", "")
 
 
+def usual_number(c: Column | str) -> Column:
+    """The audit's leading number as a decimal if it has at most seven whole
+    digits and three decimals, else NULL. Products of three such numbers fit a
+    decimal without any rounding."""
+    prefix = _prefix(_col(c), NUMBER_PREFIX)
+    return F.when(prefix.rlike(r"^[+-]?[0-9]{0,7}(?:\.[0-9]{0,3})?\z"),
+                  F.coalesce(prefix.try_cast("decimal(10,3)"), F.lit(0).cast("decimal(10,3)")))
+
+
+def usual_revenue(qty: Column | str, price: Column | str, discount: Column | str) -> Column:
+    """``line_revenue`` of usual numbers, as a decimal."""
+    q, p, d = (usual_number(c) for c in (qty, price, discount))
+    return F.round(q * p * (F.lit(100).cast("decimal(3,0)") - d) * F.lit("0.01").cast("decimal(2,2)"), 2)
+
+
 def line_revenue(qty: Column | str, price: Column | str, discount: Column | str) -> Column:
     """qty x price x (100 - discount) / 100 as an exact number
     (``functions.exact``), rounded half up to cents. Inputs are text read with

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rowsift import presets as P
 from rowsift.functions.numbers import half_up_pct
 from rowsift.functions import exact
-from rowsift.functions.parsing import is_blank, leading_number, line_revenue, line_revenue_float, revenue_gap, strict_date
+from rowsift.functions.parsing import is_blank, leading_number, line_revenue, line_revenue_float, revenue_gap, strict_date, usual_number, usual_revenue
 from rowsift.operators.lookup import member_column
 
 IDS = ["source_file", "line_no", "order_id", "customer_id"]
@@ -148,14 +148,15 @@ def audit_numbers(df: DataFrame) -> DataFrame:
 
 def revenue_columns(df: DataFrame) -> DataFrame:
     """Add ``calculated_revenue``, ``stored_revenue`` and ``discrepancy``. They
-    are exact; a row whose numbers have too many digits is computed in doubles."""
+    are exact: plain decimals hold numbers of usual length, and exact numbers
+    the others. A row with too many digits even for these is computed in doubles."""
     inputs = ("quantity", "unit_price", "discount_pct")
-    return (df.withColumn("_exact", line_revenue(*inputs)).withColumns({
-                "calculated_revenue": F.coalesce(exact.to(F.col("_exact"), "double"), line_revenue_float(*inputs)),
-                "stored_revenue": leading_number("revenue"),
-                "_gap": revenue_gap(F.col("_exact"), "revenue")})
-              .withColumn("discrepancy", F.coalesce("_gap", F.abs(F.col("calculated_revenue") - F.col("stored_revenue"))))
-              .drop("_exact", "_gap"))
+    usual, longer, rough = usual_revenue(*inputs), line_revenue(*inputs), line_revenue_float(*inputs)
+    return df.withColumns({
+        "calculated_revenue": F.coalesce(usual.cast("double"), exact.to(longer, "double"), rough),
+        "stored_revenue": leading_number("revenue"),
+        "discrepancy": F.coalesce(F.abs(usual - usual_number("revenue")).cast("double"), revenue_gap(longer, "revenue"),
+                                  F.abs(rough - leading_number("revenue")))})
 
 
 def line_revenues(df: DataFrame) -> DataFrame:

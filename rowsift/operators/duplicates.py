@@ -24,10 +24,14 @@ def exact_copies(df: DataFrame, columns: Sequence[str], show: Sequence[str], cou
 
 def key_versions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys occurring more than once, with how many distinct whole rows
-    (versions) they show."""
-    return (df.groupBy(*keys)
-              .agg(F.count("*").alias("occurrences"), F.count_distinct(whole_row(df.columns)).alias("versions"))
-              .where(F.col("occurrences") > 1))
+    (versions) they show. Keys are counted first: whole rows are compared only
+    where a key is repeated, and as long as the repeated keys are few enough
+    for Spark to broadcast them, no other row is shuffled."""
+    repeated = df.groupBy(*keys).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
+    wanted = repeated.select("occurrences", *[F.col(k).alias(f"_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return (df.join(wanted, same).groupBy(*keys)
+              .agg(F.first("occurrences").alias("occurrences"), F.count_distinct(whole_row(df.columns)).alias("versions")))
 
 
 def near_duplicates(df: DataFrame, normalized: dict[str, Column], raw_key: Sequence[str]) -> DataFrame:

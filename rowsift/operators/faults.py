@@ -2,18 +2,20 @@
 
 Every injector keeps all input rows and adds one column saying what it did.
 Hits are decided per row by ``functions.selectors`` from the row key, the
-seed and the fault name, so an injector is a single projection (or, for
-copies, a union) with no shuffle, and its output does not depend on
-partitioning. Rates are shares of rows, met within sampling error.
+seed and the fault name, so an injector is a single pass with no shuffle, and
+its output does not depend on partitioning. Rates are shares of rows, met within sampling error.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsift import presets as P
 from rowsift.functions.parsing import ISO_DAY
 from rowsift.functions.selectors import integer_between, pick, shuffle_key, uniform
 from rowsift.operators.lookup import map_column
@@ -69,13 +71,11 @@ def inject_duplicates(df: DataFrame, seed: int, rate: float = 0.015, samples: in
     """Append, for each of ``samples`` independent samples, one exact copy of
     every sampled row; originals carry ``injected`` false. With
     ``copy_column``, also number the copies by sample (0 for originals)."""
-    def tag(d: DataFrame, s: int) -> DataFrame:
-        d = d.withColumn("injected", F.lit(s > 0))
-        return d.withColumn(copy_column, F.lit(s)) if copy_column else d
-    out = tag(df, 0)
-    for s in range(1, samples + 1):
-        out = out.unionByName(tag(df.where(uniform(seed, f"duplicate{s}", key) < rate), s))
-    return out
+    number = copy_column or "_copy_number"
+    hits = [F.when(uniform(seed, f"duplicate{s}", key) < rate, s) for s in range(1, samples + 1)]
+    out = df.select("*", F.explode(F.array_compact(F.array(F.lit(0), *hits))).alias(number))
+    out = out.select(*df.columns, (F.col(number) > 0).alias("injected"), number)
+    return out if copy_column else out.drop(number)
 
 
 def inject_bad_values(df: DataFrame, seed: int, specs: dict[str, tuple[float, Sequence[str | Column]]] | None = None,
@@ -185,7 +185,8 @@ def corrupt_orders(clean: DataFrame, codes: DataFrame, seed: int = 42, key: Sequ
     variants, price faults, zero quantities, early ships, ' units', future
     orders, padded names, placeholder customers, bad discounts, and a seeded
     order. Adds ``_copy`` (0 for originals) and one boolean column per fault
-    in ``FAULT_CODES`` named ``fault_<name>``."""
+    in ``FAULT_CODES`` named ``fault_<name>``: true where the fault was made and
+    no later one undid it."""
     cols = clean.columns
     df = inject_nulls(clean, seed, key=key)
     df = inject_duplicates(df, seed, key=key, copy_column="_copy").drop("injected")
@@ -210,19 +211,24 @@ def corrupt_orders(clean: DataFrame, codes: DataFrame, seed: int = 42, key: Sequ
     df = inject_orphan_customers(df, seed, key=key).withColumnRenamed("injected", "_orphan")
     df = inject_bad_values(df, seed, {"discount_pct": (0.014, BAD_DISCOUNTS)}, key=key) \
         .withColumnRenamed("injected_columns", "_discount")
-    df = only_originals(df, touched, df)
+    # A copy meets the faults of its original, so it shows whether these made
+    # the original another order.
+    parted = reduce(or_, [~F.col(c).eqNullSafe(F.col(f"_was_{c}")) for c in touched if c in P.DUPLICATE_KEY])
+    df = only_originals(df.withColumn("_parted", parted), touched, df)
+    # Later faults may overwrite a cell: a mark needs its own value to be there.
+    nulled = lambda c: (F.col("nulled_column") == c) & F.col(c).isNull()
     marks = {
-        "null_email": F.col("nulled_column") == "email",
-        "null_customer_id": F.col("nulled_column") == "customer_id",
-        "null_phone": F.col("nulled_column") == "phone",
-        "null_province": F.col("nulled_column") == "province",
-        "duplicate_copy": F.col("_copy") > 0,
+        "null_email": nulled("email"),
+        "null_customer_id": nulled("customer_id"),
+        "null_phone": nulled("phone"),
+        "null_province": nulled("province"),
+        "duplicate_copy": (F.col("_copy") > 0) & ~F.col("_parted"),
         "bad_email": orig & F.col("_values").contains("email"),
         "bad_phone": orig & F.col("_values").contains("phone"),
         "province_variant": orig & F.col("_variant"),
         "negative_price": orig & (F.col("price_fault") == "NEGATIVE"),
         "huge_price": orig & (F.col("price_fault") == "HUGE"),
-        "zero_quantity": orig & (F.col("_zero") != ""),
+        "zero_quantity": orig & (F.col("_zero") != "") & (F.col("quantity") == "0"),
         "units_quantity": orig & F.col("_affix").contains("quantity"),
         "ship_early": orig & F.col("date_fault").isin("SHIP_EARLY", "BOTH"),
         "future_order": orig & F.col("date_fault").isin("FUTURE_ORDER", "BOTH"),
@@ -252,9 +258,7 @@ def recall_report(flagged: DataFrame) -> DataFrame:
     for i, (name, code) in enumerate(FAULT_CODES):
         hit = F.col(f"fault_{name}")
         aggs.append(F.count_if(hit).alias(f"n{i}"))
-        if code == "DUPLICATE":
-            aggs.append(F.count_if(has_code("_issues", code)).alias(f"d{i}"))
-        elif code:
+        if code:
             aggs.append(F.count_if(hit & has_code("_issues", code)).alias(f"d{i}"))
         else:
             aggs.append(F.lit(None).cast("long").alias(f"d{i}"))

@@ -42,15 +42,19 @@ def quarantined_rows(flagged: DataFrame, ids: Sequence[str] = ("source_file", "l
         *ids, "_issues", "_severity", *P.SHADOW_COLUMNS, "order_id", "customer_id")
 
 
-def remediated_rows(flagged: DataFrame, ids: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
-    """Kept rows, repaired: province standardised where possible, name
-    stripped, quantity as its first run of digits. Other values unchanged."""
-    fixed = {
+def repairs() -> dict[str, Column]:
+    """The repaired columns of a flagged row: province standardised where
+    possible, name stripped, quantity as its first run of digits."""
+    return {
         "province": F.coalesce(F.col("_province_std"), F.col("province")),
         "customer_name": strip("customer_name"),
         "quantity": first_digits("quantity"),
     }
-    return flagged.where(kept(flagged)).withColumns(fixed).select(*ids, *ORDER_COLUMNS)
+
+
+def remediated_rows(flagged: DataFrame, ids: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
+    """Kept rows, repaired. Other values unchanged."""
+    return flagged.where(kept(flagged)).withColumns(repairs()).select(*ids, *ORDER_COLUMNS)
 
 
 def remediation_summary(flagged: DataFrame) -> DataFrame:
@@ -65,27 +69,26 @@ def remediation_summary(flagged: DataFrame) -> DataFrame:
     return agg.withColumn("retention_pct", score(F.col("kept_rows"), F.col("total_rows")))
 
 
-def before_after(flagged: DataFrame, remediated: DataFrame) -> DataFrame:
-    """Five quality measures before and after remediation, both measured."""
-    null_cells = sum((F.count_if(F.col(c).isNull()) for c in P.REQUIRED_COLUMNS), F.lit(0))
-    before = flagged.agg(
-        F.count("*").alias("b0"), null_cells.alias("b1"),
+def before_after(flagged: DataFrame) -> DataFrame:
+    """Five quality measures before and after remediation, both measured, in
+    one aggregate: what remediation leaves is the kept rows with their repairs."""
+    stays, fixed = kept(flagged), repairs()
+    repaired = {c: fixed.get(c, F.col(c)) for c in P.REQUIRED_COLUMNS + P.DUPLICATE_KEY}
+    price, od, sd = num("unit_price"), strict_date("order_date"), strict_date("ship_date")
+    count = lambda conditions: sum(map(F.count_if, conditions), F.lit(0))
+    both = flagged.agg(
+        F.count("*").alias("b0"), count(F.col(c).isNull() for c in P.REQUIRED_COLUMNS).alias("b1"),
         F.count_if(has_code("_issues", "DUPLICATE")).alias("b2"),
         F.count_if(has_code("_issues", "INVALID_PRICE")).alias("b3"),
-        (F.count_if(has_code("_issues", "FUTURE_DATE")) + F.count_if(has_code("_issues", "SHIP_BEFORE_ORDER"))).alias("b4"))
-    r = remediated.select(*P.REQUIRED_COLUMNS, "ship_date", "unit_price", "quantity")
-    price = num("unit_price")
-    od, sd = strict_date("order_date"), strict_date("ship_date")
-    after = r.agg(
-        F.count("*").alias("a0"), null_cells.alias("a1"),
-        F.count_distinct(F.struct(*[F.col(c).cast("string") for c in P.DUPLICATE_KEY])).alias("_keys"),
-        F.count_if(price <= 0).alias("a3"),
-        (F.count_if(od > F.lit(P.CUTOFF)) + F.count_if(sd < od)).alias("a4"))
-    after = after.withColumn("a2", F.col("a0") - F.col("_keys"))
+        count(has_code("_issues", code) for code in ("FUTURE_DATE", "SHIP_BEFORE_ORDER")).alias("b4"),
+        F.count_if(stays).alias("a0"), count(stays & repaired[c].isNull() for c in P.REQUIRED_COLUMNS).alias("a1"),
+        F.count_distinct(F.when(stays, F.struct(*[repaired[c].cast("string") for c in P.DUPLICATE_KEY]))).alias("_keys"),
+        F.count_if(stays & (price <= 0)).alias("a3"), count((stays & (od > F.lit(P.CUTOFF)), stays & (sd < od))).alias("a4"))
+    both = both.withColumn("a2", F.col("a0") - F.col("_keys"))
     names = ["Total Records", "Missing Values", "Duplicates", "Invalid Prices", "Date Errors"]
     rows = [F.struct(F.lit(m).alias("metric"), F.col(f"b{i}").cast("long").alias("before"),
                      F.col(f"a{i}").cast("long").alias("after")) for i, m in enumerate(names)]
-    return before.crossJoin(after).select(F.inline(F.array(*rows)))
+    return both.select(F.inline(F.array(*rows)))
 
 
 def audit_valid(cutoff: str = P.CUTOFF_TEXT) -> Column:

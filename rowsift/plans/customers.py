@@ -76,14 +76,18 @@ def normalized_email(col: str = "email"):
     return F.lower(strip(col))
 
 
+def _people(customers: DataFrame) -> DataFrame:
+    """Customers but for the guest account, whose orders come from many people."""
+    return customers.where(F.col("customer_id") != P.GUEST_ACCOUNT)
+
+
 def customer_email_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Order rows whose customer is in the customer master with an email, but
     whose email matches none of that customer's master emails once both are
-    stripped and lower-cased. NULL emails are not compared. The anti-join is
-    on (customer, email), a key spread over guest-checkout emails even for
-    the house account; the master email shown is the smallest one."""
+    stripped and lower-cased. NULL emails are not compared, nor are orders of
+    the guest account; the master email shown is the smallest one."""
     from rowsift.sources.tables import read_raw_orders
-    cm = read_customer_master(spark, folder).where(F.col("email").isNotNull())
+    cm = _people(read_customer_master(spark, folder)).where(F.col("email").isNotNull())
     master = cm.select("customer_id", normalized_email().alias("_ne")).distinct()
     shown = cm.groupBy("customer_id").agg(F.min("email").alias("master_email"))
     orders = (read_raw_orders(spark, folder, position=False).where(F.col("email").isNotNull())
@@ -95,7 +99,8 @@ def customer_email_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CUSTOMER_EMAIL_MISMATCHES_SQL = f"""
-WITH m AS (SELECT DISTINCT customer_id, email, lower({S.strip('email')}) AS ne FROM customer_master WHERE email IS NOT NULL),
+WITH m AS (SELECT DISTINCT customer_id, email, lower({S.strip('email')}) AS ne FROM customer_master
+      WHERE email IS NOT NULL AND customer_id <> '{P.GUEST_ACCOUNT}'),
 o AS (SELECT *, lower({S.strip('email')}) AS ne FROM raw_orders
       WHERE email IS NOT NULL AND customer_id IN (SELECT customer_id FROM m))
 SELECT source_file, line_no, order_id, customer_id, email AS order_email,
@@ -116,11 +121,11 @@ def _standard_province(df: DataFrame, codes: DataFrame) -> DataFrame:
 def customer_province_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Order rows whose customer is in the customer master with a province,
     but whose standardised province matches none of that customer's
-    standardised master provinces. NULL provinces are not compared; the
-    master province shown is the smallest raw one."""
+    standardised master provinces. NULL provinces are not compared, nor are
+    orders of the guest account; the master province shown is the smallest raw one."""
     from rowsift.sources.tables import read_province_codes, read_raw_orders
     codes = read_province_codes(spark, folder)
-    cm = _standard_province(read_customer_master(spark, folder).where(F.col("province").isNotNull()), codes)
+    cm = _standard_province(_people(read_customer_master(spark, folder)).where(F.col("province").isNotNull()), codes)
     master = cm.select("customer_id", "_np").distinct()
     shown = cm.groupBy("customer_id").agg(F.min("province").alias("master_province"))
     orders = _standard_province(read_raw_orders(spark, folder, position=False).where(F.col("province").isNotNull()), codes)
@@ -133,7 +138,8 @@ def customer_province_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 CUSTOMER_PROVINCE_MISMATCHES_SQL = f"""
 WITH rmap AS (SELECT DISTINCT alias, canonical FROM province_codes WHERE in_row_rules OR alias = canonical),
 m AS (SELECT DISTINCT c.customer_id, c.province, coalesce(r.canonical, {S.strip('c.province')}) AS np
-      FROM customer_master c LEFT JOIN rmap r ON r.alias = {S.strip('c.province')} WHERE c.province IS NOT NULL),
+      FROM customer_master c LEFT JOIN rmap r ON r.alias = {S.strip('c.province')}
+      WHERE c.province IS NOT NULL AND c.customer_id <> '{P.GUEST_ACCOUNT}'),
 o AS (SELECT x.*, coalesce(r.canonical, {S.strip('x.province')}) AS np
       FROM raw_orders x LEFT JOIN rmap r ON r.alias = {S.strip('x.province')}
       WHERE x.province IS NOT NULL AND x.customer_id IN (SELECT customer_id FROM m))

@@ -72,8 +72,7 @@ def quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def before_after_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    flagged = flagged_orders(spark, folder)
-    return R.before_after(flagged, R.remediated_rows(flagged))
+    return R.before_after(flagged_orders(spark, folder))
 
 
 def missing_profile(spark: SparkSession, folder: str) -> DataFrame:

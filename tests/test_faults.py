@@ -83,3 +83,14 @@ def test_variants_are_known_aliases(raw, codes):
     out = FI.inject_province_variants(raw, codes, 7).where("injected")
     aliases = {r["alias"] for r in codes.where("in_row_rules AND alias <> canonical").collect()}
     assert {r["province"] for r in out.select("province").distinct().collect()} <= aliases
+
+
+def test_every_surviving_fault_is_caught(spark, codes):
+    """Faults that later ones overwrite are not held against the rules."""
+    from rowsift.operators.validation import flag_orders
+    from rowsift.plans.faults import rule_recall
+    from rowsift.sources.tables import ARRIVAL_TOTAL
+    flagged = flag_orders(read_raw_orders(spark, data_dir("sf0.01")), codes, ARRIVAL_TOTAL)
+    found = {r["fault"]: r for r in rule_recall(flagged.where("_issues = ''").select(*RAW_COLUMNS), codes).collect()}
+    assert {name for name, code in FI.FAULT_CODES if code} == {name for name, r in found.items() if r["recall"] == 1.0}
+    assert min(r["injected_rows"] for r in found.values()) > 0
