@@ -32,6 +32,9 @@ RULES = (
 MOST_BAD = 0.3      # share of bad pages above which a host is blocked
 DEVIATIONS = 1.645  # lower bound: so many posterior deviations below the mean
 LEVELS = ("suffix", "domain", "host")
+#: Common suffixes of two labels, under which others register their domains.
+TWO_LABEL_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn", "com.mx",
+                      "com.sg", "com.tr", "com.tw", "gov.uk", "ne.jp", "net.au", "or.jp", "org.au", "org.uk")
 
 
 def url_host(url: Column) -> Column:
@@ -60,11 +63,12 @@ def host_reputations(pages: DataFrame) -> DataFrame:
     """Reputation of every host in ``pages`` (``host``, and ``bad``: 1, 0 or
     null where unlabelled): ``pages``, ``bad_pages``, ``rate`` (posterior mean)
     and ``lower_bound``. Hosts without labelled pages get what their domain
-    suggests. A registered domain is the last two labels of a name."""
+    suggests. A registered domain is its suffix and one label more."""
     named = pages.select(F.coalesce("host", F.lit("")).alias("host"), "bad").groupBy("host").agg(
         F.count("bad").alias("pages"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad_pages"))
-    level = stored(named.withColumn("domain", F.substring_index("host", ".", -2))
-                        .withColumn("suffix", F.substring_index("host", ".", -1)), "host-counts")
+    last = lambda labels: F.substring_index("host", ".", -labels)
+    long = last(2).isin(*TWO_LABEL_SUFFIXES)
+    level = stored(named.withColumns({"domain": F.when(long, last(3)).otherwise(last(2)), "suffix": F.when(long, last(2)).otherwise(last(1))}), "host-counts")
     overall = level.agg(F.sum("bad_pages") / F.greatest(F.sum("pages"), F.lit(1))).first()[0] or 0.0
     parents, above = None, []
     for name in LEVELS:

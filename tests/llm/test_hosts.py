@@ -27,3 +27,12 @@ def test_bad_hosts_are_blocked_and_small_samples_shrunk(spark):
     blocked = {h for h, r in rows.items() if r["lower_bound"] > hosts.MOST_BAD}
     assert {h for h, p in rates.items() if p > 0.5} <= blocked and not any("good" in h for h in blocked)
     assert 0.05 < rows["once.good1.org"]["rate"] < 0.8 and rows["new.farm.org"]["rate"] > 0.6 > 0.2 > rows["new.good1.org"]["rate"]
+
+
+def test_domains_under_suffixes_of_two_labels(spark):
+    """A bad domain under co.uk says nothing much about its neighbours."""
+    # Made-up outcomes: bad pages on one domain, good ones on another.
+    rows = [(f"h{i % 4}.spam.co.uk", 1) for i in range(60)] + [(f"h{i % 4}.fine.co.uk", 0) for i in range(60)]
+    rows += [("new.spam.co.uk", None), ("new.fine.co.uk", None), ("co.uk", None)]
+    found = {r["host"]: r["rate"] for r in hosts.host_reputations(spark.createDataFrame(rows, "host string, bad int")).collect()}
+    assert found["new.spam.co.uk"] > 0.7 and found["new.fine.co.uk"] < 0.3 and 0.3 < found["co.uk"] < 0.7
