@@ -57,6 +57,20 @@ def remediated_rows(flagged: DataFrame, ids: Sequence[str] = ("source_file", "li
     return flagged.where(kept(flagged)).withColumns(repairs()).select(*ids, *ORDER_COLUMNS)
 
 
+def audit_trail(flagged: DataFrame, ids: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
+    """What remediation does to ``flagged`` rows: one row per removed row, with
+    the ``reason`` (issue codes), and one per changed cell of a kept row, with
+    its ``column_name``, ``old_value`` and ``new_value``."""
+    reasons = F.concat_ws("|", *[F.when(has_code("_issues", c), c) for c in P.QUARANTINE_CODES])
+    nothing = F.lit(None).cast("string")
+    entry = lambda *values: F.struct(*[v.alias(n) for v, n in zip(values, ("action", "column_name", "old_value", "new_value", "reason"))])
+    removed = entry(F.lit("removed"), nothing, nothing, nothing, F.when(F.col("_duplicate"), "DUPLICATE").otherwise(reasons))
+    cells = [(c, F.col(c), new.cast("string")) for c, new in repairs().items()]
+    changed = [F.when(~old.eqNullSafe(new), entry(F.lit("changed"), F.lit(c), old, new, nothing)) for c, old, new in cells]
+    entries = F.when(kept(flagged), F.array_compact(F.array(*changed))).otherwise(F.array(removed))
+    return flagged.select(*ids, F.inline(entries))
+
+
 def remediation_summary(flagged: DataFrame) -> DataFrame:
     """One row: rows in, after deduplication, quarantined and kept, with the
     retention percentage (half to even). Kept and quarantined are counted

@@ -66,6 +66,15 @@ def remediated_rows(spark: SparkSession, folder: str) -> DataFrame:
     return overwrite_table(R.remediated_rows(flagged_orders(spark, folder)), f"{job_dir(spark, 'remediated_rows', folder)}/remediated")
 
 
+def remediation_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the repaired orders and, beside them, the trail of every removed
+    row and changed cell, which is returned."""
+    out = job_dir(spark, "remediation_audit_trail", folder)
+    flagged = overwrite_table(flagged_orders(spark, folder).drop(*POSITION), f"{out}/flagged")
+    overwrite_table(R.remediated_rows(flagged), f"{out}/remediated")
+    return overwrite_table(R.audit_trail(flagged), f"{out}/trail")
+
+
 def quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Store the orders set aside for review and return them."""
     return overwrite_table(R.quarantined_rows(flagged_orders(spark, folder)), f"{job_dir(spark, 'quarantined_rows', folder)}/quarantined")
@@ -172,6 +181,17 @@ SELECT source_file, line_no, order_id, customer_id, {S.strip('customer_name')} A
        sales_rep, revenue
 FROM marked WHERE NOT _duplicate AND NOT _quarantined"""
 
+_CHANGES = {"province": "coalesce(_province_std, province)", "customer_name": S.strip("customer_name"),
+            "quantity": f"CAST({S.first_digits('quantity')} AS VARCHAR)"}
+
+REMEDIATION_AUDIT_TRAIL_SQL = _FLAGGED + _KEPT + """
+SELECT source_file, line_no, 'removed' AS action, NULL::VARCHAR AS column_name, NULL::VARCHAR AS old_value, NULL::VARCHAR AS new_value,
+       CASE WHEN _duplicate THEN 'DUPLICATE' ELSE array_to_string(list_filter(['INVALID_PRICE', 'FUTURE_DATE', 'SHIP_BEFORE_ORDER'],
+            lambda x: list_contains(codes, x)), '|') END AS reason
+FROM marked WHERE _duplicate OR _quarantined""" + "".join(f"""
+UNION ALL SELECT source_file, line_no, 'changed', '{c}', {c}, {new}, NULL
+FROM marked WHERE NOT _duplicate AND NOT _quarantined AND {c} IS DISTINCT FROM {new}""" for c, new in _CHANGES.items())
+
 QUARANTINED_ROWS_SQL = _FLAGGED + _KEPT + """
 SELECT source_file, line_no, _issues, _severity, _unit_price_num, _qty_num, _province_std, _order_dt, _ship_dt,
        order_id, customer_id

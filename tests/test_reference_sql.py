@@ -18,7 +18,7 @@ PAIRS = [
     (row_flagging, "parse_shadow_columns"), (row_flagging, "flag_rows"), (row_flagging, "duplicate_flags"),
     (row_flagging, "price_outlier_flags"), (row_flagging, "check_results"), (row_flagging, "issue_code_counts"),
     (row_flagging, "severity_distribution"), (row_flagging, "remediated_rows"), (row_flagging, "quarantined_rows"),
-    (row_flagging, "before_after_metrics"), (row_flagging, "missing_profile"), (row_flagging, "weekly_quality_trend"),
+    (row_flagging, "remediation_audit_trail"), (row_flagging, "before_after_metrics"), (row_flagging, "missing_profile"), (row_flagging, "weekly_quality_trend"),
     (row_flagging, "customer_scorecard"), (row_flagging, "sales_rep_scorecard"),
     (row_flagging, "file_quality_report"), (row_flagging, "weighted_quality_score"),
     (jobs, "validation_run"), (jobs, "audit_run"), (jobs, "ruleset_outcome_diff"),
