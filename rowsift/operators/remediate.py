@@ -122,23 +122,24 @@ def repaired_numbers() -> dict[str, Column]:
             "discount_pct": F.when(disc.between(0, 100), disc).otherwise(F.lit(0.0))}
 
 
-def audit_repair(df: DataFrame, codes: DataFrame) -> DataFrame:
-    """The audit's cleaning of text and numbers; drops ``revenue``."""
+def audit_repair(df: DataFrame, codes: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
+    """The audit's cleaning of text and numbers; drops ``revenue`` and keeps
+    the columns ``ids`` beside the order's own."""
     df = map_column(df, F.col("province"), alias_table(codes, "in_audit"), "_audit_province")
     return df.withColumns({
         "customer_name": trim_spaces("customer_name"),
         "email": ascii_lower(trim_spaces("email")),
         "province": F.coalesce(F.col("_audit_province"), F.col("province")),
         **repaired_numbers(),
-    }).select(*[c for c in ORDER_COLUMNS if c != "revenue"])
+    }).select(*ids, *[c for c in ORDER_COLUMNS if c != "revenue"])
 
 
-def clean_table(df: DataFrame, codes: DataFrame, order: Sequence[str]) -> DataFrame:
+def clean_table(df: DataFrame, codes: DataFrame, order: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
     """First row per (order_id, customer_id, order_date) in ``order``, kept
     only if valid, then repaired. A key whose first row is invalid yields
     nothing, even if a later row is valid."""
     firsts = keep_first(df, P.CLEAN_KEY, order)
-    return audit_repair(firsts.where(audit_valid()), codes)
+    return audit_repair(firsts.where(audit_valid()), codes, ids)
 
 
 def verify_clean(clean: DataFrame, raw: DataFrame) -> DataFrame:

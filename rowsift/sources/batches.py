@@ -18,20 +18,22 @@ class Batches:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
-    def _markers(self) -> DataFrame | None:
-        path = f"{self.root}/_commits"
-        return self.spark.read.schema("id long, batch int").parquet(path).select("batch") if is_directory(self.spark, path) else None
-
     def last(self) -> int | None:
         """Number of the last committed batch."""
-        markers = self._markers()
-        return None if markers is None else markers.agg(F.max("batch")).first()[0]
+        path = f"{self.root}/_commits"
+        if not is_directory(self.spark, path):
+            return None
+        return self.spark.read.schema("id long, batch int").parquet(path).agg(F.max("batch")).first()[0]
 
     def read(self, name: str) -> DataFrame | None:
-        """The rows of table ``name`` in committed batches; None before the first."""
-        if self.last() is None:
+        """The rows of table ``name`` in committed batches; None before the first.
+
+        Batches are committed in turn, so the later ones, which a run may write
+        anew at any time, are left out of the scan by their number alone."""
+        last = self.last()
+        if last is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/{name}").join(self._markers(), "batch", "left_semi").drop("batch")
+        return self.spark.read.parquet(f"{self.root}/{name}").where(F.col("batch") <= last).drop("batch")
 
     def write(self, batch: int, name: str, rows: DataFrame) -> DataFrame:
         """Write the batch's part of table ``name`` and read it back."""

@@ -36,11 +36,12 @@ def header_columns(headers: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -
 
 
 def parse_by_header(lines: DataFrame, headers: DataFrame, columns: Sequence[str] = ORDER_COLUMNS,
-                    null_tokens: Sequence[str] = NULL_TOKENS) -> tuple[DataFrame, DataFrame]:
+                    null_tokens: Sequence[str] = NULL_TOKENS, standard: bool = False) -> tuple[DataFrame, DataFrame]:
     """(records, malformed) of the files that name every column once, but not
-    in the standard way: with further columns, or in another order."""
+    in the standard way: with further columns, or in another order. With
+    ``standard``, files with the standard header count too."""
     once = reduce(and_, [F.size(F.filter("names", lambda name: name == c)) == 1 for c in columns])
-    mapped = headers.where(once & (F.col("names") != F.array(*map(F.lit, columns))))
+    mapped = headers.where(once if standard else once & (F.col("names") != F.array(*map(F.lit, columns))))
     body = line_fields(lines.where("line_no > 1")).where("_text != ''").join(mapped, "file_name")
     ok = F.col("_ok") & (F.size("_fields") == F.size("names"))
     field = lambda c: F.get("_fields", (F.array_position("names", c) - 1).cast("int"))
@@ -48,15 +49,16 @@ def parse_by_header(lines: DataFrame, headers: DataFrame, columns: Sequence[str]
     return records, body.where(~ok).select("file_name", "line_no", F.col("line").alias("text"))
 
 
-def land_by_header(lines: DataFrame, out: str) -> DataFrame:
+def land_by_header(lines: DataFrame, out: str, standard: bool = False) -> DataFrame:
     """Land the records of ``lines`` as ``orders`` and malformed lines as
     ``quarantine`` under ``out``, with the columns of every header as
     ``header_columns`` and those it lacks or repeats as ``header_faults``.
+    ``standard`` as in ``parse_by_header``.
     Returns the records, read back."""
     def parse(new: DataFrame) -> dict[str, DataFrame]:
         headers = read_headers(new)
         named = header_columns(headers)
-        records, malformed = parse_by_header(new, headers)
+        records, malformed = parse_by_header(new, headers, standard=standard)
         return {"header_columns": named.where("times = 1"), "header_faults": named.where("times != 1"),
                 "orders": records, "quarantine": malformed}
 
