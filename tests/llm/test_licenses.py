@@ -1,3 +1,7 @@
+import random
+
+import numpy as np
+
 from rowsift.llm import licenses as lc
 
 from .rows import documents, odd_documents
@@ -24,6 +28,43 @@ def test_long_template_with_edits(spark):
     assert [(r[0], round(r[2], 3)) for r in rows] == [(0, 0.975)]
 
 
+def test_edited_standard_texts(spark):
+    """Every shipped text, with a word in thirty dropped, changed or added,
+    between other words."""
+    rng, texts = random.Random(2), {n: t for n, t in lc.standard_templates().items() if "/" in n}
+    assert len(texts) >= 12
+    edited = []
+    for text in texts.values():
+        words = [rng.choice(["", "changed", f"{w} added"]) if rng.random() < 1 / 30 else w for w in text.split()]
+        edited.append("Some words before. " + " ".join(w for w in words if w) + " And some after.")
+    rows = found(spark, *edited)
+    assert [(r[0], r[1]) for r in rows] == [(i, n.split("/")[0]) for i, n in enumerate(texts)]
+    for i, _, coverage, start, end in rows:
+        assert coverage > 0.9 and start < 60 and len(edited[i]) - end < 60
+
+
+def plain_alignment(template, words, band):
+    """Score of the best local alignment within the band, cell by cell."""
+    cells = {}
+    for i, word in enumerate(template):
+        for j in range(i, i + 2 * band + 1):
+            cells[i, j] = max(0, cells.get((i - 1, j - 1), 0) + (lc.MATCH if words[j] == word else lc.MISMATCH),
+                              cells.get((i - 1, j), 0) + lc.GAP, cells.get((i, j - 1), 0) + lc.GAP)
+    return max(cells.values())
+
+
+def test_alignment_equals_cell_by_cell():
+    rng = np.random.default_rng(3)
+    for _ in range(60):
+        template, band = rng.integers(0, 4, rng.integers(1, 25)), int(rng.integers(1, 6))
+        words = rng.integers(0, 4, len(template) + 2 * band)
+        matched, first, end = lc.align(template, words, band)
+        best = plain_alignment(template, words, band)
+        assert (best == 0) == (matched == 0)
+        # Matches score two; every other word of the span costs one at least once.
+        assert 2 * matched - (end - first - matched) >= best and matched <= end - first
+
+
 def test_winnowing_finds_every_match_of_five_words():
     words = [f"w{i * i % 17}" for i in range(60)]
     places = set(lc.winnow(words))
