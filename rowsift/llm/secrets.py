@@ -13,6 +13,9 @@ of characters. Texts are scanned whole, where they lie.
 
 from __future__ import annotations
 
+import importlib
+import itertools
+import random
 import re
 import string
 from collections.abc import Iterator
@@ -34,6 +37,14 @@ RANDOM_LENGTH = 20      # shortest token judged by the models
 RANDOM_DISTINCT = 8     # different characters in it, at least; rules and fills have few
 RATIO = 12.0            # log-likelihood ratio that a random string must reach
 SAMPLE_DOCS = 2000      # texts that the query's labelled samples come from
+CODE_TOKENS = 20_000    # identifiers, and as many paths and random strings, in code_samples
+# Modules whose public names are the samples of ordinary identifiers.
+MODULES = ("argparse", "ast", "asyncio", "calendar", "codecs", "collections", "concurrent.futures", "configparser", "csv",
+           "datetime", "decimal", "difflib", "email.message", "fractions", "ftplib", "gzip", "hashlib", "html.parser",
+           "http.client", "http.cookiejar", "imaplib", "inspect", "io", "ipaddress", "json", "locale", "logging.handlers",
+           "mailbox", "multiprocessing", "optparse", "os", "pathlib", "pickle", "shutil", "smtplib", "socket", "sqlite3", "ssl",
+           "statistics", "string", "subprocess", "tarfile", "tempfile", "threading", "tokenize", "traceback", "types",
+           "unittest.mock", "urllib.parse", "urllib.request", "uuid", "xml.dom.minidom", "xml.sax.handler", "zipfile")
 
 
 def train_ratio(samples: DataFrame) -> np.ndarray:
@@ -109,11 +120,44 @@ def labelled_tokens(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, text_col: s
                   .union(sample.select(F.explode(words), F.lit(False))))
 
 
+def _names() -> list[str]:
+    """Public names of ``MODULES`` and of the classes in them."""
+    modules = [importlib.import_module(m) for m in MODULES]
+    owners = modules + [v for m in modules for v in vars(m).values() if isinstance(v, type)]
+    return sorted({n for o in owners for n in dir(o) if not n.startswith("_") and n.isascii()})
+
+
+def code_samples(size: int = CODE_TOKENS, seed: int = 1) -> list[tuple[str, bool]]:
+    """Labelled tokens of the kinds that code and urls hold: ``size`` ordinary
+    identifiers, ``size`` paths and ``size`` random strings, the same for every
+    run. Identifiers join words of real ones in the usual ways; paths join them
+    with dates, versions and numbers."""
+    rng = random.Random(seed)
+    words = [w.lower() for n in _names() for w in re.findall("[A-Z]?[a-z]+|[A-Z]+", n)]
+    some = lambda least, most: rng.choices(words, k=rng.randint(least, most))
+    styles = ("_".join, "-".join, lambda w: "_".join(w).upper(), lambda w: w[0] + "".join(map(str.title, w[1:])), lambda w: "".join(map(str.title, w)))
+    number = lambda: rng.choice((str(rng.randint(1, 20)), f"{rng.randint(1, 99999)}", f"v{rng.randint(1, 9)}"))
+    day = lambda mark: f"{rng.randint(1990, 2039)}{mark}{rng.randint(1, 12):02}{mark}{rng.randint(1, 28):02}"
+    identifiers = [rng.choice(styles)(some(2, 5)) + (number() if rng.random() < 0.2 else "") for _ in range(size)]
+    part = lambda: rng.choice((lambda: rng.choice(styles)(some(1, 4)),) * 4 + (number, lambda: day("/"), lambda: day("-")))()
+    paths = ["/" * rng.randint(0, 1) + "/".join(part() for _ in range(rng.randint(2, 5))) for _ in range(size)]
+    letters = (ALPHABET[:62], ALPHABET[:62], ALPHABET[:64], ALPHABET[:62] + "_-", string.ascii_uppercase + "234567", string.ascii_lowercase + string.digits)
+    drawn = ["".join(rng.choices(rng.choice(letters), k=rng.randint(20, 44))) for _ in range(size)]
+    return [*zip(identifiers + paths, itertools.repeat(False)), *zip(drawn, itertools.repeat(True))]
+
+
+def trained_ratio(docs: DataFrame) -> np.ndarray:
+    """The models for the texts in ``docs``: their own labelled tokens, for the
+    letter habits of their languages, together with ``code_samples``."""
+    samples = docs.sparkSession.createDataFrame(code_samples(), "token string, random boolean")
+    return train_ratio(labelled_tokens(docs).union(samples))
+
+
 def document_secrets(spark, folder: str) -> DataFrame:
     """Secrets of every document in ``folder``: counts of the fixed patterns,
     a digest of their places, and all spans as ``kind:start:end``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    found = docs.select("doc_id", secret_spans(F.col("text"), train_ratio(labelled_tokens(docs))).alias("found"))
+    found = docs.select("doc_id", secret_spans(F.col("text"), trained_ratio(docs)).alias("found"))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("found", lambda s: s["kind"] != "random")

@@ -3,6 +3,9 @@
 import random
 import string
 
+import numpy as np
+import pandas as pd
+import pyspark.sql
 from pyspark.sql import functions as F
 
 from rowsift.llm import secrets as sc
@@ -27,6 +30,22 @@ def test_models_separate_held_out_tokens(spark):
     assert right >= 0.97 * 400
 
 
+def test_held_out_code_and_keys(spark):
+    """The query's own models on names and paths of modules they don't know."""
+    rng, scanner = random.Random(5), sc.Scanner(sc.trained_ratio(odd_documents(spark)))
+    names = {n for m in (pyspark.sql.functions, pyspark.sql.types, pyspark.sql, np, np.linalg, pd, pd.DataFrame) for n in dir(m) if not n.startswith("_")}
+    names = sorted(n for n in names if len(n) > 5)
+    ordinary = [n for n in names if len(n) >= sc.RANDOM_LENGTH]
+    ordinary += ["_".join(rng.sample(names, 3)) for _ in range(500)]
+    ordinary += [f"/{rng.choice(names)}/{rng.randint(2000, 2030)}/{rng.randint(10, 12)}/{rng.randint(10, 28)}/{rng.choice(names)}-{rng.choice(names)}" for _ in range(500)]
+    ordinary += ["/blog/2024/01/15/annual-report", "maximum_connection_pool_size", "getCustomerAddressById"]
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(20, 40))) for _ in range(1000)]
+    reported = [t for t in ordinary if any(s[0] == "random" for s in scanner.spans(t))]
+    missed = [k for k in keys if not scanner.spans(f"see {k} there")]
+    assert len(reported) < 0.01 * len(ordinary), reported[:20]
+    assert len(missed) < 0.05 * len(keys), missed[:20]
+
+
 def test_fixed_patterns(spark):
     ratio, _ = trained(spark, random.Random(8))
     find = sc.Scanner(ratio).spans
