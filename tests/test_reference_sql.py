@@ -3,8 +3,8 @@ SQL over the same tables."""
 
 import pytest
 
-from rowsift.plans import (all_sources, audit, customers, jobs, landing, profiles, publishing, reconciliation, row_flagging,
-                           sales_report, shared_tables, spellings)
+from rowsift.plans import (all_sources, audit, customers, dependencies, jobs, landing, profiles, publishing, reconciliation,
+                           row_flagging, sales_report, shared_tables, spellings)
 from rowsift.streaming import dedup, row_flags
 from tests.compare import data_dir, diff, duck
 
@@ -36,6 +36,7 @@ PAIRS = [
     (reconciliation, "nightly_revenue_reconciliation"), (sales_report, "sales_report_impact"),
     (customers, "customer_email_mismatches"), (customers, "customer_province_mismatches"),
     (all_sources, "multi_source_clean_table"), (publishing, "file_publish_gate"), (spellings, "province_alias_suggestions"),
+    (dependencies, "column_dependencies"),
 ]
 
 
