@@ -10,6 +10,9 @@ most. So each fingerprint is indexed under every segment with one bit left
 out, equal variants are joined, and the whole fingerprints are compared. In a
 variant only fingerprints that differ in the bit left out meet, and equal
 segments meet in an index of their own, so no pair is built once per variant.
+Spark takes the variants, 64 to a fingerprint, for no larger than the
+fingerprints and would send all of them to every task, so a merge join is asked
+for.
 Copies share a fingerprint and are grouped before anything is indexed.
 """
 
@@ -68,7 +71,7 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     cut = prints.select("print", F.inline(segments))
 
     whole = cut.select("print", "segment", F.col("print").bitwiseAND(F.col("mask")).alias("value"))
-    same = (whole.withColumnRenamed("print", "a").join(whole.withColumnRenamed("print", "b"), ["segment", "value"])
+    same = (whole.withColumnRenamed("print", "a").join(whole.withColumnRenamed("print", "b").hint("merge"), ["segment", "value"])
                  .where(F.col("a") < F.col("b")))
 
     variants = (cut.select("print", "mask", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("left_out"))
@@ -77,7 +80,7 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
                            F.col("print").bitwiseAND(F.col("mask")).bitwiseAND(F.bitwise_not("bit")).alias("rest")))
     clear = variants.where("set = 0").select("left_out", "rest", F.col("print").alias("a"))
     isset = variants.where("set != 0").select("left_out", "rest", F.col("print").alias("b"))
-    one_off = clear.join(isset, ["left_out", "rest"])
+    one_off = clear.join(isset.hint("merge"), ["left_out", "rest"])
 
     return (same.select("a", "b").where(_bits_apart("a", "b") <= max_bits)
                 .union(one_off.select("a", "b").where(_bits_apart("a", "b") <= max_bits))

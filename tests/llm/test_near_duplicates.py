@@ -45,6 +45,12 @@ def test_links_equal_all_pairs(spark, most):
     assert len(links) == len(expected) and {tuple(r) for r in links} == expected
 
 
+def test_variants_are_not_broadcast(spark):
+    links = nd.near_links(spark.createDataFrame([(1,), (2,)], "print long"))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_groups_equal_brute_force(spark):
     rng = random.Random(1)
     base = [prose(rng, 150) for _ in range(6)]
