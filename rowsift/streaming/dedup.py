@@ -8,7 +8,8 @@ within the last window.
 
 A row's successor is the first row of its key more than ``window`` later; the
 kept rows are those reached from a key's first one by going from successor to
-successor. All successors are looked up at once, within short stretches of
+successor. Keys that arrive at one instant only have no successors to look up,
+and whole rows are shuffled once, at the end. All successors are looked up at once, within short stretches of
 time, so an order that is sent without pause is spread over many tasks. Then
 every round doubles the length of the jumps: a key with 30 kept rows in a
 micro-batch takes five rounds, however many rows it has.
@@ -78,24 +79,33 @@ def dedup_batch(batch: DataFrame, state: DataFrame | None, key: Sequence[str] =
     """(kept rows, new state) for one micro-batch given the previous state
     (``key`` columns and ``last_us``). Rows arrive in ``order``, time first. An
     empty batch leaves the state as it is."""
-    spark, columns, window_us = batch.sparkSession, batch.columns, window_seconds * 1_000_000
-    ensure_checkpoint_dir(spark)
-    # Of the rows of one instant only the first can be kept.
-    whole = F.struct(*order, *[c for c in columns if c not in order])
-    rows = batch.select(F.struct(*key).alias("_key"), arrival_micros(order[0]).alias("_us"), whole.alias("_row"), F.lit(False).alias("_past"))
+    columns, window_us = batch.columns, window_seconds * 1_000_000
+    ensure_checkpoint_dir(batch.sparkSession)
+    rows = batch.withColumns({"_key": F.struct(*key), "_us": arrival_micros(order[0])}).where("_us is not null")
+    arrivals = rows.select("_key", "_us", F.lit(False).alias("_past"))
     if state is not None:
-        nothing = F.lit(None).cast(rows.schema["_row"].dataType)
-        rows = rows.union(state.select(F.struct(*key), "last_us", nothing, F.lit(True)))
-    nodes = rows.groupBy("_key", "_us").agg(F.min("_row").alias("_row"), F.max("_past").alias("_past")).checkpoint()
-
-    # A key goes on from its last kept row, or else starts with its first.
-    first = F.coalesce(F.max(F.when(F.col("_past"), F.col("_us"))), F.min("_us"))
-    starts = nodes.groupBy("_key").agg(first.alias("_us")).checkpoint()
-    on_the_way = reached(starts, successors(nodes.select("_key", "_us"), window_us))
-    kept = nodes.where("not _past").join(on_the_way, ["_key", "_us"], "left_semi").select("_row.*").select(*columns)
-    horizon = nodes.agg(F.max(F.when(F.col("_row").isNotNull(), F.col("_us"))).alias("_max"))
-    last = (on_the_way.groupBy("_key").agg(F.max("_us").alias("last_us")).crossJoin(F.broadcast(horizon))
-                      .where(F.col("_max").isNull() | (F.col("last_us") >= F.col("_max") - window_us)))
+        arrivals = arrivals.union(state.select(F.struct(*key), "last_us", F.lit(True)))
+    past, new = (F.max(F.when(c, F.col("_us"))) for c in (F.col("_past"), ~F.col("_past")))
+    keys = arrivals.groupBy("_key").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"),
+                                        past.alias("_kept"), new.alias("_new")).checkpoint()
+
+    # Most keys come at a single instant; only the others are walked.
+    several = F.col("_new").isNotNull() & (F.col("_kept").isNotNull() | (F.col("_first") < F.col("_last")))
+    walked = keys.where(several).select("_key", F.coalesce("_kept", "_first").alias("_us")).checkpoint()
+    # Stored before they are grouped, so that Spark can split a key that many rows share.
+    repeated = arrivals.join(walked.select("_key"), "_key", "left_semi").checkpoint()
+    nodes = repeated.groupBy("_key", "_us").agg(F.max("_past").alias("_past")).checkpoint()
+    on_the_way = reached(walked, successors(nodes.select("_key", "_us"), window_us))
+    dropped = nodes.join(on_the_way.withColumn("_reached", F.lit(True)), ["_key", "_us"], "left").where("_past or _reached is null")
+
+    # Of the rows of one instant only the first can be kept.
+    whole = [*order, *[c for c in columns if c not in order and c not in key]]
+    kept = (rows.groupBy("_key", "_us").agg(F.min(F.struct(*whole)).alias("_row")).join(dropped, ["_key", "_us"], "left_anti")
+                .select(*[F.col(f"_row.{c}" if c in whole else f"_key.{c}").alias(c) for c in columns]))
+    last = keys.where(~several).select("_key", F.col("_last").alias("last_us")).union(
+        on_the_way.groupBy("_key").agg(F.max("_us").alias("last_us")))
+    last = (last.crossJoin(F.broadcast(keys.agg(F.max("_new").alias("_max"))))
+                .where(F.col("_max").isNull() | (F.col("last_us") >= F.col("_max") - window_us)))
     return kept, last.select("_key.*", "last_us")
 
 

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from rowsift.streaming import dedup
 from rowsift.streaming.dedup import WEEK_SECONDS, dedup_stream
 from rowsift.streaming.row_flags import day_counts, latest_counts, upsert_counts
 from rowsift.streaming.sources import order_stream
@@ -87,6 +88,18 @@ def test_frequent_keys_and_empty_batches(spark, tmp_path):
     assert none.count() == 0 and sorted(after.collect()) == sorted(state.collect())
 
 
+def test_only_repeated_keys_are_walked(spark, monkeypatch):
+    # Made-up orders, of which only A arrives at two instants.
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [("A", t0, 1), ("A", t0 + dt.timedelta(days=1), 2), ("B", t0, 3), ("B", t0, 4), ("C", t0, 5), (None, t0, 6)]
+    looked_up, successors = [], dedup.successors
+    monkeypatch.setattr(dedup, "successors", lambda nodes, window: looked_up.append(nodes.count()) or successors(nodes, window))
+    orders = spark.createDataFrame(rows, "order_id string, at timestamp_ntz, line_no int")
+    kept, _ = dedup.dedup_batch(orders, None, key=["order_id"], order=("at", "line_no"))
+    assert sorted(r["line_no"] for r in kept.collect()) == [1, 3, 5, 6]
+    assert looked_up == [2]
+
+
 def _parts(src):
     """raw_orders split by load time into four chronological slices."""
     bounds = [("2000-01-01", "2022-07-01"), ("2022-07-01", "2023-04-01"),
