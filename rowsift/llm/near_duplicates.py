@@ -107,9 +107,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ends = links.select(F.col("b").alias("id"), F.col("a").alias("value")).union(
         links.select(F.col("a").alias("id"), F.col("a").alias("value")))
     linked = connected_components(ends.select("id").distinct(), ends).select(F.col("id").alias("print"), "cluster_id")
-    members = stored(prints.join(linked, "print", "left").withColumn("group", F.coalesce("cluster_id", "print")), "members")
+    # Tables with a row per text are merged: Spark would send them through its
+    # driver to every task for as long as their files look small enough.
+    members = stored(prints.join(linked.hint("merge"), "print", "left").withColumn("group", F.coalesce("cluster_id", "print")), "members")
     firsts = members.groupBy("group").agg(F.min("first").alias("group_first"))
-    return (own.join(members.select("print", "group").join(firsts, "group"), "print")
+    groups = members.select("print", "group").join(firsts.hint("merge"), "group")
+    return (own.join(groups.hint("merge"), "print")
                .select("doc_id", "text_key", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
                        F.col("group_first.doc_id").alias("component_id"), (place == F.col("group_first")).alias("representative")))
 

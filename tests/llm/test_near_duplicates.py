@@ -51,6 +51,12 @@ def test_variants_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_groups_are_not_broadcast(spark):
+    found = nd.near_duplicates(documents(spark, ["one two three four", "five six seven eight"]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
 def test_groups_equal_brute_force(spark):
     rng = random.Random(1)
     base = [prose(rng, 150) for _ in range(6)]
