@@ -138,7 +138,8 @@ def clean_table(df: DataFrame, codes: DataFrame, order: Sequence[str], ids: Sequ
     """First row per (order_id, customer_id, order_date) in ``order``, kept
     only if valid, then repaired. A key whose first row is invalid yields
     nothing, even if a later row is valid."""
-    firsts = keep_first(df, P.CLEAN_KEY, order)
+    wanted = dict.fromkeys([*order, *ids, *[c for c in ORDER_COLUMNS if c != "revenue"]])
+    firsts = keep_first(df.select(*wanted), P.CLEAN_KEY, order)
     return audit_repair(firsts.where(audit_valid()), codes, ids)
 
 

@@ -47,3 +47,14 @@ def test_withdrawn_and_unchanged_files(spark, codes, tmp_path):
     # A run that stopped before its end changes nothing.
     Batches(spark, target).write(2, "keys", second.select("order_id", "customer_id", "order_date", F.lit(2).alias("delivery")))
     assert ids(clean_orders(spark, target)) == ["1", "3"]
+
+
+def test_only_changed_keys_are_decided(spark, codes, tmp_path):
+    """A corrected file decides the orders that it changes, adds or withdraws."""
+    target = str(tmp_path / "orders")
+    lines = lambda *made: table(spark, list(made), 0).withColumn("source_file", F.lit("a"))
+    deliver(lines(order(1), order(2), order(3), order(4, email=None)), files(spark, "a"), codes, target, order=ORDER)
+    got = deliver(lines(order(1), order(2, unit_price="7"), order(5), order(4, email=None)), files(spark, "a"), codes, target, order=ORDER)
+    decided = Batches(spark, target).read("keys").where("delivery = 1")
+    assert sorted(r["order_id"][-1] for r in decided.collect()) == ["2", "3", "5"]
+    assert sorted((r["order_id"][-1], r["unit_price"]) for r in got.collect()) == [("1", 11.0), ("2", 7.0), ("4", 14.0), ("5", 15.0)]
